@@ -247,10 +247,9 @@ def trade_field_rows(spark, folder):
 
 def anomaly_field_rows(spark, folder):
     """anomaly_events writes as field rows, one per write and non-NULL field."""
-    return points.field_rows(
-        _anomaly_points(spark, folder), points.ANOMALY_MEASUREMENT,
-        ["write_seq", "_time", "ticker", "event_type", "anomaly_flag"], points.ANOMALY_FIELDS,
-    )
+    ids = ["write_seq", "_time", "ticker", "event_type", "anomaly_flag"]
+    rows = points.field_rows(_anomaly_points(spark, folder), points.ANOMALY_MEASUREMENT, ids, points.ANOMALY_FIELDS)
+    return rows.select("write_seq", "_measurement", *ids[1:], "_field", "_value")
 
 
 def union_measurements(spark, folder):
