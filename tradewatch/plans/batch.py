@@ -261,15 +261,19 @@ def union_measurements(spark, folder):
     )
 
 
-def trade_lines(pts: DataFrame) -> DataFrame:
-    """stock_events points as line-protocol lines keyed by write order."""
-    line = encode.line_protocol(
+def trade_line_column():
+    """The line-protocol line of a stock_events point (NULL without fields)."""
+    return encode.line_protocol(
         points.TRADE_MEASUREMENT,
         [("ticker", F.col("ticker")), ("event_type", F.col("event_type"))],
         [("price", F.col("price"), False), ("volume", F.col("volume"), True)],
         F.col("_time"),
     )
-    return pts.select("write_seq", line.alias("line")).where(F.col("line").isNotNull())
+
+
+def trade_lines(pts: DataFrame, keys: tuple = ("write_seq",)) -> DataFrame:
+    """stock_events points as line-protocol lines keyed by ``keys``."""
+    return pts.select(*keys, trade_line_column().alias("line")).where(F.col("line").isNotNull())
 
 
 def anomaly_lines(pts: DataFrame) -> DataFrame:

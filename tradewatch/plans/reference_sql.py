@@ -160,3 +160,16 @@ def anomaly_table_count(start: str, end: str) -> str:
 
 def true_anomalies(start: str, end: str) -> str:
     return f"SELECT * FROM ({anomaly_table(start, end)}) WHERE anomaly_flag IN ('price_outlier', 'volume_spike')"
+
+
+# The dashboard views over a fixed range: the 30 minutes before
+# 2026-03-03 00:00 UTC, and the saved absolute range 09:30 to 16:00 UTC of
+# 2026-03-02.
+_RECENT_START = "2026-03-02 23:30:00+00"
+_RECENT_END = "2026-03-03 00:00:00+00"
+RECENT_BUY_PRICES = price_series("buy", _RECENT_START, _RECENT_END)
+RECENT_SELL_PRICES = price_series("sell", _RECENT_START, _RECENT_END)
+PRICES_IN_SAVED_RANGE = price_series_both("2026-03-02 09:30:00+00", "2026-03-02 16:00:00+00")
+RECENT_ANOMALY_TABLE = anomaly_table(_RECENT_START, _RECENT_END)
+RECENT_ANOMALY_TABLE_COUNT = anomaly_table_count(_RECENT_START, _RECENT_END)
+RECENT_TRUE_ANOMALIES = true_anomalies(_RECENT_START, _RECENT_END)
