@@ -90,13 +90,17 @@ def _decoded(messages: DataFrame, flagged: bool) -> DataFrame:
     obj = with_object(messages)
     v = F.col("_obj")
     cols = decode.trade_fields(v) + (decode.stat_fields(v) if flagged else [])
+    # The fields are read inside a generator over the parsed object. A filter
+    # on a decoded column (ticker IS NOT NULL, say) cannot move below a
+    # generator, whereas below a plain projection it would carry its own copy
+    # of the JSON parse and every message would be parsed twice.
+    fields = F.struct(v.isNotNull().alias("_is_object"), *cols)
     return obj.select(
         "partition",
         "offset",
         F.col("timestamp").alias("arrival"),
         "value",
-        v.isNotNull().alias("_is_object"),
-        *cols,
+        F.inline(F.array(fields)),
     )
 
 
@@ -155,20 +159,23 @@ def declared_columns(messages: DataFrame, schema: str = "msg string") -> DataFra
     from pyspark.sql.types import StringType, _parse_datatype_string
 
     struct = _parse_datatype_string(schema)
-    obj = with_object(messages).where(F.col("_obj").isNotNull())
-    cols = []
+    v = F.col("_obj")
+    cols = [v.isNotNull().alias("_is_object")]
     for f in struct.fields:
         if isinstance(f.dataType, StringType):
-            cols.append(decode.string_field(F.col("_obj"), f.name).alias(f.name))
+            cols.append(decode.string_field(v, f.name).alias(f.name))
         else:
-            cols.append(F.try_variant_get(F.col("_obj"), f"$.{f.name}", f.dataType.simpleString()).alias(f.name))
-    return obj.select("partition", "offset", *cols)
+            cols.append(F.try_variant_get(v, f"$.{f.name}", f.dataType.simpleString()).alias(f.name))
+    # Read through a generator so the object filter does not parse again.
+    read = with_object(messages).select("partition", "offset", F.inline(F.array(F.struct(*cols))))
+    return read.where("_is_object").drop("_is_object")
 
 
 def message_fields(messages: DataFrame) -> DataFrame:
     """One row per JSON object message and top-level key: the key and its
     value as compact JSON text."""
-    obj = with_object(messages).where(F.col("_obj").isNotNull())
+    # A message that is not an object has no map and explodes to no rows.
+    obj = with_object(messages)
     as_map = F.try_variant_get(F.col("_obj"), "$", "map<string,variant>")
     return obj.select("partition", "offset", F.explode(as_map).alias("field", "_v")).select(
         "partition", "offset", "field", F.to_json(F.col("_v")).alias("json_value")
