@@ -27,7 +27,8 @@ def json_object(columns: list[tuple[str, Column]]) -> Column:
 
 def escape_tag(value: Column) -> Column:
     """Line-protocol tag value: a backslash before each space, comma and '='."""
-    return F.regexp_replace(value, r"([ ,=])", r"\\\\$1")
+    # In the replacement, an escaped backslash writes one literal backslash.
+    return F.regexp_replace(value, r"([ ,=])", r"\\$1")
 
 
 def float_text(x: Column) -> Column:
