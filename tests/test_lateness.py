@@ -64,3 +64,21 @@ def test_late_trade_scored_against_on_time_statistics(spark):
     out = detection.score_late(df, ["seq"] + TRADE_COLUMNS, arrival="received_at").collect()
     assert [(r.seq, r.anomaly_flag) for r in out] == [(9, "price_outlier")]
     assert abs(out[0].avg_price - 101.0) < 1e-9
+
+
+def test_null_arrival_has_no_watermark(spark):
+    rows = [(1, at(0), at(10)), (2, None, at(20)), (3, at(1), at(30))]
+    df = spark.createDataFrame(rows, "id long, arrival timestamp, ts timestamp")
+    got = {r.id: r.watermark for r in lateness.with_watermark(df, "arrival", "ts").collect()}
+    assert got[1] is None and got[2] is None
+    assert got[3].timestamp() == at(5).timestamp()
+
+
+def test_hot_instant_shares_one_watermark(spark):
+    # Many rows at one arrival instant see only rows from earlier instants.
+    rows = [(i, at(1), at(100 + i)) for i in range(200)] + [(1000, at(0), at(50)), (1001, at(2), at(0))]
+    df = spark.createDataFrame(rows, "id long, arrival timestamp, ts timestamp")
+    got = {r.id: r.watermark for r in lateness.with_watermark(df, "arrival", "ts").collect()}
+    assert {got[i].timestamp() for i in range(200)} == {at(45).timestamp()}
+    assert got[1001].timestamp() == at(100 + 199 - 5).timestamp()
+    assert got[1000] is None

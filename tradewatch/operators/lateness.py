@@ -4,11 +4,17 @@ A live stream's watermark, as seen by a row, is the greatest event time among
 rows that arrived strictly before it, minus the delay. A row is late when its
 window ends at or before that watermark.
 
-The running maximum is built in three levels so that no task ever sees more
-than one fine arrival bucket of rows: per-bucket maxima (a grouped aggregate),
-their running maximum within each coarse bucket, and the running maximum of
-the coarse buckets. Only the coarse level, whose size is the arrival time span
-divided by the coarse width, is ordered in a single task.
+Rows that arrive at the same instant share a watermark, so the running
+maximum is taken over distinct arrival instants, never over rows: a grouped
+aggregate first reduces each instant to its greatest event time (partially,
+before the shuffle, so an instant holding a large share of the rows costs no
+more than any other). The running maximum over instants is then built in
+three levels so that no task orders more than one fine arrival bucket of
+instants: per-bucket maxima, their running maximum within each coarse bucket,
+and the running maximum of the coarse buckets. Only the coarse level, whose
+size is the arrival time span divided by the coarse width, is ordered in a
+single task. Each row finally takes its instant's watermark by an equi-join on
+the instant.
 """
 
 from __future__ import annotations
@@ -35,9 +41,19 @@ def with_watermark(
     """Adds ``watermark``: the greatest ``event`` among rows with strictly
     earlier ``arrival``, minus ``delay_seconds``; NULL when there is none."""
     micros = F.unix_micros(F.col(arrival))
-    tagged = rows.withColumn("_arr", micros).withColumn("_fine", F.floor(F.col("_arr") / fine_micros))
+    tagged = rows.withColumn("_arr", micros)
 
-    fine = tagged.groupBy("_fine").agg(F.max(event).alias("_fine_max"))
+    # A NULL arrival is never strictly earlier than another, so it adds to no
+    # watermark. The instants table is far smaller than the rows and feeds
+    # three aggregates; a reliable checkpoint computes it once.
+    instants = (
+        tagged.where(F.col("_arr").isNotNull())
+        .groupBy("_arr")
+        .agg(F.max(event).alias("_inst_max"))
+        .withColumn("_fine", F.floor(F.col("_arr") / fine_micros))
+        .checkpoint(eager=True)
+    )
+    fine = instants.groupBy("_fine").agg(F.max("_inst_max").alias("_fine_max"))
     fine = fine.withColumn("_coarse", F.floor(F.col("_fine") * fine_micros / coarse_micros))
     coarse = fine.groupBy("_coarse").agg(F.max("_fine_max").alias("_coarse_max"))
     coarse = coarse.withColumn("_before_coarse", F.max("_coarse_max").over(_before("_coarse")))
@@ -47,16 +63,15 @@ def with_watermark(
         .select("_fine", F.greatest("_before_fine", "_before_coarse").alias("_before_bucket"))
     )
 
-    same_bucket_earlier = (
-        Window.partitionBy("_fine").orderBy("_arr").rangeBetween(Window.unboundedPreceding, -1)
-    )
     delay = F.make_dt_interval(secs=F.lit(delay_seconds))
-    return (
-        tagged.withColumn("_before_row", F.max(event).over(same_bucket_earlier))
+    marks = (
+        instants.withColumn("_before_inst", F.max("_inst_max").over(_before("_arr", ["_fine"])))
         .join(fine, "_fine")
-        .withColumn("watermark", F.greatest("_before_row", "_before_bucket") - delay)
-        .drop("_arr", "_fine", "_before_row", "_before_bucket")
+        .select("_arr", (F.greatest("_before_inst", "_before_bucket") - delay).alias("watermark"))
     )
+    # A row with a NULL arrival has no strictly earlier row: it keeps a NULL
+    # watermark through the outer join.
+    return tagged.join(marks, "_arr", "left").drop("_arr")
 
 
 def is_late(window_end: Column, watermark: Column) -> Column:
