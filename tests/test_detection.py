@@ -115,5 +115,5 @@ def test_large_summary_is_joined_without_broadcast(spark):
     from tradewatch.operators.joins import join_summary
 
     small = join_summary(keyed, stats, detection.WINDOW_KEYS).orderBy("seq").collect()
-    big = join_summary(keyed, stats, detection.WINDOW_KEYS, max_broadcast_rows=0).orderBy("seq").collect()
+    big = join_summary(keyed, stats, detection.WINDOW_KEYS, max_broadcast_bytes=0).orderBy("seq").collect()
     assert small == big

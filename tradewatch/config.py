@@ -17,9 +17,9 @@ class Defaults:
     watermark_delay: str = "5 seconds"  # live stream's event-time delay
     deviations: float = 2.0           # two-sigma tests
     lookback_minutes: int = 30        # dashboard range
-    # Largest statistics table (rows) that is broadcast to the trades;
-    # beyond it the join shuffles both sides and AQE splits skewed keys.
-    max_broadcast_rows: int = 2_000_000
+    # Largest statistics table (estimated bytes) that is broadcast to the
+    # trades; beyond it the join shuffles both sides and AQE splits skewed keys.
+    max_broadcast_bytes: int = 64 * 1024 * 1024
     # Arrival-time bucket used to compute running watermarks in parallel.
     arrival_bucket_seconds: int = 1
 

@@ -40,11 +40,14 @@ class Topic:
         return self.location.startswith("kafka:")
 
 
-def _kafka_options(topic: Topic) -> dict:
+def _kafka_options(topic: Topic, spark: SparkSession) -> dict:
+    # minPartitions splits offset ranges across at least one task per core,
+    # so a topic with few partitions is still read and decoded in parallel.
     opts = {
         "kafka.bootstrap.servers": topic.location[len("kafka:"):],
         "subscribe": topic.name,
         "startingOffsets": "earliest",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
     }
     if topic.group:
         opts["kafka.group.id"] = topic.group
@@ -61,19 +64,35 @@ def _file_reader(spark: SparkSession, location: str, streaming: bool):
     return reader.parquet(location)
 
 
+def spread(spark: SparkSession, messages: DataFrame) -> DataFrame:
+    """Spreads messages round-robin over every core when the source yields
+    fewer splits than there are cores.
+
+    Decoding JSON is the costliest step per message, and a small topic stored
+    in a few large row groups would otherwise be parsed by a few tasks. A
+    large source already yields many more splits than cores and is left
+    as it is, without a shuffle. (Kafka sources get the same effect from
+    ``minPartitions``, without a shuffle.)
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < cores:
+        return messages.repartition(cores)
+    return messages
+
+
 def read_topic(spark: SparkSession, topic: Topic | str) -> DataFrame:
     """All messages of a topic as a batch DataFrame."""
     topic = Topic(topic) if isinstance(topic, str) else topic
     if topic.is_kafka:
-        return spark.read.format("kafka").options(**_kafka_options(topic)).load()
-    return spark.read.schema(TOPIC_RECORD).parquet(topic.location)
+        return spark.read.format("kafka").options(**_kafka_options(topic, spark)).load()
+    return spread(spark, spark.read.schema(TOPIC_RECORD).parquet(topic.location))
 
 
 def stream_topic(spark: SparkSession, topic: Topic | str, max_per_trigger: int | None = None) -> DataFrame:
     """A topic as a streaming DataFrame, from the earliest message."""
     topic = Topic(topic) if isinstance(topic, str) else topic
     if topic.is_kafka:
-        opts = _kafka_options(topic)
+        opts = _kafka_options(topic, spark)
         if max_per_trigger:
             opts["maxOffsetsPerTrigger"] = str(max_per_trigger)
         return spark.readStream.format("kafka").options(**opts).load()
