@@ -172,3 +172,38 @@ def test_iso_formats(spark):
         encode.format_utc(F.col("t")).alias("a"), encode.format_utc(F.col("t"), encode.ISO_SPACE_FORMAT).alias("b")
     ).first()
     assert (r.a, r.b) == ("2025-01-06T10:00:00.007Z", "2025-01-06 10:00:00.007Z")
+
+
+def test_publish_write_read_round_trip(spark, data_dir, scratch):
+    # Published trades written to a topic and read back decode to the archive.
+    from tradewatch.plans import batch, tables
+    from tradewatch.schemas import TRADE_COLUMNS
+
+    folder = f"{data_dir}/odd"
+    published = batch.publish_trades(spark, folder)
+    keyed = published.select(F.col("seq").cast("string").cast("binary").alias("key"), "value")
+    topic = topics.Topic(f"{scratch}/topic", "stock_events")
+    topics.write_topic(spark, keyed, topic, partitions=3)
+    topics.write_topic(spark, published.select("value").limit(5), topic, partitions=3, round_robin=True)
+    read = topics.read_topic(spark, topic)
+    positions = read.select("partition", "offset")
+    assert positions.count() == positions.distinct().count() == published.count() + 5
+    assert {r.partition for r in positions.collect()} <= {0, 1, 2}
+
+    decoded = topics.decode_trade_messages(read).join(
+        read.select("partition", "offset", F.col("key").cast("string").cast("long").alias("seq")),
+        ["partition", "offset"],
+    )
+    got = decoded.where(F.col("seq").isNotNull()).select("seq", *TRADE_COLUMNS)
+    log = tables.table(spark, folder, tables.TRADE_LOG).select("seq", *TRADE_COLUMNS)
+    # Rows compare as multisets: the archive repeats some rows.
+    assert sorted(got.collect(), key=str) == sorted(log.collect(), key=str)
+
+
+def test_register_views(spark, data_dir):
+    from tradewatch.plans import tables
+
+    folder = f"{data_dir}/sf0.001"
+    names = tables.register_views(spark, folder)
+    for n in names:
+        assert spark.sql(f"SELECT count(*) AS n FROM {n}").first().n == tables.table(spark, folder, n).count()

@@ -13,6 +13,9 @@ TRADE_POINTS = "trade_points"
 ANOMALY_POINTS = "anomaly_points"
 
 
+ALL_TABLES = [TRADE_LOG, TRADE_MESSAGES, ANOMALY_MESSAGES, TRADE_POINTS, ANOMALY_POINTS]
+
+
 def path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -27,3 +30,12 @@ def trade_topic(folder: str) -> Topic:
 
 def anomaly_topic(folder: str) -> Topic:
     return Topic(path(folder, ANOMALY_MESSAGES), "stock_anomalies")
+
+
+def register_views(spark: SparkSession, folder: str, names: list[str] = ALL_TABLES) -> list[str]:
+    """Exposes each named table of the folder to Spark SQL as a temporary
+    view under its own name, so ``spark.sql("SELECT ... FROM trade_log")``
+    reads it. Returns the names registered."""
+    for name in names:
+        table(spark, folder, name).createOrReplaceTempView(name)
+    return list(names)

@@ -100,6 +100,59 @@ def stream_topic(spark: SparkSession, topic: Topic | str, max_per_trigger: int |
     return df
 
 
+# Kafka producer partitioner that cycles through a topic's partitions.
+ROUND_ROBIN_PARTITIONER = "org.apache.kafka.clients.producer.RoundRobinPartitioner"
+
+
+def kafka_sink_options(topic: Topic, round_robin: bool = False) -> dict:
+    """Producer options for writing to a Kafka topic.
+
+    ``round_robin`` spreads messages evenly over the topic's partitions
+    whatever their keys; otherwise keyed messages go to their key's partition.
+    """
+    opts = {"kafka.bootstrap.servers": topic.location[len("kafka:"):], "topic": topic.name}
+    if round_robin:
+        opts["kafka.partitioner.class"] = ROUND_ROBIN_PARTITIONER
+    return opts
+
+
+def write_topic(spark: SparkSession, messages: DataFrame, topic: Topic | str,
+                partitions: int = 1, round_robin: bool = False) -> None:
+    """Appends messages (``value``, optional ``key``) to a topic.
+
+    On Kafka the producer assigns partitions and offsets. On a Parquet topic
+    the rows are stored Kafka-shaped: keyed messages go to the partition of
+    their key's hash, unkeyed ones (or all, with ``round_robin``) are spread
+    over ``partitions`` by the writing task. Offsets continue after the
+    largest one already stored; they are unique and increasing, though not
+    contiguous, since each task numbers its rows independently.
+    """
+    topic = Topic(topic) if isinstance(topic, str) else topic
+    if "key" not in messages.columns:
+        messages = messages.withColumn("key", F.lit(None).cast("binary"))
+    messages = messages.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
+    if topic.is_kafka:
+        messages.write.format("kafka").options(**kafka_sink_options(topic, round_robin)).save()
+        return
+    by_task = F.pmod(F.spark_partition_id(), F.lit(partitions))
+    by_key = F.pmod(F.xxhash64("key"), F.lit(partitions))
+    partition = by_task if round_robin else F.when(F.col("key").isNull(), by_task).otherwise(by_key)
+    base = 0
+    if os.path.exists(topic.location):
+        stored = spark.read.schema(TOPIC_RECORD).parquet(topic.location).agg(F.max("offset")).first()[0]
+        base = 0 if stored is None else stored + 1
+    rows = messages.select(
+        "key",
+        "value",
+        F.lit(topic.name).alias("topic"),
+        partition.cast("int").alias("partition"),
+        (F.monotonically_increasing_id() + F.lit(base)).alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+    rows.write.mode("append").parquet(topic.location)
+
+
 def with_object(messages: DataFrame) -> DataFrame:
     """Adds ``_obj``: the message as a JSON object, or NULL if it is not one."""
     return messages.withColumn("_obj", decode.parse_object(F.col("value")))

@@ -183,11 +183,14 @@ def start_window_stats(spark: SparkSession, topic: topics.Topic, run: Run,
 
 
 def start_detection(spark: SparkSession, topic: topics.Topic, run: Run, out_topic: str | None = None,
-                    options: RunOptions = RunOptions(), on_error: str = "quarantine") -> list[StreamingQuery]:
+                    options: RunOptions = RunOptions(), on_error: str = "quarantine",
+                    round_robin: bool = False) -> list[StreamingQuery]:
     """The live detector: trade topic in, labelled messages out.
 
     Labelled messages go to the Kafka topic ``out_topic`` when the trade topic
-    is on Kafka, else to a Parquet topic folder at ``run.output``. Messages
+    is on Kafka, else to a Parquet topic folder at ``run.output``; with
+    ``round_robin`` the Kafka producer spreads them evenly over the output
+    topic's partitions instead of by key. Messages
     that cannot be decoded as trades go to ``run.rejected`` (``on_error=
     "quarantine"``); with ``on_error="fail"`` the first one stops the job.
     """
@@ -201,10 +204,10 @@ def start_detection(spark: SparkSession, topic: topics.Topic, run: Run, out_topi
     flagged = flag_plan(trades, POSITION + TRADE_COLUMNS)
     out = labelled_messages(flagged)
     if topic.is_kafka:
+        sink = topics.Topic(topic.location, out_topic or "stock_anomalies")
         writer = (
             out.select("key", "value").writeStream.format("kafka")
-            .option("kafka.bootstrap.servers", topic.location[len("kafka:"):])
-            .option("topic", out_topic or "stock_anomalies")
+            .options(**topics.kafka_sink_options(sink, round_robin))
         )
         queries.append(_start(writer, options, run.checkpoint("detect")))
     else:
