@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from tradewatch.plans import batch
-from tradewatch.plans import reference_sql as Q
+from tradewatch.plans import expected_sql as Q
 
 AS_OF = dt.datetime(2026, 3, 3, tzinfo=dt.timezone.utc)
 RANGE = (dt.datetime(2026, 3, 2, 9, 30, tzinfo=dt.timezone.utc), dt.datetime(2026, 3, 2, 16, tzinfo=dt.timezone.utc))
