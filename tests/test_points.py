@@ -90,3 +90,16 @@ def test_nested_series_is_time_ordered(spark):
     flat = views.price_series(spark.createDataFrame(rows, POINT), at(0), at(60), ["buy"], with_side=True)
     nested = views.nested_series(flat).first()
     assert [p._value for p in nested.points] == [10.0, 20.0, 30.0]
+
+
+def test_range_read_prunes_dates(spark, scratch, capsys):
+    # Naive times here are UTC wall clock; the range is given in UTC.
+    days = [dt.datetime(2025, 1, d, 12, tzinfo=dt.timezone.utc) for d in (5, 6, 7)]
+    pts = spark.createDataFrame([(i, t, "A", "buy", float(i), 1) for i, t in enumerate(days)], POINT)
+    store.write_points(pts, f"{scratch}/p")
+    start, end = dt.datetime(2025, 1, 6, 11, tzinfo=dt.timezone.utc), dt.datetime(2025, 1, 6, 13, tzinfo=dt.timezone.utc)
+    got = store.read_points_between(spark, f"{scratch}/p", start, end)
+    assert [r.write_seq for r in got.collect()] == [1]
+    capsys.readouterr()
+    got.explain()
+    assert "PartitionFilters: [isnotnull(date" in capsys.readouterr().out

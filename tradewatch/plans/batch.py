@@ -358,7 +358,7 @@ def end_to_end_anomaly_table(spark, folder, as_of=None, lookback=LOOKBACK, out:
         F.col("timestamp"), keep=["partition", "offset"],
     )
     store.write_points(pts, f"{out}/points")
-    stored = store.read_points(spark, f"{out}/points")
     start, end = views.lookback_range(as_of, lookback)
-    in_range = stored.where(views.time_range(F.col("_time"), start, end) & F.col("price").isNotNull())
+    stored = store.read_points_between(spark, f"{out}/points", start, end)
+    in_range = stored.where(F.col("price").isNotNull())
     return in_range.select("partition", "offset", "_time", "ticker", "event_type", "anomaly_flag", "price")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,25 @@ def read_points(spark: SparkSession, path: str, keep_date: bool = False) -> Data
     return df if keep_date else df.drop(DATE_COLUMN)
 
 
+def read_points_between(spark: SparkSession, path: str, start, end) -> DataFrame:
+    """Points with ``start <= _time < end`` from a date-partitioned point table.
+
+    The range also bounds the ``date`` partition column, so only the folders
+    of the dates the range touches are listed and read.
+    """
+    df = spark.read.parquet(path)
+    first, last = _utc_day(start), _utc_day(end)
+    in_dates = (F.col(DATE_COLUMN) >= F.lit(first)) & (F.col(DATE_COLUMN) <= F.lit(last))
+    in_range = (F.col("_time") >= F.lit(start)) & (F.col("_time") < F.lit(end))
+    return df.where(in_dates & in_range).drop(DATE_COLUMN)
+
+
+def _utc_day(t) -> "dt.date":
+    if t.tzinfo is not None:
+        t = t.astimezone(dt.timezone.utc)
+    return t.date()
+
+
 def write_quarantine(rejects: DataFrame, path: str, mode: str = "append") -> None:
     """Appends rejected messages (position, reason, text) to a Parquet table."""
     rejects.write.mode(mode).parquet(path)
