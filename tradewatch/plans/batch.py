@@ -348,6 +348,21 @@ def true_anomalies_table(spark, folder, as_of=None, lookback=LOOKBACK, labels=No
     return views.narrow_labels(table) if labels is None else views.narrow_labels(table, labels)
 
 
+def anomaly_table_by_arrival(spark, folder, as_of=None, lookback=LOOKBACK):
+    """The recent labelled table as the deployed writer's points give it.
+
+    That writer stamps each labelled message with its arrival on the topic,
+    not the trade's time, so the range selects by arrival. Accepted labelled
+    messages (defaults filled) become points at their arrival time; those in
+    [as_of - lookback, as_of) with a price are returned with their position.
+    """
+    split = topics.split_flagged_messages(_anomaly_messages(spark, folder))
+    pts = points.anomaly_points(topics.accepted(split), F.col("arrival"), keep=["partition", "offset"])
+    start, end = views.lookback_range(as_of, lookback)
+    in_range = pts.where(views.time_range(F.col("_time"), start, end) & F.col("price").isNotNull())
+    return in_range.select("partition", "offset", "_time", "ticker", "event_type", "anomaly_flag", "price")
+
+
 def end_to_end_anomaly_table(spark, folder, as_of=None, lookback=LOOKBACK, out: str | None = None):
     """From raw trade messages to the recent labelled table: detect, store the
     labelled trades as anomaly_events points with event time, then query them."""
