@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Defaults:
-    """The detector's parameters as deployed."""
+    """The detector's default parameters."""
 
     window: str = "1 minute"          # tumbling event-time window
     watermark_delay: str = "5 seconds"  # live stream's event-time delay

@@ -349,10 +349,11 @@ def true_anomalies_table(spark, folder, as_of=None, lookback=LOOKBACK, labels=No
 
 
 def anomaly_table_by_arrival(spark, folder, as_of=None, lookback=LOOKBACK):
-    """The recent labelled table as the deployed writer's points give it.
+    """The recent labelled table over points stamped with arrival time.
 
-    That writer stamps each labelled message with its arrival on the topic,
-    not the trade's time, so the range selects by arrival. Accepted labelled
+    Each labelled point is stamped with the message's arrival on the topic
+    rather than the trade's time, so the range selects what reached the
+    store during the lookback. Accepted labelled
     messages (defaults filled) become points at their arrival time; those in
     [as_of - lookback, as_of) with a price are returned with their position.
     """

@@ -89,7 +89,7 @@ def stream_anomaly_points(spark: SparkSession, folder: str, root: str | None = N
 
 
 def store_anomaly_points_arrival_time(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """The labelled writer as deployed: points at the message's arrival time."""
+    """The labelled writer in arrival-time mode: points at the message's arrival time."""
     run = live._run(spark, root, "anomaly_points_arrival")
     run_to_end(live.start_anomaly_points(spark, _anomaly_topic(folder), run, arrival_time=True))
     return store.read_points(spark, run.output).select(*ANOMALY_POINT_COLUMNS)

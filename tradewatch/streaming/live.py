@@ -126,9 +126,9 @@ def trade_point_rows(split: DataFrame) -> DataFrame:
 def anomaly_point_rows(split: DataFrame, arrival_time: bool = False) -> DataFrame:
     """Accepted labelled messages as anomaly_events points with their position.
 
-    ``arrival_time`` stamps each point with the message's own arrival, as the
-    deployed writer did; then no trade time is needed. Otherwise the point
-    carries the trade's event time and messages without one are rejected.
+    ``arrival_time`` stamps each point with the message's own arrival; then no
+    trade time is needed. Otherwise the point carries the trade's event time
+    and messages without one are rejected.
     """
     ok = topics.accepted(split)
     if arrival_time:
