@@ -207,3 +207,20 @@ def test_register_views(spark, data_dir):
     names = tables.register_views(spark, folder)
     for n in names:
         assert spark.sql(f"SELECT count(*) AS n FROM {n}").first().n == tables.table(spark, folder, n).count()
+
+
+def test_flagged_json_round_trip(spark, data_dir):
+    # Labelled trades encoded as sink messages decode back to the same rows.
+    from tradewatch.plans import batch
+    from tradewatch.schemas import FLAGGED_COLUMNS
+
+    folder = f"{data_dir}/odd"
+    flagged = batch.flag_trades(spark, folder)
+    msgs = batch.flagged_json(flagged).select(
+        F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+        F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("seq").alias("offset"),
+        F.lit(None).cast("timestamp").alias("timestamp"), F.lit(0).alias("timestampType"),
+    )
+    back = topics.decode_flagged_messages(msgs).select(F.col("offset").alias("seq"), *FLAGGED_COLUMNS)
+    want = flagged.select("seq", *FLAGGED_COLUMNS)
+    assert sorted(back.collect(), key=str) == sorted(want.collect(), key=str)

@@ -103,3 +103,31 @@ def test_trade_point_writer_resumes_without_duplicates(spark, small, scratch):
     assert keys.count() == keys.distinct().count()
     accepted = topics.accepted(topics.split_trade_messages(messages)).count()
     assert keys.count() == accepted
+
+
+def test_line_export_rerun_writes_nothing_twice(spark, small, scratch):
+    from tradewatch.plans import tables
+
+    topic = tables.trade_topic(small)
+    run = live.Run(os.path.join(scratch, "lines"))
+    streams.run_to_end(live.start_trade_lines(spark, topic, run))
+    first = spark.read.text(f"{run.output}/lines").count()
+    streams.run_to_end(live.start_trade_lines(spark, topic, run))
+    keyed = spark.read.parquet(f"{run.output}/keyed")
+    assert spark.read.text(f"{run.output}/lines").count() == first == keyed.count()
+    assert keyed.select("partition", "offset").distinct().count() == first
+    messages = tables.table(spark, small, tables.TRADE_MESSAGES)
+    assert first == topics.accepted(topics.split_trade_messages(messages)).count()
+
+
+def test_labelled_writer_time_modes(spark, small):
+    from tradewatch.plans import tables
+
+    by_event = streams.stream_anomaly_points(spark, small)
+    by_arrival = streams.store_anomaly_points_arrival_time(spark, small)
+    split = topics.split_flagged_messages(tables.table(spark, small, tables.ANOMALY_MESSAGES))
+    ok = topics.accepted(split)
+    assert by_arrival.count() == ok.count()
+    assert by_event.count() == ok.where(F.col("timestamp").isNotNull()).count()
+    unknown = by_arrival.where(F.col("anomaly_flag") == "unknown").count()
+    assert unknown == ok.where(F.col("anomaly_flag").isNull()).count()
