@@ -154,7 +154,13 @@ def check_flagged_labels(spark, folder):
 
 
 def _decoded_trades(spark, folder):
-    return topics.decode_trade_messages(_trade_messages(spark, folder))
+    """Decoded trade messages, materialised once.
+
+    Detection reads its input twice (statistics, then the join back), and
+    parsing JSON costs far more than reading the typed columns back, so the
+    decoded trades are written once with a reliable checkpoint.
+    """
+    return topics.decode_trade_messages(_trade_messages(spark, folder)).checkpoint(eager=True)
 
 
 def flag_message_history(spark, folder, size: str = DEFAULTS.window):
