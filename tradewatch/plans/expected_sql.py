@@ -24,10 +24,14 @@ _INTEGER_STATS = """avg(price) AS avg_price, stddev_pop(price) AS price_std,
            floor(sqrt(CAST((sum(volume::HUGEINT * volume) - (sum(volume::HUGEINT) * sum(volume::HUGEINT)) // count(volume)) // count(volume) AS DOUBLE))) AS vol_std"""
 
 
-def _keyed(width: str) -> str:
+def _keyed(width: str, table: str = "trade_log") -> str:
     return f"""t AS (
     SELECT *, {_window_start(width)} AS window_start
-    FROM trade_log WHERE ticker IS NOT NULL AND "timestamp" IS NOT NULL)"""
+    FROM {table} WHERE ticker IS NOT NULL AND "timestamp" IS NOT NULL)"""
+
+
+def _ids(ids: list[str], alias: str = "t") -> str:
+    return ", ".join(f'{alias}."{c}"' for c in ids)
 
 
 def _stats(width: str, integer_volume: bool = False) -> str:
@@ -38,13 +42,15 @@ SELECT ticker, window_start,
 FROM t GROUP BY ticker, window_start"""
 
 
-def _flagged(width: str, integer_volume: bool = False) -> str:
+def flagged_trades(width: str, integer_volume: bool = False, table: str = "trade_log",
+                   ids: list[str] = ("seq",)) -> str:
+    """Every trade of ``table`` with its window's statistics and label."""
     aggs = _INTEGER_STATS if integer_volume else _REAL_STATS
-    return f"""WITH {_keyed(width)},
+    return f"""WITH {_keyed(width, table)},
 s AS (SELECT ticker, window_start,
            {aggs}
       FROM t GROUP BY ticker, window_start)
-SELECT t.seq, t.ticker, t.price, t.volume, t.event_type, t.trader_id, t."timestamp",
+SELECT {_ids(ids)}, t.ticker, t.price, t.volume, t.event_type, t.trader_id, t."timestamp",
        s.avg_price, s.price_std, s.avg_volume, s.vol_std,
        {_LABEL} AS anomaly_flag
 FROM t JOIN s ON t.ticker = s.ticker AND t.window_start = s.window_start"""
@@ -52,10 +58,10 @@ FROM t JOIN s ON t.ticker = s.ticker AND t.window_start = s.window_start"""
 
 WINDOW_STATS = _stats("1 minute")
 WINDOW_STATS_INTEGER_VOLUME = _stats("1 minute", integer_volume=True)
-FLAGGED_TRADES_BY_MINUTE = _flagged("1 minute")
-FLAGGED_TRADES_BY_HOUR = _flagged("1 hour")
-FLAGGED_TRADES_BY_DAY = _flagged("1 day")
-FLAGGED_TRADES_INTEGER_VOLUME = _flagged("1 minute", integer_volume=True)
+FLAGGED_TRADES_BY_MINUTE = flagged_trades("1 minute")
+FLAGGED_TRADES_BY_HOUR = flagged_trades("1 hour")
+FLAGGED_TRADES_BY_DAY = flagged_trades("1 day")
+FLAGGED_TRADES_INTEGER_VOLUME = flagged_trades("1 minute", integer_volume=True)
 
 TRADE_DEVIATION_BOUNDS = f"""WITH f AS ({FLAGGED_TRADES_BY_MINUTE})
 SELECT seq, ticker, "timestamp", abs(price - avg_price) AS price_deviation,
@@ -72,21 +78,27 @@ SELECT '1 hour', anomaly_flag, count(*) FROM ({FLAGGED_TRADES_BY_HOUR}) GROUP BY
 UNION ALL
 SELECT '1 day', anomaly_flag, count(*) FROM ({FLAGGED_TRADES_BY_DAY}) GROUP BY anomaly_flag"""
 
-LATE_TRADES_SCORED = f"""WITH {_keyed('1 minute')},
+def late_trades_scored(table: str = "trade_log", arrival: str = "received_at",
+                       ids: list[str] = ("seq",)) -> str:
+    """Late trades of ``table`` labelled against their window's on-time statistics."""
+    return f"""WITH {_keyed('1 minute', table)},
 w AS (
     SELECT *,
-           max("timestamp") OVER (ORDER BY epoch_us(received_at)
+           max("timestamp") OVER (ORDER BY epoch_us({arrival})
                RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL '5 seconds' AS watermark
     FROM t),
 m AS (SELECT *, coalesce(window_start + INTERVAL '1 minute' <= watermark, false) AS late FROM w),
 s AS (SELECT ticker, window_start, {_REAL_STATS}
       FROM m WHERE NOT late GROUP BY ticker, window_start)
-SELECT t.seq, t.ticker, t.price, t.volume, t.event_type, t.trader_id, t."timestamp",
+SELECT {_ids(ids)}, t.ticker, t.price, t.volume, t.event_type, t.trader_id, t."timestamp",
        s.avg_price, s.price_std, s.avg_volume, s.vol_std,
        {_LABEL} AS anomaly_flag
 FROM m t JOIN s ON t.ticker = s.ticker AND t.window_start = s.window_start
 WHERE t.late"""
 
+
+LATE_TRADES_SCORED = late_trades_scored()
+
 MERGED_TRADE_POINTS = """SELECT "_time", ticker, event_type,
        arg_max(price, CASE WHEN price IS NOT NULL THEN write_seq END) AS price,
        arg_max(volume, CASE WHEN volume IS NOT NULL THEN write_seq END) AS volume,
