@@ -26,14 +26,19 @@ def value_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+# Whitespace JSON allows around a value: space, tab, line feed, carriage return.
+_JSON_SPACE = " \t\n\r"
+
+
 def parse_object(value: Column) -> Column:
     """The message as a VARIANT object, or NULL if it is not exactly one.
 
-    Bytes must be valid UTF-8, parse as JSON and, once surrounding whitespace
-    is trimmed, open with '{' and close with '}'.
+    Bytes must be valid UTF-8, parse as JSON and, once surrounding JSON
+    whitespace is trimmed, open with '{' and close with '}'. An object that
+    repeats a key is not accepted: which value it means is ambiguous.
     """
     text = value.cast("string")
-    trimmed = F.trim(text)
+    trimmed = F.trim(text, F.lit(_JSON_SPACE))
     is_object = (
         F.is_valid_utf8(text)
         & trimmed.startswith("{")
@@ -72,12 +77,16 @@ def double_field(v: Column, field: str) -> Column:
 
 
 def integer_field(v: Column, field: str, type_name: str = "int") -> Column:
-    """A JSON number or numeric string, fraction truncated toward zero."""
+    """A JSON number or numeric string, fraction truncated toward zero.
+
+    The value passes through an exact decimal with 18 fraction digits, so the
+    truncation sees the fraction as sent (3.9999999999 gives 3, not 4).
+    """
     kind = _kind(v, field)
     text = F.try_variant_get(v, f"$.{field}", "string")
     exact = (
-        F.when(_is_number(kind), F.try_variant_get(v, f"$.{field}", "decimal(38,9)"))
-        .when((kind == "STRING") & text.rlike(_NUMBER_TEXT), text.try_cast("decimal(38,9)"))
+        F.when(_is_number(kind), F.try_variant_get(v, f"$.{field}", "decimal(38,18)"))
+        .when((kind == "STRING") & text.rlike(_NUMBER_TEXT), text.try_cast("decimal(38,18)"))
     )
     return exact.try_cast(type_name)
 
