@@ -180,3 +180,63 @@ def test_edge_values(spark, value, field, expected):
     row = topics.decode_trade_messages(df).first()
     got = _spark_millis(row[field]) if field == "timestamp" else row[field]
     assert got == expected == decode_python(value)[field]
+
+
+STATS = ["avg_price", "price_std", "avg_volume", "vol_std"]
+FLAGGED_REQUIRED = ["ticker", "event_type", "price", "volume"]
+
+
+def decode_flagged_python(value: bytes):
+    d = decode_python(value)
+    if d is None:
+        return None
+    obj = _object(value)
+    d.update({c: _double(obj.get(c)) for c in STATS})
+    d["anomaly_flag"] = _string(obj.get("anomaly_flag"))
+    return d
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def labelled(request, spark, data_dir):
+    folder = os.path.join(data_dir, request.param)
+    return topics.read_topic(spark, tables.anomaly_topic(folder))
+
+
+def test_labelled_decoding_matches_python(labelled):
+    raw = {(r.partition, r.offset): bytes(r.value) for r in labelled.select("partition", "offset", "value").collect()}
+    got = {(r.partition, r.offset): r for r in topics.decode_flagged_messages(labelled).collect()}
+    want = {k: decode_flagged_python(v) for k, v in raw.items()}
+    want = {k: v for k, v in want.items() if v is not None}
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        g = got[k].asDict()
+        g["timestamp"] = _spark_millis(g["timestamp"])
+        assert {c: g[c] for c in w} == w, k
+
+
+def test_labelled_quarantine_matches_python(labelled):
+    raw = {(r.partition, r.offset): bytes(r.value) for r in labelled.select("partition", "offset", "value").collect()}
+    got = {(r.partition, r.offset): r.reason for r in topics.rejects(topics.split_flagged_messages(labelled)).collect()}
+    want = {}
+    for k, v in raw.items():
+        d = decode_flagged_python(v)
+        if d is None:
+            want[k] = "malformed"
+        elif any(d[c] is None for c in FLAGGED_REQUIRED):
+            want[k] = "missing:" + ",".join(c for c in FLAGGED_REQUIRED if d[c] is None)
+    assert got == want
+
+
+def test_message_fields_match_python(messages):
+    raw = {(r.partition, r.offset): bytes(r.value) for r in messages.select("partition", "offset", "value").collect()}
+    got = {}
+    for r in topics.message_fields(messages).collect():
+        got.setdefault((r.partition, r.offset), {})[r.field] = json.loads(r.json_value, parse_float=Decimal)
+    want = {k: _object(v) for k, v in raw.items()}
+    want = {k: v for k, v in want.items() if v}
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        assert got[k].keys() == w.keys(), k
+        for f, x in w.items():
+            y = got[k][f]
+            assert (float(x) == float(y)) if _is_number(x) and _is_number(y) else x == y, (k, f)
