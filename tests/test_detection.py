@@ -117,3 +117,67 @@ def test_large_summary_is_joined_without_broadcast(spark):
     small = join_summary(keyed, stats, detection.WINDOW_KEYS).orderBy("seq").collect()
     big = join_summary(keyed, stats, detection.WINDOW_KEYS, max_broadcast_bytes=0).orderBy("seq").collect()
     assert small == big
+
+
+def _python_flags(rows, size_seconds):
+    """Labels computed directly: population statistics per ticker and window."""
+    import math as m
+
+    groups = {}
+    for r in rows:
+        seq, ticker, price, volume, ts = r[0], r[1], r[2], r[3], r[6]
+        if ticker is None or ts is None:
+            continue
+        start = m.floor(ts.timestamp() / size_seconds) * size_seconds
+        groups.setdefault((ticker, start), []).append(r)
+
+    def stats(xs):
+        xs = [x for x in xs if x is not None]
+        if not xs:
+            return None, None
+        mean = sum(xs) / len(xs)
+        return mean, m.sqrt(sum((x - mean) ** 2 for x in xs) / len(xs))
+
+    out = {}
+    for members in groups.values():
+        ap, sp = stats([r[2] for r in members])
+        av, sv = stats([r[3] for r in members])
+        for r in members:
+            price, volume = r[2], r[3]
+            if None not in (price, ap, sp) and abs(price - ap) > 2 * sp:
+                label = "price_outlier"
+            elif None not in (volume, av, sv) and volume > av + 2 * sv:
+                label = "volume_spike"
+            else:
+                label = "normal"
+            out[r[0]] = (ap, sp, av, sv, label)
+    return out
+
+
+@pytest.mark.parametrize("seed, size, seconds", [(1, "1 minute", 60), (2, "1 minute", 60), (3, "1 hour", 3600)])
+def test_detection_matches_python(spark, seed, size, seconds):
+    import random
+
+    rnd = random.Random(seed)
+    rows = []
+    for i in range(400):
+        ticker = rnd.choice(["A", "B", "C", None]) if rnd.random() < 0.97 else None
+        price = None if rnd.random() < 0.05 else round(rnd.gauss(100, 3), 2)
+        volume = None if rnd.random() < 0.05 else rnd.choice([rnd.randint(10, 200), rnd.randint(900, 5000)])
+        t = None if rnd.random() < 0.02 else at(rnd.uniform(-200, 400))
+        rows.append((i, ticker, price, volume, "buy", "1", t))
+    rows += [(400 + j,) + rows[j][1:] for j in range(20)]  # repeated trades
+    df = spark.createDataFrame(rows, "seq long, " + ", ".join(
+        ["ticker string", "price double", "volume int", "event_type string", "trader_id string", "timestamp timestamp"]))
+    got = {r.seq: r for r in detection.flag_trades(df, COLUMNS, size=size).collect()}
+    want = _python_flags(rows, seconds)
+    assert got.keys() == want.keys()
+    for seq, (ap, sp, av, sv, label) in want.items():
+        g = got[seq]
+        for a, b in [(g.avg_price, ap), (g.price_std, sp), (g.avg_volume, av), (g.vol_std, sv)]:
+            assert _approx(a, b), seq
+        if g.anomaly_flag != label:
+            # Only a value on its threshold may be labelled either way.
+            price_gap = None if None in (g.price, ap, sp) else abs(abs(g.price - ap) - 2 * sp)
+            vol_gap = None if None in (g.volume, av, sv) else abs(g.volume - (av + 2 * sv))
+            assert min(x for x in (price_gap, vol_gap, 1.0) if x is not None) < 1e-9, seq
