@@ -26,6 +26,7 @@ JOBS = {
     "trade_deviation_bounds": (batch.trade_deviation_bounds, Q.TRADE_DEVIATION_BOUNDS),
     "label_counts_by_ticker": (batch.label_counts_by_ticker, Q.LABEL_COUNTS_BY_TICKER),
     "label_counts_by_window": (batch.label_counts_by_window, Q.LABEL_COUNTS_BY_WINDOW),
+    "label_rate_by_ticker_hour": (batch.label_rate_by_ticker_hour, Q.LABEL_RATE_BY_TICKER_HOUR),
     "backfill_trade_points": (batch.backfill_trade_points, Q.TRADE_POINTS_FROM_LOG),
     "backfill_anomaly_points": (batch.backfill_anomaly_points, Q.ANOMALY_POINTS_FROM_LOG),
     "upsert_points": (batch.upsert_points, Q.MERGED_TRADE_POINTS),

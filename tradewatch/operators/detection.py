@@ -147,6 +147,30 @@ def label_counts(flagged: DataFrame, by: list[str]) -> DataFrame:
     return flagged.groupBy(*by, "anomaly_flag").agg(F.count(F.lit(1)).alias("trades"))
 
 
+def label_rates(flagged: DataFrame, period: str = "1 hour") -> DataFrame:
+    """Per ticker and period: trades, outlier and spike counts and their shares.
+
+    Each task sums its trades per (ticker, period) before the shuffle, so a
+    hot ticker sends one partial row per task and period, not its trades.
+    """
+    flag = F.col("anomaly_flag")
+
+    def tally(label: str) -> Column:
+        return F.sum(F.when(flag == label, 1).otherwise(0)).cast("long")
+
+    counts = flagged.groupBy("ticker", window_start(F.col("timestamp"), period).alias("period_start")).agg(
+        F.count(F.lit(1)).alias("trades"),
+        tally(labels.PRICE_OUTLIER).alias("price_outliers"),
+        tally(labels.VOLUME_SPIKE).alias("volume_spikes"),
+    )
+    return counts.withColumns(
+        {
+            "outlier_share": F.col("price_outliers") / F.col("trades"),
+            "spike_share": F.col("volume_spikes") / F.col("trades"),
+        }
+    )
+
+
 def score_late(
     trades: DataFrame,
     columns: list[str],

@@ -78,6 +78,11 @@ def label_counts_by_ticker(spark, folder):
     return detection.label_counts(flag_trades(spark, folder), ["ticker"])
 
 
+def label_rate_by_ticker_hour(spark, folder):
+    """How often each ticker trips the tests per UTC hour under one-minute detection."""
+    return detection.label_rates(flag_trades(spark, folder), "1 hour")
+
+
 WINDOW_SIZES = ("1 minute", "1 hour", "1 day")
 
 

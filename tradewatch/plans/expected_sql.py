@@ -71,6 +71,13 @@ FROM f"""
 LABEL_COUNTS_BY_TICKER = f"""WITH f AS ({FLAGGED_TRADES_BY_MINUTE})
 SELECT ticker, anomaly_flag, count(*) AS trades FROM f GROUP BY ticker, anomaly_flag"""
 
+LABEL_RATE_BY_TICKER_HOUR = f"""WITH f AS ({FLAGGED_TRADES_BY_MINUTE}),
+c AS (SELECT ticker, {_window_start('1 hour')} AS period_start, count(*) AS trades,
+             count(*) FILTER (WHERE anomaly_flag = 'price_outlier') AS price_outliers,
+             count(*) FILTER (WHERE anomaly_flag = 'volume_spike') AS volume_spikes
+      FROM f GROUP BY ALL)
+SELECT *, price_outliers / trades AS outlier_share, volume_spikes / trades AS spike_share FROM c"""
+
 LABEL_COUNTS_BY_WINDOW = f"""SELECT '1 minute' AS window_size, anomaly_flag, count(*) AS trades
 FROM ({FLAGGED_TRADES_BY_MINUTE}) GROUP BY anomaly_flag
 UNION ALL
