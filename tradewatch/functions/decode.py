@@ -26,6 +26,8 @@ def value_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+# Stands after a message while it is parsed.
+_END = "end of message"
 # Whitespace JSON allows around a value: space, tab, line feed, carriage return.
 _JSON_SPACE = " \t\n\r"
 
@@ -34,8 +36,11 @@ def parse_object(value: Column) -> Column:
     """The message as a VARIANT object, or NULL if it is not exactly one.
 
     Bytes must be valid UTF-8, parse as JSON and, once surrounding JSON
-    whitespace is trimmed, open with '{' and close with '}'. An object that
-    repeats a key is not accepted: which value it means is ambiguous.
+    whitespace is trimmed, open with '{' and close with '}'. The parser stops
+    at the end of the first value, so the message is parsed as the first of two
+    list elements: only if nothing but the object stands there is the second one
+    the known marker, and the last. An object that repeats a key is not
+    accepted: which value it means is ambiguous.
     """
     text = value.cast("string")
     trimmed = F.trim(text, F.lit(_JSON_SPACE))
@@ -44,7 +49,9 @@ def parse_object(value: Column) -> Column:
         & trimmed.startswith("{")
         & trimmed.endswith("}")
     )
-    return F.when(is_object, F.try_parse_json(text))
+    listed = F.when(is_object, F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit(f',"{_END}"]'))))
+    alone = (F.try_variant_get(listed, "$[1]", "string") == _END) & F.try_variant_get(listed, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def _kind(v: Column, field: str) -> Column:

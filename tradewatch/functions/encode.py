@@ -11,10 +11,20 @@ ISO_T_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 ISO_SPACE_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS'Z'"
 
 
+def utc_clock(ts: Column) -> Column:
+    """The UTC wall clock of a timestamp, from its microseconds since 1970.
+
+    Going through the session's own wall clock would confuse the hour that a
+    change from summer time repeats.
+    """
+    seconds = F.unix_micros(ts).cast("decimal(20,0)") / F.lit(1_000_000)
+    none = F.lit(0)
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(none, none, none, seconds.cast("decimal(18,6)"))
+
+
 def format_utc(ts: Column, pattern: str = ISO_T_FORMAT) -> Column:
     """Timestamp as UTC text, whatever the session time zone."""
-    utc_wall_clock = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return F.date_format(utc_wall_clock, pattern)
+    return F.date_format(utc_clock(ts), pattern)
 
 
 def json_object(columns: list[tuple[str, Column]]) -> Column:

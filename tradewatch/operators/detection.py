@@ -122,10 +122,10 @@ def flag_trades(
     """Every trade with its window's statistics and its label.
 
     ``floor_join`` keys windows by the time truncated to the minute instead of
-    the tumbling window start; for one-minute windows both give the same rows.
+    the tumbling window start; for windows of whole minutes both give the same rows.
     """
     ts = F.col("timestamp")
-    start = minute_floor(ts) if floor_join else window_start(ts, size)
+    start = window_start(minute_floor(ts) if floor_join else ts, size)
     return flag_keyed(keyed_trades(trades, start), columns, integer_volume, deviations=deviations)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import (
     StringType,
 )
 
-from tradewatch.config import DEFAULTS
+from tradewatch.config import DEFAULTS, work_root
 
 # Assumed bytes per value of a string column when sizing a broadcast; the
 # summary's strings are short keys (tickers).
@@ -54,6 +54,7 @@ def join_summary(
     Otherwise both sides shuffle on the keys and adaptive execution splits any
     skewed key partitions.
     """
+    work_root(summary.sparkSession)  # a session without a checkpoint folder gets one
     summary = summary.checkpoint(eager=True)
     size = summary.count() * row_bytes(summary)
     if size <= max_broadcast_bytes:

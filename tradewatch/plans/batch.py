@@ -118,10 +118,17 @@ def decode_trade_messages(spark, folder):
     return topics.decode_trade_messages(_trade_messages(spark, folder)).select(*MESSAGE_COLUMNS)
 
 
-def quarantine_trade_messages(spark, folder):
-    """Rejected trade messages with the reason; accepted ones are the trades."""
+def _quarantined(spark, rejects: DataFrame, out: str | None) -> DataFrame:
+    out = out or run_folder(spark, "quarantine")
+    store.write_quarantine(rejects, out)
+    return spark.read.schema(rejects.schema).parquet(out)
+
+
+def quarantine_trade_messages(spark, folder, out: str | None = None):
+    """Rejected trade messages with the reason, stored in a quarantine table;
+    accepted ones are the trades."""
     split = topics.split_trade_messages(_trade_messages(spark, folder))
-    return topics.rejects(split)
+    return _quarantined(spark, topics.rejects(split), out)
 
 
 def raw_message_fields(spark, folder):
@@ -141,9 +148,11 @@ def decode_flagged_messages(spark, folder):
     )
 
 
-def quarantine_anomaly_messages(spark, folder):
-    """Labelled messages the point writer cannot store, with the reason."""
-    return topics.rejects(topics.split_flagged_messages(_anomaly_messages(spark, folder)))
+def quarantine_anomaly_messages(spark, folder, out: str | None = None):
+    """Labelled messages the point writer cannot store, with the reason, stored
+    in a quarantine table."""
+    split = topics.split_flagged_messages(_anomaly_messages(spark, folder))
+    return _quarantined(spark, topics.rejects(split), out)
 
 
 def check_flagged_labels(spark, folder):
@@ -181,8 +190,13 @@ def score_late_messages(spark, folder):
 
 # Encoding
 
-def publish_trades(spark, folder):
-    """Archived trades as the producer's JSON trade messages."""
+# Partitions of a Parquet topic written here; a Kafka topic has its own.
+TOPIC_PARTITIONS = 8
+
+
+def publish_trades(spark, folder, topic: topics.Topic | None = None):
+    """Publishes archived trades to a topic as the producer's JSON trade
+    messages, and returns them by ``seq``. The default topic is a new one."""
     log = _log(spark, folder)
     value = encode.json_object([
         ("ticker", F.col("ticker")),
@@ -192,7 +206,9 @@ def publish_trades(spark, folder):
         ("trader_id", F.col("trader_id")),
         ("timestamp", encode.format_utc(F.col("timestamp"), encode.ISO_T_FORMAT)),
     ])
-    return log.select("seq", value.alias("value"))
+    messages = log.select("seq", value.alias("value"))
+    topics.write_topic(spark, messages, topic or topics.Topic(run_folder(spark, "stock_events")), TOPIC_PARTITIONS)
+    return messages
 
 
 def flagged_json(flagged: DataFrame) -> DataFrame:
@@ -205,9 +221,13 @@ def flagged_json(flagged: DataFrame) -> DataFrame:
     return flagged.select("seq", value.alias("value"))
 
 
-def encode_flagged_json(spark, folder):
-    """Labelled archive trades as the detection sink's JSON messages."""
-    return flagged_json(flag_trades(spark, folder))
+def encode_flagged_json(spark, folder, topic: topics.Topic | None = None):
+    """Publishes labelled archive trades to the labelled topic, spread evenly,
+    and returns the messages by ``seq``. The default topic is a new one."""
+    messages = flagged_json(flag_trades(spark, folder))
+    topic = topic or topics.Topic(run_folder(spark, "stock_anomalies"), "stock_anomalies")
+    topics.write_topic(spark, messages, topic, TOPIC_PARTITIONS, round_robin=True)
+    return messages
 
 
 # Points
@@ -221,7 +241,7 @@ def backfill_trade_points(spark, folder, out: str | None = None):
     pts = points.trade_points(log.where(ok), keep=["seq"])
     store.write_points(pts, f"{out}/points")
     store.write_quarantine(log.where(~ok), f"{out}/rejected")
-    return store.read_points(spark, f"{out}/points")
+    return store.read_points(spark, f"{out}/points", schema=pts.schema)
 
 
 def backfill_anomaly_points(spark, folder, out: str | None = None):
@@ -233,7 +253,7 @@ def backfill_anomaly_points(spark, folder, out: str | None = None):
     pts = points.anomaly_points(flagged.where(ok), F.col("timestamp"), keep=["seq"])
     store.write_points(pts, f"{out}/points")
     store.write_quarantine(flagged.where(~ok), f"{out}/rejected")
-    return store.read_points(spark, f"{out}/points")
+    return store.read_points(spark, f"{out}/points", schema=pts.schema)
 
 
 def _trade_points(spark, folder):
@@ -386,6 +406,6 @@ def end_to_end_anomaly_table(spark, folder, as_of=None, lookback=LOOKBACK, out:
     )
     store.write_points(pts, f"{out}/points")
     start, end = views.lookback_range(as_of, lookback)
-    stored = store.read_points_between(spark, f"{out}/points", start, end)
+    stored = store.read_points_between(spark, f"{out}/points", start, end, pts.schema)
     in_range = stored.where(F.col("price").isNotNull())
     return in_range.select("partition", "offset", "_time", "ticker", "event_type", "anomaly_flag", "price")

@@ -9,10 +9,10 @@ committed to its sink. Run with a processing-time trigger instead
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tradewatch.plans import tables
-from tradewatch.schemas import FLAGGED_COLUMNS, STAT_COLUMNS
+from tradewatch.schemas import ANOMALY_POINT, FLAGGED_COLUMNS, STAT_COLUMNS, TOPIC_RECORD, TRADE_POINT
 from tradewatch.sources import store, topics
 from tradewatch.streaming import live
 from tradewatch.streaming.live import POSITION, Run, RunOptions
@@ -21,6 +21,11 @@ TRADE_POINT_COLUMNS = POSITION + ["_time", "ticker", "event_type", "price", "vol
 ANOMALY_POINT_COLUMNS = POSITION + ["_time", "ticker", "event_type", "anomaly_flag", "price", "volume"] + STAT_COLUMNS
 
 
+def _stored_schema(point: StructType) -> StructType:
+    """Points as the live writers store them: by their message's position."""
+    return StructType([TOPIC_RECORD[c] for c in POSITION] + [f for f in point.fields if f.name != "write_seq"])
+
+
 def _trade_topic(folder: str) -> topics.Topic:
     return tables.trade_topic(folder)
 
@@ -37,14 +42,7 @@ def run_to_end(queries) -> None:
 def read_labelled(spark: SparkSession, path: str) -> DataFrame:
     """Labelled messages written by the detector, decoded by the labelled
     schema and keyed by the position of the trade message they label."""
-    written = spark.read.parquet(path)
-    msgs = written.select(
-        "value",
-        F.col("source_partition").alias("partition"),
-        F.col("source_offset").alias("offset"),
-        F.lit(None).cast("timestamp").alias("timestamp"),
-    )
-    decoded = topics.decode_flagged_messages(msgs)
+    decoded = topics.decode_flagged_messages(topics.read_topic(spark, path))
     return decoded.select(*POSITION, *FLAGGED_COLUMNS)
 
 
@@ -73,7 +71,7 @@ def store_trade_points(spark: SparkSession, topic: topics.Topic, root: str) -> D
     """
     run = Run(root)
     run_to_end(live.start_trade_points(spark, topic, run))
-    return store.read_points(spark, run.output).select(*TRADE_POINT_COLUMNS)
+    return store.read_points(spark, run.output, schema=_stored_schema(TRADE_POINT)).select(*TRADE_POINT_COLUMNS)
 
 
 def stream_trade_points(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -85,14 +83,14 @@ def stream_anomaly_points(spark: SparkSession, folder: str, root: str | None = N
     """The labelled writer, points at the trade's event time."""
     run = live._run(spark, root, "anomaly_points")
     run_to_end(live.start_anomaly_points(spark, _anomaly_topic(folder), run))
-    return store.read_points(spark, run.output).select(*ANOMALY_POINT_COLUMNS)
+    return store.read_points(spark, run.output, schema=_stored_schema(ANOMALY_POINT)).select(*ANOMALY_POINT_COLUMNS)
 
 
 def store_anomaly_points_arrival_time(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The labelled writer in arrival-time mode: points at the message's arrival time."""
     run = live._run(spark, root, "anomaly_points_arrival")
     run_to_end(live.start_anomaly_points(spark, _anomaly_topic(folder), run, arrival_time=True))
-    return store.read_points(spark, run.output).select(*ANOMALY_POINT_COLUMNS)
+    return store.read_points(spark, run.output, schema=_stored_schema(ANOMALY_POINT)).select(*ANOMALY_POINT_COLUMNS)
 
 
 def stream_trade_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -117,5 +115,5 @@ def stream_fan_out(spark: SparkSession, folder: str, root: str | None = None) ->
     queries = live.start_detection(spark, topic, detect_run) + live.start_trade_points(spark, topic, points_run)
     run_to_end(queries)
     labelled = read_labelled(spark, detect_run.output).select(*POSITION, "anomaly_flag")
-    stored = store.read_points(spark, points_run.output).select(*TRADE_POINT_COLUMNS)
+    stored = store.read_points(spark, points_run.output, schema=_stored_schema(TRADE_POINT)).select(*TRADE_POINT_COLUMNS)
     return stored.join(labelled, POSITION, "left")

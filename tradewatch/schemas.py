@@ -56,18 +56,6 @@ TOPIC_RECORD = StructType(
     ]
 )
 
-# Labelled messages written by the detector, with the position of the
-# trade message they label.
-LABELLED_RECORD = StructType(
-    [
-        StructField("key", BinaryType()),
-        StructField("value", BinaryType()),
-        StructField("partition", IntegerType()),
-        StructField("source_partition", IntegerType()),
-        StructField("source_offset", LongType()),
-    ]
-)
-
 TRADE_POINT = StructType(
     [
         StructField("write_seq", LongType()),

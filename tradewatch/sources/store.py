@@ -6,13 +6,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType
+
+from tradewatch.functions.encode import utc_clock
 
 DATE_COLUMN = "date"
 
 
 def utc_date(ts) -> "F.Column":
     """UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz")))
+    return F.to_date(utc_clock(ts))
 
 
 def write_points(points: DataFrame, path: str, mode: str = "append") -> None:
@@ -30,19 +33,29 @@ def write_points(points: DataFrame, path: str, mode: str = "append") -> None:
     )
 
 
-def read_points(spark: SparkSession, path: str, keep_date: bool = False) -> DataFrame:
-    """A point table; filters on ``_time`` should also bound ``date`` to prune folders."""
-    df = spark.read.parquet(path)
+def _reader(spark: SparkSession, schema: StructType | None):
+    """Without a schema Spark takes it from the files, of which an empty table has none."""
+    return spark.read if schema is None else spark.read.schema(StructType(schema.fields).add(DATE_COLUMN, DateType()))
+
+
+def read_points(
+    spark: SparkSession, path: str, keep_date: bool = False, schema: StructType | None = None
+) -> DataFrame:
+    """A point table; filters on ``_time`` should also bound ``date`` to prune folders.
+
+    With ``schema``, that of the points written, a table without points is read as empty.
+    """
+    df = _reader(spark, schema).parquet(path)
     return df if keep_date else df.drop(DATE_COLUMN)
 
 
-def read_points_between(spark: SparkSession, path: str, start, end) -> DataFrame:
+def read_points_between(spark: SparkSession, path: str, start, end, schema: StructType | None = None) -> DataFrame:
     """Points with ``start <= _time < end`` from a date-partitioned point table.
 
     The range also bounds the ``date`` partition column, so only the folders
     of the dates the range touches are listed and read.
     """
-    df = spark.read.parquet(path)
+    df = _reader(spark, schema).parquet(path)
     first, last = _utc_day(start), _utc_day(end)
     in_dates = (F.col(DATE_COLUMN) >= F.lit(first)) & (F.col(DATE_COLUMN) <= F.lit(last))
     in_range = (F.col("_time") >= F.lit(start)) & (F.col("_time") < F.lit(end))

@@ -8,7 +8,7 @@ Decoding is a projection over ``value``; nothing is inferred.
 
 from __future__ import annotations
 
-import os
+import posixpath
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,12 +55,22 @@ def _kafka_options(topic: Topic, spark: SparkSession) -> dict:
     return opts
 
 
-def _file_reader(spark: SparkSession, location: str, streaming: bool):
-    reader = (spark.readStream if streaming else spark.read).schema(TOPIC_RECORD)
-    if os.path.isfile(location) or (streaming and location.endswith(".parquet") and not os.path.isdir(location)):
+def _status(spark: SparkSession, location: str):
+    """Hadoop's file status of a path on any file system Spark can read, or None."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getFileStatus(path) if files.exists(path) else None
+
+
+def _stream_files(spark: SparkSession, location: str, max_files: int | None):
+    reader = spark.readStream.schema(TOPIC_RECORD)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    status = _status(spark, location)
+    if status is not None and status.isFile():
         # A single Parquet file: stream its folder, filtered to that file.
-        reader = reader.option("pathGlobFilter", os.path.basename(location))
-        location = os.path.dirname(location)
+        reader = reader.option("pathGlobFilter", posixpath.basename(location))
+        location = posixpath.dirname(location)
     return reader.parquet(location)
 
 
@@ -89,15 +99,18 @@ def read_topic(spark: SparkSession, topic: Topic | str) -> DataFrame:
 
 
 def stream_topic(spark: SparkSession, topic: Topic | str, max_per_trigger: int | None = None) -> DataFrame:
-    """A topic as a streaming DataFrame, from the earliest message."""
+    """A topic as a streaming DataFrame, from the earliest message.
+
+    ``max_per_trigger`` bounds a micro-batch: in messages on Kafka, in files
+    for a Parquet topic.
+    """
     topic = Topic(topic) if isinstance(topic, str) else topic
     if topic.is_kafka:
         opts = _kafka_options(topic, spark)
         if max_per_trigger:
             opts["maxOffsetsPerTrigger"] = str(max_per_trigger)
         return spark.readStream.format("kafka").options(**opts).load()
-    df = _file_reader(spark, topic.location, streaming=True)
-    return df
+    return _stream_files(spark, topic.location, max_per_trigger)
 
 
 # Kafka producer partitioner that cycles through a topic's partitions.
@@ -123,7 +136,7 @@ def write_topic(spark: SparkSession, messages: DataFrame, topic: Topic | str,
     On Kafka the producer assigns partitions and offsets. On a Parquet topic
     the rows are stored Kafka-shaped: keyed messages go to the partition of
     their key's hash, unkeyed ones (or all, with ``round_robin``) are spread
-    over ``partitions`` by the writing task. Offsets continue after the
+    evenly over ``partitions``, row by row. Offsets continue after the
     largest one already stored; they are unique and increasing, though not
     contiguous, since each task numbers its rows independently.
     """
@@ -134,11 +147,11 @@ def write_topic(spark: SparkSession, messages: DataFrame, topic: Topic | str,
     if topic.is_kafka:
         messages.write.format("kafka").options(**kafka_sink_options(topic, round_robin)).save()
         return
-    by_task = F.pmod(F.spark_partition_id(), F.lit(partitions))
+    in_turn = F.pmod(F.monotonically_increasing_id(), F.lit(partitions))
     by_key = F.pmod(F.xxhash64("key"), F.lit(partitions))
-    partition = by_task if round_robin else F.when(F.col("key").isNull(), by_task).otherwise(by_key)
+    partition = in_turn if round_robin else F.when(F.col("key").isNull(), in_turn).otherwise(by_key)
     base = 0
-    if os.path.exists(topic.location):
+    if _status(spark, topic.location) is not None:
         stored = spark.read.schema(TOPIC_RECORD).parquet(topic.location).agg(F.max("offset")).first()[0]
         base = 0 if stored is None else stored + 1
     rows = messages.select(

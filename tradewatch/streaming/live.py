@@ -66,7 +66,10 @@ def decoded_trades(messages: DataFrame) -> DataFrame:
 def _watermarked(trades: DataFrame, delay: str) -> DataFrame:
     # The watermark is taken over every decoded trade before any filter, so a
     # trade with a NULL ticker still advances event time as the topic does.
-    return trades.withWatermark("timestamp", delay)
+    # The other columns pass through a generator, below which Spark would
+    # otherwise move the filter on the ticker, and with it below the watermark.
+    others = [c for c in trades.columns if c != "timestamp"]
+    return trades.withWatermark("timestamp", delay).select("timestamp", F.inline(F.array(F.struct(*others))))
 
 
 def _keyed(trades: DataFrame) -> DataFrame:
@@ -102,7 +105,11 @@ def flag_plan(trades: DataFrame, columns: list[str], size: str = DEFAULTS.window
 
 def labelled_messages(flagged: DataFrame) -> DataFrame:
     """Labelled trades as the detection sink's messages: an eleven-key JSON
-    value, keyed by the position of the trade message it labels."""
+    value, keyed by the position of the trade message it labels.
+
+    The rows have a topic's columns, so that written as Parquet they are one.
+    They take over the partition and offset of the trade message.
+    """
     value = encode.json_object(
         [(c, F.col(c)) for c in ["ticker", "price", "volume", "event_type", "trader_id"]]
         + [("timestamp", encode.format_utc(F.col("timestamp"), encode.ISO_SPACE_FORMAT))]
@@ -112,8 +119,11 @@ def labelled_messages(flagged: DataFrame) -> DataFrame:
         F.concat_ws(":", F.col("partition").cast("string"), F.col("offset").cast("string"))
         .cast("binary").alias("key"),
         value.cast("binary").alias("value"),
-        F.col("partition").alias("source_partition"),
-        F.col("offset").alias("source_offset"),
+        F.lit("stock_anomalies").alias("topic"),
+        "partition",
+        "offset",
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
     )
 
 
@@ -217,11 +227,10 @@ def start_detection(spark: SparkSession, topic: topics.Topic, run: Run, out_topi
 
 
 def _fail_on_reject(split: DataFrame) -> DataFrame:
+    """The rows as they are; the first one with a reason stops the job. As a filter, the test can't be left out."""
     reason = F.col("reason")
-    return split.withColumn(
-        "reason",
-        F.when(reason.isNotNull(), F.raise_error(F.concat(F.lit("rejected trade message: "), reason))),
-    )
+    stop = F.raise_error(F.concat(F.lit("rejected trade message: "), reason)).cast("boolean")
+    return split.where(F.when(reason.isNull(), F.lit(True)).otherwise(stop))
 
 
 def _start_rejects(split: DataFrame, run: Run, options: RunOptions, name: str) -> StreamingQuery:
