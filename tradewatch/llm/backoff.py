@@ -8,7 +8,8 @@ joined by their 64-bit hash.
 
 The logarithm of an unseen pair's chance is the sum of a term of the first word
 and one of the second. So a document's score is the sum of its words' terms,
-plus a correction for each seen pair.
+plus a correction for each seen pair. Frequent words and pairs are looked up
+where the texts are read; only the rare ones travel to the model's tables.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ TRUSTED = 5
 #: Pairs seen less often are treated like unseen ones.
 MIN_PAIRS = 2
 MIX = np.int64(0x1E3779B97F4A7C15)
+#: Words and pairs that make up at least one part in so many of all tokens are sent to every task.
+#: There can't be more of them than that, whatever the size of the corpus.
+WORD_PARTS, PAIR_PARTS = 1 << 20, 1 << 22
 
 
 def token_hashes(text: str | None) -> np.ndarray:
@@ -41,9 +45,9 @@ def token_hashes(text: str | None) -> np.ndarray:
 
 
 def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """One hash for each two words in a row."""
+    """One hash for each two words in a row, always even."""
     mixed = first * MIX
-    return (mixed ^ (mixed >> np.int64(29))) * np.int64(3) + second
+    return ((mixed ^ (mixed >> np.int64(29))) * np.int64(3) + second) & np.int64(-2)
 
 
 def _rows(docs: DataFrame, of_batch, columns: str) -> DataFrame:
@@ -62,26 +66,18 @@ def _counted_words(_, tokens: list[np.ndarray]) -> tuple[np.ndarray, ...]:
     return np.unique(np.concatenate(tokens), return_counts=True)
 
 
-def _counted_pairs(_, tokens: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-    first = np.concatenate([np.r_[np.int64(START), t[:-1]] for t in tokens])
-    second = np.concatenate(tokens)
-    _, at, counts = np.unique(pair_keys(first, second), return_index=True, return_counts=True)
-    return first[at], second[at], counts
-
-
-def _own_rows(ids: pa.Array, keys: list[np.ndarray]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Document id, key and count of each document's distinct keys."""
-    found = [np.unique(k, return_counts=True) for k in keys]
-    rows = np.repeat(np.arange(len(keys)), [len(k) for k, _ in found])
-    return ids.take(pa.array(rows)), np.concatenate([k for k, _ in found]), np.concatenate([c for _, c in found])
-
+def _in_pairs(tokens: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's predecessor in its text, and the token."""
+    return np.concatenate([np.r_[np.int64(START), t[:-1]] for t in tokens]), np.concatenate(tokens)
 
-def _own_words(ids: pa.Array, tokens: list[np.ndarray]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    return _own_rows(ids, tokens)
 
-
-def _own_pairs(ids: pa.Array, tokens: list[np.ndarray]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    return _own_rows(ids, [pair_keys(np.r_[np.int64(START), t[:-1]], t) for t in tokens])
+def _counted_pairs(_, tokens: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Pairs in order of their first word, so that equal values lie together and compress well."""
+    first, second = _in_pairs(tokens)
+    order = np.lexsort((second, first))
+    first, second = first[order], second[order]
+    at = np.flatnonzero(np.r_[True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])])
+    return first[at], second[at], np.diff(np.r_[at, len(first)])
 
 
 def discounts(seen: dict[int, int], least: int = 1) -> list[float]:
@@ -115,7 +111,7 @@ def _seen(table: DataFrame) -> dict[int, int]:
 
 @dataclass(frozen=True)
 class BackoffModel:
-    """``words``: word, count, log_p and log_backoff. ``pairs``: key and gain over backing off. Logarithms have base 10."""
+    """``words``: word, count, log_p and log_backoff. ``pairs``: key, count and gain over backing off. Logarithms have base 10."""
 
     words: DataFrame
     pairs: DataFrame
@@ -156,7 +152,7 @@ def train(docs: DataFrame) -> BackoffModel:
         "backoff-weights",
     )
     gains = often.join(backoffs, "first").select(
-        "first", "second",
+        "first", "second", "count",
         (F.log10(F.col("mass") / F.col("total")) - F.col("log_backoff") - F.log10("second_p")).alias("gain"),
     )
     every = chances.join(backoffs.withColumnRenamed("first", "word"), "word", "full").select(
@@ -171,9 +167,26 @@ def _keyed(gains: DataFrame) -> DataFrame:
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first, second = (batch.column(c).to_numpy() for c in ("first", "second"))
-            yield pa.RecordBatch.from_arrays([pa.array(pair_keys(first, second)), batch.column("gain")], ["key", "gain"])
+            keys = pa.array(pair_keys(first, second))
+            yield pa.RecordBatch.from_arrays([keys, batch.column("count"), batch.column("gain")], ["key", "count", "gain"])
+
+    return gains.mapInArrow(keyed, "key long, count long, gain double")
 
-    return gains.mapInArrow(keyed, "key long, gain double")
+
+def _frequent(table: DataFrame, tokens: int, parts: int) -> list[np.ndarray]:
+    """``key``, ``count`` and ``value`` of the rows that make up at least one part of the tokens, by key."""
+    rows = table.where((F.col("count") > 0) & (F.col("count") * parts >= tokens)).select("key", "count", "value").toArrow()
+    order = np.argsort(rows.column("key").to_numpy())
+    return [rows.column(c).to_numpy()[order] for c in rows.column_names]
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``wanted`` are among the sorted keys, and the places of those."""
+    if not len(keys):
+        return np.zeros(len(wanted), bool), np.zeros(0, np.int64)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    there = keys[at] == wanted
+    return there, at[there]
 
 
 def score(docs: DataFrame, model: BackoffModel) -> DataFrame:
@@ -183,29 +196,53 @@ def score(docs: DataFrame, model: BackoffModel) -> DataFrame:
     is that of single words with 0.1 added to each count. An empty or NULL text
     has its end only. Rows with equal ids are scored as one document.
     """
-    n, count = F.col("n"), F.coalesce("count", F.lit(0))
-    known = count > 0
-    base = F.log10((count + 0.1) / F.lit(model.tokens + 0.1 * (model.vocabulary + 1)))
-    own = F.when(F.col("word") == END, F.lit(0.0)).otherwise(F.coalesce("log_backoff", F.lit(0.0)))
-    words = _rows(docs, _own_words, "doc_id long, word long, n long").join(model.words, "word", "left")
-    by_word = words.groupBy("doc_id").agg(
-        F.sum("n").alias("n_tokens"),
-        F.sum(F.when(known, n).otherwise(0)).alias("n_known"),
-        F.sum(n * base).alias("base_score"),
-        F.sum(n * (F.coalesce("log_p", F.lit(model.log_unknown)) + own)).alias("score"),
-        F.max(F.when(F.col("word") == END, n)).alias("texts"),
-    )
-    pairs = _rows(docs, _own_pairs, "doc_id long, key long, n long").join(model.pairs, "key")
-    by_pair = stored(pairs.groupBy("doc_id").agg(F.sum(n * F.col("gain")).alias("gain")), "pair-scores")
+    # Keys of words are odd, those of pairs even.
+    words = model.words.select(
+        F.col("word").bitwiseOR(F.lit(1)).alias("key"), "count", (F.col("log_p") + F.col("log_backoff")).alias("value")
+    ).where(F.col("value").isNotNull())
+    pairs = model.pairs.select("key", "count", F.col("gain").alias("value"))
     start = model.words.where(F.col("word") == START).select("log_backoff").first()
-    return (
-        stored(by_word, "word-scores")
-        .join(by_pair.withColumnRenamed("doc_id", "of"), F.col("doc_id").eqNullSafe(F.col("of")), "left")
-        .select(
-            "doc_id", "n_tokens", "n_known", "base_score",
-            (F.col("score") + F.coalesce("gain", F.lit(0.0)) + F.col("texts") * (start[0] if start else 0.0)).alias("score"),
-        )
+    at_start = start[0] if start else 0.0
+    weight = model.tokens + 0.1 * (model.vocabulary + 1)
+    frequent = docs.sparkSession.sparkContext.broadcast(
+        (_frequent(words, model.tokens, WORD_PARTS), _frequent(pairs, model.tokens, PAIR_PARTS))
+    )
+
+    def looked_up(ids: pa.Array, tokens: list[np.ndarray]) -> tuple:
+        """Each text's number of tokens, and its sums over frequent words and pairs."""
+        (word_keys, counts, chances), (keys, _, gains) = frequent.value
+        sizes = np.array([len(t) for t in tokens])
+        text = np.repeat(np.arange(len(tokens)), sizes)
+        first, second = _in_pairs(tokens)
+
+        def summed(there: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+            return np.bincount(text[there], values, len(tokens)).astype(np.int64 if values is None else np.float64)
+
+        known, at = _find(word_keys, second | np.int64(1))
+        paired, of = _find(keys, pair_keys(first, second))
+        own = summed(known, chances[at]) + summed(paired, gains[of]) + at_start
+        return ids, sizes, summed(known), summed(known, np.log10((counts[at] + 0.1) / weight)), own
+
+    def left_over(ids: pa.Array, tokens: list[np.ndarray]) -> tuple:
+        """Texts and keys of all other words and pairs."""
+        (word_keys, *_), (keys, *_) = frequent.value
+        text = np.repeat(np.arange(len(tokens)), [len(t) for t in tokens])
+        first, second = _in_pairs(tokens)
+        single, double = second | np.int64(1), pair_keys(first, second)
+        rare, unusual = ~_find(word_keys, single)[0], ~_find(keys, double)[0]
+        return ids.take(pa.array(np.r_[text[rare], text[unusual]])), np.r_[single[rare], double[unusual]]
+
+    sums = "n_tokens long, n_known long, base_score double, score double"
+    is_word, count = F.col("key").bitwiseAND(F.lit(1)) == 1, F.coalesce("count", F.lit(0))
+    rest = _rows(docs, left_over, "doc_id long, key long").join(words.union(pairs), "key", "left").select(
+        "doc_id",
+        F.lit(0).cast("long").alias("n_tokens"),
+        (is_word & (count > 0)).cast("long").alias("n_known"),
+        F.when(is_word, F.log10((count + 0.1) / F.lit(weight))).otherwise(0.0).alias("base_score"),
+        F.coalesce("value", F.when(is_word, F.lit(model.log_unknown)).otherwise(0.0)).alias("score"),
     )
+    every = _rows(docs, looked_up, f"doc_id long, {sums}").union(rest)
+    return every.groupBy("doc_id").agg(*[F.sum(c.split()[0]).alias(c.split()[0]) for c in sums.split(", ")])
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
