@@ -20,32 +20,33 @@ def brute_watermark(rows, delay):
     return out
 
 
+def lateness_of(rows, delay=5.0, size="1 minute"):
+    """{id: late} for the rows of ``(id, arrival, ts)``."""
+    keyed = rows.where("ts is not null").withColumn("window_start", F.window("ts", size).start)
+    marked = lateness.with_lateness(keyed, lateness.closing_times(rows, "arrival", "ts", [delay], size), "arrival")
+    return {r.id: r.late for r in marked.collect()}
+
+
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_watermark_matches_brute_force(spark, seed):
+@pytest.mark.parametrize("seconds", [2, 60])
+def test_lateness_matches_brute_force(spark, seed, seconds):
     rnd = random.Random(seed)
     rows = []
     for i in range(300):
-        arrival = at(rnd.randint(0, 40) * 0.5)  # repeated arrivals share a watermark
-        event = None if rnd.random() < 0.05 else at(rnd.uniform(-30, 60))
+        # Repeated arrivals share a watermark; some events lie exactly on a window's edge plus the delay.
+        arrival = None if rnd.random() < 0.03 else at(rnd.randint(0, 40) * 0.5)
+        event = None if rnd.random() < 0.05 else at(rnd.choice([rnd.randint(-30, 90), rnd.uniform(-30, 90)]))
         rows.append((i, arrival, event))
     df = spark.createDataFrame(rows, "id long, arrival timestamp, ts timestamp")
-    # Tiny buckets so that all three levels of the running maximum take part.
-    got = lateness.with_watermark(df, "arrival", "ts", 5.0, fine_micros=2_000_000, coarse_micros=6_000_000)
-    got = {r.id: r.watermark for r in got.collect()}
-    want = brute_watermark(rows, dt.timedelta(seconds=5))
-    assert len(got) == len(rows)
-    for i, w in want.items():
-        g = got[i]
-        if w is None:
-            assert g is None, i
-        else:
-            assert g is not None and abs(g.timestamp() - w.timestamp()) < 1e-6, i
-
-
-def test_is_late_treats_null_watermark_as_open(spark):
-    df = spark.createDataFrame([(at(60), None), (at(60), at(60)), (at(60), at(59))], "e timestamp, w timestamp")
-    got = [r[0] for r in df.select(lateness.is_late(F.col("e"), F.col("w"))).collect()]
-    assert got == [False, True, False]
+    got = lateness_of(df, 5.0, f"{seconds} seconds")
+    marks = brute_watermark(rows, dt.timedelta(seconds=5))
+    want = {}
+    for i, _, event in rows:
+        if event is not None:
+            end = (event.timestamp() // seconds + 1) * seconds
+            want[i] = marks[i] is not None and end <= marks[i].timestamp()
+    assert got == want
+    assert 0 < sum(want.values()) < len(want)
 
 
 def test_late_trade_scored_against_on_time_statistics(spark):
@@ -66,19 +67,23 @@ def test_late_trade_scored_against_on_time_statistics(spark):
     assert abs(out[0].avg_price - 101.0) < 1e-9
 
 
-def test_null_arrival_has_no_watermark(spark):
-    rows = [(1, at(0), at(10)), (2, None, at(20)), (3, at(1), at(30))]
+def test_null_arrival_is_never_late(spark):
+    rows = [(1, at(0), at(400)), (2, None, at(20)), (3, at(1), at(30)), (4, None, at(9000)), (5, at(2), at(365))]
     df = spark.createDataFrame(rows, "id long, arrival timestamp, ts timestamp")
-    got = {r.id: r.watermark for r in lateness.with_watermark(df, "arrival", "ts").collect()}
-    assert got[1] is None and got[2] is None
-    assert got[3].timestamp() == at(5).timestamp()
+    assert lateness_of(df) == {1: False, 2: False, 3: True, 4: False, 5: False}
 
 
-def test_hot_instant_shares_one_watermark(spark):
-    # Many rows at one arrival instant see only rows from earlier instants.
-    rows = [(i, at(1), at(100 + i)) for i in range(200)] + [(1000, at(0), at(50)), (1001, at(2), at(0))]
+def test_rows_of_one_instant_do_not_close_each_others_windows(spark):
+    rows = [(i, at(1), at(60 * i)) for i in range(200)] + [(1000, at(0), at(50)), (1001, at(2), at(0))]
     df = spark.createDataFrame(rows, "id long, arrival timestamp, ts timestamp")
-    got = {r.id: r.watermark for r in lateness.with_watermark(df, "arrival", "ts").collect()}
-    assert {got[i].timestamp() for i in range(200)} == {at(45).timestamp()}
-    assert got[1001].timestamp() == at(100 + 199 - 5).timestamp()
-    assert got[1000] is None
+    got = lateness_of(df)
+    assert [i for i, late in got.items() if late] == [1001]
+
+
+def test_late_counts_by_delay(spark):
+    rows = [("T", at(0), at(0)), (None, at(1), at(130)), ("T", at(2), at(10)), ("T", at(3), at(70)), ("T", at(4), None)]
+    df = spark.createDataFrame(rows, "ticker string, arrival timestamp, timestamp timestamp")
+    got = {tuple(r) for r in detection.late_counts(df, "arrival", (5, 60, 600)).collect()}
+    assert got == {(5, 3, 2), (60, 3, 1), (600, 3, 0)}
+    empty = detection.late_counts(df.limit(0), "arrival", (5, 60)).collect()
+    assert {tuple(r) for r in empty} == {(5, 0, 0), (60, 0, 0)}

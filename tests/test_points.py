@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tradewatch.functions import encode
 from tradewatch.operators import points, views
 from tradewatch.plans import batch
+from tradewatch.schemas import TOPIC_RECORD
 from tradewatch.sources import store
 from tests.helpers import at
 
@@ -103,3 +104,24 @@ def test_range_read_prunes_dates(spark, scratch, capsys):
     capsys.readouterr()
     got.explain()
     assert "PartitionFilters: [isnotnull(date" in capsys.readouterr().out
+
+
+def test_rebuilt_points_hold_each_trade_once(spark, tmp_path):
+    """Messages made up for the test: a trade labelled twice, one without trader, and one without a time."""
+    trade = '{"ticker":"A","price":1.5,"volume":3,"event_type":"buy","trader_id":%s,"timestamp":%s%s}'
+    when = '"2026-03-02 10:00:00.123Z"'
+    values = [
+        (0, 0, 5, trade % ('"7"', when, ',"anomaly_flag":"normal","avg_price":2.0')),
+        (1, 0, 6, trade % ('"7"', when, "")),
+        (0, 1, 6, trade % ('"7"', when, ',"anomaly_flag":"volume_spike"')),
+        (0, 2, 1, trade % ("null", when, ',"anomaly_flag":"normal"')),
+        (0, 3, 2, trade % ("null", when, ',"anomaly_flag":"price_outlier"')),
+        (0, 4, 9, trade % ('"7"', "null", "")),
+        (0, 5, 9, "ping"),
+    ]
+    rows = [(None, v.encode(), "stock_anomalies", p, o, at(t), 0) for p, o, t, v in values]
+    spark.createDataFrame(rows, TOPIC_RECORD).write.parquet(f"{tmp_path}/anomaly_messages.parquet")
+    got = batch.rebuild_anomaly_points(spark, str(tmp_path), out=f"{tmp_path}/points").collect()
+    assert {(r.partition, r.offset, r.anomaly_flag, r.avg_price) for r in got} == {
+        (1, 0, "unknown", 0.0), (0, 3, "price_outlier", 0.0)
+    }

@@ -20,8 +20,6 @@ class Defaults:
     # Largest statistics table (estimated bytes) that is broadcast to the
     # trades; beyond it the join shuffles both sides and AQE splits skewed keys.
     max_broadcast_bytes: int = 64 * 1024 * 1024
-    # Arrival-time bucket used to compute running watermarks in parallel.
-    arrival_bucket_seconds: int = 1
 
 
 DEFAULTS = Defaults()

@@ -8,13 +8,15 @@ window start (broadcast when their counted size allows).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewatch.config import DEFAULTS
 from tradewatch.functions import labels
 from tradewatch.operators.joins import join_summary
-from tradewatch.operators.lateness import is_late, with_watermark
+from tradewatch.operators.lateness import closing_times, with_lateness
 from tradewatch.schemas import STAT_COLUMNS
 
 WINDOW_KEYS = ["ticker", "window_start"]
@@ -183,9 +185,23 @@ def score_late(
     on-time statistics. Late trades whose window has no on-time trade give no row.
     """
     keyed = keyed_trades(trades, window_start(F.col("timestamp"), size))
-    marked = with_watermark(keyed, arrival, "timestamp", delay_seconds)
-    window_end = F.window(F.col("timestamp"), size).end
-    marked = marked.withColumn("_late", is_late(window_end, F.col("watermark")))
-    marked = marked.checkpoint(eager=True)
-    on_time_stats = stats_of(marked.where(~F.col("_late")))
-    return flag_keyed(marked.where(F.col("_late")), columns, stats=on_time_stats, deviations=deviations)
+    marked = with_lateness(keyed, closing_times(keyed, arrival, "timestamp", [delay_seconds], size), arrival)
+    on_time_stats = stats_of(marked.where(~F.col("late")))
+    return flag_keyed(marked.where("late"), columns, stats=on_time_stats, deviations=deviations)
+
+
+def late_counts(
+    trades: DataFrame, arrival: str, delays: Sequence[int], size: str = DEFAULTS.window
+) -> DataFrame:
+    """Per watermark delay: the trades that belong to a window, and those a live stream drops as late.
+
+    Trades without ticker count for neither, but advance the watermark. Every
+    delay gives a row, even without any trade.
+    """
+    keyed = keyed_trades(trades, window_start(F.col("timestamp"), size)).select("window_start", arrival)
+    marked = with_lateness(keyed, closing_times(trades, arrival, "timestamp", delays, size), arrival)
+    counts = marked.groupBy(F.col("delay_seconds").cast("long").alias("delay_seconds")).agg(
+        F.count("*").alias("trades"), F.count_if("late").alias("late_trades")
+    )
+    wanted = trades.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, delays)).cast("array<long>")).alias("delay_seconds"))
+    return wanted.join(counts, "delay_seconds", "left").na.fill(0, ["trades", "late_trades"])

@@ -2,78 +2,64 @@
 
 A live stream's watermark, as seen by a row, is the greatest event time among
 rows that arrived strictly before it, minus the delay. A row is late when its
-window ends at or before that watermark.
+window has ended by then. So each window closes with the first arrival of a row
+whose event time lies at least the delay past the window's end, and a row is
+late if it arrived after that moment.
 
-Rows that arrive at the same instant share a watermark, so the running
-maximum is taken over distinct arrival instants, never over rows: a grouped
-aggregate first reduces each instant to its greatest event time (partially,
-before the shuffle, so an instant holding a large share of the rows costs no
-more than any other). The running maximum over instants is then built in
-three levels so that no task orders more than one fine arrival bucket of
-instants: per-bucket maxima, their running maximum within each coarse bucket,
-and the running maximum of the coarse buckets. Only the coarse level, whose
-size is the arrival time span divided by the coarse width, is ordered in a
-single task. Each row finally takes its instant's watermark by an equi-join on
-the instant.
+The closing moments take one row per window of time, whatever the number of
+trades: a grouped aggregate finds the first arrival that reaches each window,
+and a running minimum from the latest window back makes an event close all
+windows before it. The rows themselves are never ordered or shuffled by arrival.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewatch.config import DEFAULTS
+from tradewatch.operators.joins import join_summary
 
 
-def _before(order: str, partition: list[str] | None = None) -> Window:
-    w = Window.partitionBy(*partition) if partition else Window.partitionBy()
-    return w.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def with_watermark(
-    rows: DataFrame,
-    arrival: str,
-    event: str,
-    delay_seconds: float = 5.0,
-    fine_micros: int = DEFAULTS.arrival_bucket_seconds * 1_000_000,
-    coarse_micros: int = 3_600_000_000,
+def closing_times(
+    rows: DataFrame, arrival: str, event: str, delays: Sequence[float] = (5.0,), size: str = DEFAULTS.window
 ) -> DataFrame:
-    """Adds ``watermark``: the greatest ``event`` among rows with strictly
-    earlier ``arrival``, minus ``delay_seconds``; NULL when there is none."""
-    micros = F.unix_micros(F.col(arrival))
-    tagged = rows.withColumn("_arr", micros)
+    """``(delay_seconds, window_start, closed_at)`` for every window that holds a row.
 
-    # A NULL arrival is never strictly earlier than another, so it adds to no
-    # watermark. The instants table is far smaller than the rows and feeds
-    # three aggregates; a reliable checkpoint computes it once.
-    instants = (
-        tagged.where(F.col("_arr").isNotNull())
-        .groupBy("_arr")
-        .agg(F.max(event).alias("_inst_max"))
-        .withColumn("_fine", F.floor(F.col("_arr") / fine_micros))
-        .checkpoint(eager=True)
+    ``closed_at`` is NULL for a window that nothing closes. Rows with a NULL
+    event time or arrival close none.
+    """
+    delay = F.make_dt_interval(secs=F.col("delay_seconds"))
+    micro = F.expr("INTERVAL 0.000001 SECOND")
+    times = rows.select(
+        F.explode(F.array(*[F.lit(float(d)) for d in delays])).alias("delay_seconds"),
+        F.col(arrival).alias("arrival"),
+        F.col(event).alias("event"),
     )
-    fine = instants.groupBy("_fine").agg(F.max("_inst_max").alias("_fine_max"))
-    fine = fine.withColumn("_coarse", F.floor(F.col("_fine") * fine_micros / coarse_micros))
-    coarse = fine.groupBy("_coarse").agg(F.max("_fine_max").alias("_coarse_max"))
-    coarse = coarse.withColumn("_before_coarse", F.max("_coarse_max").over(_before("_coarse")))
-    fine = (
-        fine.withColumn("_before_fine", F.max("_fine_max").over(_before("_fine", ["_coarse"])))
-        .join(coarse.select("_coarse", "_before_coarse"), "_coarse")
-        .select("_fine", F.greatest("_before_fine", "_before_coarse").alias("_before_bucket"))
+    own = times.withColumn("own", F.window("event", size).start)
+    reached = own.withColumn("reached", F.window(F.col("event") - delay, size).start)
+    closed = reached.withColumn("closed", F.window(F.col("reached") - micro, size).start)
+    no_arrival = F.lit(None).cast("timestamp")
+    marks = closed.select(
+        "delay_seconds",
+        F.inline(
+            F.array(
+                F.struct(F.col("closed").alias("window_start"), F.col("arrival").alias("closed_at")),
+                F.struct(F.col("own").alias("window_start"), no_arrival.alias("closed_at")),
+            )
+        ),
     )
-
-    delay = F.make_dt_interval(secs=F.lit(delay_seconds))
-    marks = (
-        instants.withColumn("_before_inst", F.max("_inst_max").over(_before("_arr", ["_fine"])))
-        .join(fine, "_fine")
-        .select("_arr", (F.greatest("_before_inst", "_before_bucket") - delay).alias("watermark"))
+    first = marks.groupBy("delay_seconds", "window_start").agg(F.min("closed_at").alias("closed_at"))
+    from_latest = Window.partitionBy("delay_seconds").orderBy(F.desc("window_start")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    # A row with a NULL arrival has no strictly earlier row: it keeps a NULL
-    # watermark through the outer join.
-    return tagged.join(marks, "_arr", "left").drop("_arr")
+    return first.withColumn("closed_at", F.min("closed_at").over(from_latest))
 
 
-def is_late(window_end: Column, watermark: Column) -> Column:
-    """True when the window has closed under the watermark (NULL counts as open)."""
-    return F.coalesce(window_end <= watermark, F.lit(False))
+def with_lateness(keyed: DataFrame, closings: DataFrame, arrival: str) -> DataFrame:
+    """Adds ``late`` to rows that carry their ``window_start``; one row per delay in ``closings``."""
+    marked = join_summary(keyed, closings, ["window_start"])
+    late = F.coalesce(F.col(arrival) > F.col("closed_at"), F.lit(False))
+    return marked.withColumn("late", late).drop("closed_at")

@@ -11,11 +11,31 @@ from tradewatch.functions.labels import TRUE_ANOMALIES
 from tradewatch.operators.points import TRADE_FIELDS, TRADE_TAGS, upsert
 
 
+#: Partition column of stored points: the UTC date of ``_time``.
+DATE_COLUMN = "date"
+
+
 def time_range(t: Column, start, end) -> Column:
     """start <= t < end, exact to the microsecond."""
     return (t >= F.lit(start)) & (t < F.lit(end))
 
 
+def _utc_day(t: dt.datetime) -> dt.date:
+    return (t if t.tzinfo is None else t.astimezone(dt.timezone.utc)).date()
+
+
+def points_between(points: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Points with ``start <= _time < end``.
+
+    Where the table is partitioned by UTC date, the range bounds that column
+    too, so only the dates it touches are listed and read.
+    """
+    kept = points.where(time_range(F.col("_time"), start, end))
+    if DATE_COLUMN in points.columns:
+        kept = kept.where(F.col(DATE_COLUMN).between(F.lit(_utc_day(start)), F.lit(_utc_day(end))))
+    return kept
+
+
 def lookback_range(as_of: dt.datetime | None, lookback: dt.timedelta) -> tuple:
     """The range [as_of - lookback, as_of); ``as_of`` defaults to now (UTC)."""
     if as_of is None:
@@ -29,8 +49,7 @@ def merged_in_range(points: DataFrame, start, end, sides: list[str]) -> DataFram
     Filters on ``_time`` and the side are on grouping keys of the merge, so
     they apply before it and reach the scan.
     """
-    t = F.col("_time")
-    raw = points.where(time_range(t, start, end) & F.col("event_type").isin(*sides))
+    raw = points_between(points, start, end).where(F.col("event_type").isin(*sides))
     return upsert(raw, TRADE_TAGS, TRADE_FIELDS)
 
 
@@ -56,7 +75,7 @@ def nested_series(flat: DataFrame) -> DataFrame:
 
 def anomaly_table(points: DataFrame, start, end) -> DataFrame:
     """Stored labelled points in range that carry a price, normal rows included."""
-    return points.where(time_range(F.col("_time"), start, end) & F.col("price").isNotNull()).select(
+    return points_between(points, start, end).where(F.col("price").isNotNull()).select(
         "_time", "ticker", "event_type", "anomaly_flag", "price"
     )
 

@@ -168,13 +168,12 @@ def check_flagged_labels(spark, folder):
 
 
 def _decoded_trades(spark, folder):
-    """Decoded trade messages, materialised once.
+    """Decoded trade messages, stored once.
 
     Detection reads its input twice (statistics, then the join back), and
-    parsing JSON costs far more than reading the typed columns back, so the
-    decoded trades are written once with a reliable checkpoint.
+    parsing JSON costs far more than reading the typed columns back.
     """
-    return topics.decode_trade_messages(_trade_messages(spark, folder)).checkpoint(eager=True)
+    return store.stored(topics.decode_trade_messages(_trade_messages(spark, folder)), "decoded-trades")
 
 
 def flag_message_history(spark, folder, size: str = DEFAULTS.window):
@@ -188,6 +187,12 @@ def score_late_messages(spark, folder):
     return detection.score_late(_decoded_trades(spark, folder), MESSAGE_COLUMNS, arrival="arrival")
 
 
+def late_trades_by_delay(spark, folder, delays=(5, 60, 600, 3600)):
+    """How many of the topic's trades a live stream drops as late under each
+    watermark delay (in seconds), to choose the delay."""
+    return detection.late_counts(_decoded_trades(spark, folder), "arrival", delays)
+
+
 # Encoding
 
 # Partitions of a Parquet topic written here; a Kafka topic has its own.
@@ -256,6 +261,29 @@ def backfill_anomaly_points(spark, folder, out: str | None = None):
     return store.read_points(spark, f"{out}/points", schema=pts.schema)
 
 
+def rebuild_anomaly_points(spark, folder, out: str | None = None):
+    """Stores one anomaly_events point per trade of the labelled topic, as a table
+    that replaces the stored points, and returns them.
+
+    A detection job that was submitted twice labels trades twice. Messages whose
+    six trade columns agree, NULL trader ids included, are one trade; its latest
+    message gives the whole point. Rejected messages and those without a time
+    give none. The table is a new one: readers switch to it once it is complete,
+    and a table that already lies at ``out`` is never touched.
+    """
+    accepted = topics.accepted(topics.split_flagged_messages(_anomaly_messages(spark, folder)))
+    latest = F.struct("arrival", "partition", "offset", *STAT_COLUMNS, "anomaly_flag")
+    trades = accepted.where(F.col("timestamp").isNotNull()).groupBy(*TRADE_COLUMNS).agg(
+        F.max_by(latest, F.struct("arrival", "partition", "offset")).alias("latest")
+    )
+    pts = points.anomaly_points(
+        trades.select(*TRADE_COLUMNS, "latest.*"), F.col("timestamp"), keep=["partition", "offset"]
+    )
+    out = out or run_folder(spark, "rebuilt_points")
+    store.write_points(pts, out, mode="error")
+    return store.read_points(spark, out, schema=pts.schema)
+
+
 def _trade_points(spark, folder):
     return tables.table(spark, folder, tables.TRADE_POINTS)
 
@@ -321,7 +349,6 @@ def anomaly_lines(pts: DataFrame) -> DataFrame:
 
 def _export(spark, lines: DataFrame, name: str, out: str | None) -> DataFrame:
     out = out or run_folder(spark, name)
-    lines = lines.checkpoint(eager=True)
     store.write_lines(lines, f"{out}/lines")
     return lines
 

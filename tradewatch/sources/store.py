@@ -2,15 +2,44 @@
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from tradewatch.config import run_folder
 from tradewatch.functions.encode import utc_clock
+from tradewatch.operators.views import DATE_COLUMN, points_between
 
-DATE_COLUMN = "date"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Deletes the shuffle files of each job in this block once the job has ended."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` to the shared work folder and reads it back.
+
+    The written table replaces the plan behind it, so a lost executor costs a
+    re-read and several consumers share one computation, each reading only the
+    columns it needs. Nothing needs the shuffle files after that, and they don't
+    pile up on the executors' disks.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    with shuffles_removed(spark):
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def utc_date(ts) -> "F.Column":
@@ -55,17 +84,7 @@ def read_points_between(spark: SparkSession, path: str, start, end, schema: Stru
     The range also bounds the ``date`` partition column, so only the folders
     of the dates the range touches are listed and read.
     """
-    df = _reader(spark, schema).parquet(path)
-    first, last = _utc_day(start), _utc_day(end)
-    in_dates = (F.col(DATE_COLUMN) >= F.lit(first)) & (F.col(DATE_COLUMN) <= F.lit(last))
-    in_range = (F.col("_time") >= F.lit(start)) & (F.col("_time") < F.lit(end))
-    return df.where(in_dates & in_range).drop(DATE_COLUMN)
-
-
-def _utc_day(t) -> "dt.date":
-    if t.tzinfo is not None:
-        t = t.astimezone(dt.timezone.utc)
-    return t.date()
+    return points_between(_reader(spark, schema).parquet(path), start, end).drop(DATE_COLUMN)
 
 
 def write_quarantine(rejects: DataFrame, path: str, mode: str = "append") -> None:
