@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,12 @@ def shuffles_removed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    with shuffles_removed(df.sparkSession):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` to the shared work folder and reads it back.
 
@@ -35,11 +41,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     columns it needs. Nothing needs the shuffle files after that, and they don't
     pile up on the executors' disks.
     """
-    spark = df.sparkSession
-    path = run_folder(spark, name)
-    with shuffles_removed(spark):
-        df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _written(df, run_folder(df.sparkSession, name))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """``stored`` for tables that are read within the block only: their folders are deleted at its end."""
+    made: list[str] = []
+
+    def hold(df: DataFrame, name: str) -> DataFrame:
+        made.append(run_folder(spark, name))
+        return _written(df, made[-1])
+
+    try:
+        yield hold
+    finally:
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def utc_date(ts) -> "F.Column":
