@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewatch.llm.common import stored
+from tradewatch.sources.store import stored, temporary_tables
 
 START, END = 1, 2
 #: Counts above this are taken as they are.
@@ -122,43 +122,44 @@ class BackoffModel:
 
 def train(docs: DataFrame) -> BackoffModel:
     """Counts all words and pairs of ``docs`` and stores the model's tables in the shared work folder."""
-    counted = _rows(docs, _counted_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("count"))
-    words = stored(counted, "word-counts")
-    tokens, vocabulary = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    texts = docs.count()
-    mass = _discounted(F.col("count"), discounts(_seen(words)))
-    kept = words.agg(F.sum(mass)).first()[0] or 0.0
-    unknown = max(1 - kept / tokens, 1 / (tokens + 1)) if tokens else 1.0
-    scale = (1 - unknown) / kept if kept else 0.0
-    chances = words.select("word", "count", (mass * scale).alias("p"))
-
-    pairs = _rows(docs, _counted_pairs, "first long, second long, n long").groupBy("first", "second").agg(F.sum("n").alias("count"))
-    pairs = stored(pairs.where(F.col("count") >= MIN_PAIRS), "pair-counts")
-    factors = discounts(_seen(pairs), MIN_PAIRS)
-    follows = chances.select(F.col("word").alias("second"), F.col("p").alias("second_p"))
-    often = stored(
-        pairs.withColumn("mass", _discounted(F.col("count"), factors)).join(follows, "second"),
-        "frequent-pairs",
-    )
-    sums = often.groupBy("first").agg(F.sum("mass").alias("mass_seen"), F.sum("second_p").alias("p_seen"))
-    contexts = chances.select(F.col("word").alias("first"), F.col("count").alias("total"))
-    contexts = contexts.union(docs.sparkSession.range(1).select(F.lit(START).cast("long"), F.lit(texts).cast("long")))
-    # Where no count was discounted, one more is assumed, so that unseen words keep a chance.
-    total = F.col("total") + F.when(F.col("total") - F.col("mass_seen") < 1e-9, 1.0).otherwise(0.0)
-    backoffs = stored(
-        sums.join(contexts, "first").select(
-            "first", total.alias("total"), F.log10((1 - F.col("mass_seen") / total) / (1 - F.col("p_seen"))).alias("log_backoff")
-        ),
-        "backoff-weights",
-    )
-    gains = often.join(backoffs, "first").select(
-        "first", "second", "count",
-        (F.log10(F.col("mass") / F.col("total")) - F.col("log_backoff") - F.log10("second_p")).alias("gain"),
-    )
-    every = chances.join(backoffs.withColumnRenamed("first", "word"), "word", "full").select(
-        "word", F.coalesce("count", F.lit(0)).alias("count"), F.log10("p").alias("log_p"), F.coalesce("log_backoff", F.lit(0.0)).alias("log_backoff")
-    )
-    return BackoffModel(stored(every, "word-model"), stored(_keyed(gains), "pair-model"), tokens, vocabulary, math.log10(unknown))
+    with temporary_tables(docs.sparkSession) as hold:
+        counted = _rows(docs, _counted_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("count"))
+        words = hold(counted, "word-counts")
+        tokens, vocabulary = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+        texts = docs.count()
+        mass = _discounted(F.col("count"), discounts(_seen(words)))
+        kept = words.agg(F.sum(mass)).first()[0] or 0.0
+        unknown = max(1 - kept / tokens, 1 / (tokens + 1)) if tokens else 1.0
+        scale = (1 - unknown) / kept if kept else 0.0
+        chances = words.select("word", "count", (mass * scale).alias("p"))
+
+        pairs = _rows(docs, _counted_pairs, "first long, second long, n long").groupBy("first", "second").agg(F.sum("n").alias("count"))
+        pairs = hold(pairs.where(F.col("count") >= MIN_PAIRS), "pair-counts")
+        factors = discounts(_seen(pairs), MIN_PAIRS)
+        follows = chances.select(F.col("word").alias("second"), F.col("p").alias("second_p"))
+        often = hold(
+            pairs.withColumn("mass", _discounted(F.col("count"), factors)).join(follows, "second"),
+            "frequent-pairs",
+        )
+        sums = often.groupBy("first").agg(F.sum("mass").alias("mass_seen"), F.sum("second_p").alias("p_seen"))
+        contexts = chances.select(F.col("word").alias("first"), F.col("count").alias("total"))
+        contexts = contexts.union(docs.sparkSession.range(1).select(F.lit(START).cast("long"), F.lit(texts).cast("long")))
+        # Where no count was discounted, one more is assumed, so that unseen words keep a chance.
+        total = F.col("total") + F.when(F.col("total") - F.col("mass_seen") < 1e-9, 1.0).otherwise(0.0)
+        backoffs = hold(
+            sums.join(contexts, "first").select(
+                "first", total.alias("total"), F.log10((1 - F.col("mass_seen") / total) / (1 - F.col("p_seen"))).alias("log_backoff")
+            ),
+            "backoff-weights",
+        )
+        gains = often.join(backoffs, "first").select(
+            "first", "second", "count",
+            (F.log10(F.col("mass") / F.col("total")) - F.col("log_backoff") - F.log10("second_p")).alias("gain"),
+        )
+        every = chances.join(backoffs.withColumnRenamed("first", "word"), "word", "full").select(
+            "word", F.coalesce("count", F.lit(0)).alias("count"), F.log10("p").alias("log_p"), F.coalesce("log_backoff", F.lit(0.0)).alias("log_backoff")
+        )
+        return BackoffModel(stored(every, "word-model"), stored(_keyed(gains), "pair-model"), tokens, vocabulary, math.log10(unknown))
 
 
 def _keyed(gains: DataFrame) -> DataFrame:

@@ -1,12 +1,10 @@
-"""Word expressions, document keys and stored intermediate tables."""
+"""Word expressions and document keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradewatch.config import run_folder
-
 BLANKS = " \t\n\x0b\x0c\r"
 BLANK_RUN = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -25,18 +23,6 @@ def split_words(text: Column) -> Column:
     )
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Writes ``df`` to the shared work folder and reads it back.
-
-    The written table replaces the plan behind it, so a lost executor costs a
-    re-read and several consumers share one computation.
-    """
-    spark = df.sparkSession
-    path = run_folder(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def document_key(docs: DataFrame) -> Column:
     """``doc_id``, or for a row without one a number from its own values.
 

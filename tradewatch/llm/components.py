@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradewatch.llm.common import stored
+from tradewatch.sources.store import stored
 
 
 def _larger_neighbours_to_smallest(links: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradewatch.llm.common import WORD, document_key, stored, whole_text
+from tradewatch.llm.common import WORD, document_key, whole_text
+from tradewatch.sources.store import stored
 
 #: A source is repeated at most this many times.
 MAX_EPOCHS = 3

@@ -14,8 +14,9 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradewatch.llm.common import split_words, stored, whole_text
+from tradewatch.llm.common import split_words, whole_text
 from tradewatch.llm.spans import let
+from tradewatch.sources.store import stored
 
 #: Share of a stratum's good documents that all its cutoffs together may reject.
 FALSE_REJECTION = 0.05

@@ -16,7 +16,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewatch.llm.common import document_key, split_words, stored, whole_text
+from tradewatch.llm.common import document_key, split_words, whole_text
+from tradewatch.sources.store import stored
 
 TREES = 20
 DEPTH = 3

@@ -20,8 +20,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewatch.llm.common import document_key, stored
+from tradewatch.llm.common import document_key
 from tradewatch.llm.components import component_roots
+from tradewatch.sources.store import stored
 
 SHINGLE_WORDS = 4
 RADIUS = 4

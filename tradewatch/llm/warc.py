@@ -22,7 +22,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter
 from pyspark.sql.types import StructType
 
 from tradewatch.config import run_folder
-from tradewatch.llm.common import stored
+from tradewatch.sources.store import stored
 from tradewatch.operators.joins import join_summary
 
 CRLF = "\r\n"
