@@ -174,9 +174,14 @@ def _keyed(gains: DataFrame) -> DataFrame:
     return gains.mapInArrow(keyed, "key long, count long, gain double")
 
 
+def _is_frequent(tokens: int, parts: int) -> Column:
+    """Whether a word or pair makes up at least one part of the tokens."""
+    return (F.col("count") > 0) & (F.col("count") * parts >= tokens)
+
+
 def _frequent(table: DataFrame, tokens: int, parts: int) -> list[np.ndarray]:
-    """``key``, ``count`` and ``value`` of the rows that make up at least one part of the tokens, by key."""
-    rows = table.where((F.col("count") > 0) & (F.col("count") * parts >= tokens)).select("key", "count", "value").toArrow()
+    """``key``, ``count`` and ``value`` of the frequent rows, by key."""
+    rows = table.where(_is_frequent(tokens, parts)).select("key", "count", "value").toArrow()
     order = np.argsort(rows.column("key").to_numpy())
     return [rows.column(c).to_numpy()[order] for c in rows.column_names]
 
@@ -235,7 +240,8 @@ def score(docs: DataFrame, model: BackoffModel) -> DataFrame:
 
     sums = "n_tokens long, n_known long, base_score double, score double"
     is_word, count = F.col("key").bitwiseAND(F.lit(1)) == 1, F.coalesce("count", F.lit(0))
-    rest = _rows(docs, left_over, "doc_id long, key long").join(words.union(pairs), "key", "left").select(
+    others = words.where(~_is_frequent(model.tokens, WORD_PARTS)).union(pairs.where(~_is_frequent(model.tokens, PAIR_PARTS)))
+    rest = _rows(docs, left_over, "doc_id long, key long").join(others, "key", "left").select(
         "doc_id",
         F.lit(0).cast("long").alias("n_tokens"),
         (is_word & (count > 0)).cast("long").alias("n_known"),
