@@ -134,6 +134,25 @@ def test_message_fields(spark):
     assert sorted((r.field, r.json_value) for r in rows) == [("a", "1"), ("b", '"x"'), ("c", "null")]
 
 
+def test_message_fields_keep_numbers_as_written(spark):
+    written = {"a": "100.50", "b": "1e2", "c": "-1234567890123456789012345678901234567890123", "d": '{"x":[1.0,"2, 3.0 \\\\"]}', "e": '"4.50, \\"5"'}
+    text = "{" + ", ".join(f'"{k}": {v}' for k, v in written.items()) + "}"
+    rows = topics.message_fields(topic_df(spark, [text.encode()])).collect()
+    assert {r.field: r.json_value for r in rows} == written
+
+
+def test_fraction_is_cut_however_long(spark):
+    prices = [b"3.99999999999999999999", b'"-3.99999999999999999999999"', b"7", b"1e2", b'".5"']
+    values = [_msg(GOOD).replace(b'"volume": 10', b'"volume": ' + p) for p in prices]
+    got = topics.decode_trade_messages(topic_df(spark, values)).orderBy("offset").collect()
+    assert [r.volume for r in got] == [3, -3, 7, 100, 0]
+
+
+def test_last_value_of_a_repeated_key_counts(spark, scratch):
+    topics.write_topic(spark, spark.createDataFrame([('{"ticker":"A","ticker":"B"}',)], "value string"), f"{scratch}/t")
+    assert topics.decode_trade_messages(topics.read_topic(spark, f"{scratch}/t")).first().ticker == "B"
+
+
 def test_flagged_message_defaults_on_the_way_to_points(spark):
     from tradewatch.operators import points
 

@@ -26,16 +26,11 @@ def _object(value: bytes):
     except UnicodeDecodeError:
         return None
 
-    def pairs(p):
-        if len({k for k, _ in p}) != len(p):
-            raise ValueError("repeated key")
-        return dict(p)
-
     def no_constants(c):
         raise ValueError(c)
 
     try:
-        obj = json.loads(text, object_pairs_hook=pairs, parse_constant=no_constants, parse_float=Decimal)
+        obj = json.loads(text, parse_constant=no_constants, parse_float=Decimal)
     except (ValueError, RecursionError):
         return None
     return obj if isinstance(obj, dict) else None
@@ -227,16 +222,14 @@ def test_labelled_quarantine_matches_python(labelled):
     assert got == want
 
 
+def _written(text):
+    """Parsed JSON in which numbers keep their text."""
+    return json.loads(text, parse_float=lambda n: ("number", n), parse_int=lambda n: ("number", n))
+
+
 def test_message_fields_match_python(messages):
     raw = {(r.partition, r.offset): bytes(r.value) for r in messages.select("partition", "offset", "value").collect()}
     got = {}
     for r in topics.message_fields(messages).collect():
-        got.setdefault((r.partition, r.offset), {})[r.field] = json.loads(r.json_value, parse_float=Decimal)
-    want = {k: _object(v) for k, v in raw.items()}
-    want = {k: v for k, v in want.items() if v}
-    assert got.keys() == want.keys()
-    for k, w in want.items():
-        assert got[k].keys() == w.keys(), k
-        for f, x in w.items():
-            y = got[k][f]
-            assert (float(x) == float(y)) if _is_number(x) and _is_number(y) else x == y, (k, f)
+        got.setdefault((r.partition, r.offset), {})[r.field] = _written(r.json_value)
+    assert got == {k: _written(v) for k, v in raw.items() if _object(v)}

@@ -8,7 +8,7 @@ instead of being coerced, and numeric strings are accepted where numbers are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Kinds reported by schema_of_variant for a JSON number.
@@ -26,6 +26,11 @@ def value_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Lets JSON objects repeat a key from now on, as most JSON readers do."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 # Stands after a message while it is parsed.
 _END = "end of message"
 # Whitespace JSON allows around a value: space, tab, line feed, carriage return.
@@ -39,8 +44,8 @@ def parse_object(value: Column) -> Column:
     whitespace is trimmed, open with '{' and close with '}'. The parser stops
     at the end of the first value, so the message is parsed as the first of two
     list elements: only if nothing but the object stands there is the second one
-    the known marker, and the last. An object that repeats a key is not
-    accepted: which value it means is ambiguous.
+    the known marker, and the last. An object that repeats a key is accepted only
+    in a session that ``accept_repeated_keys`` has set up; the last value counts.
     """
     text = value.cast("string")
     trimmed = F.trim(text, F.lit(_JSON_SPACE))
@@ -54,6 +59,25 @@ def parse_object(value: Column) -> Column:
     return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
+# Put before a number's own text while it is parsed as a string.
+_NUMBER = "number as written: "
+_STRING_OR_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][0-9.eE+-]*+)'
+
+
+def parse_with_number_text(value: Column) -> Column:
+    """A message known to be JSON, with each number as a string that ``written_json`` turns back."""
+    # Control characters can't stand in JSON, so they can mark the numbers: a
+    # string comes out with two marks behind it, a number between two.
+    marked = F.regexp_replace(value.cast("string"), _STRING_OR_NUMBER, "$1\x01$2\x01")
+    quoted = F.regexp_replace(F.replace(marked, F.lit("\x01\x01"), F.lit("")), "\x01([^\x01]+)\x01", f'"{_NUMBER}$1"')
+    return F.try_parse_json(quoted)
+
+
+def written_json(v: Column) -> Column:
+    """Compact JSON text of a value from ``parse_with_number_text``, its numbers as sent."""
+    return F.regexp_replace(F.to_json(v), f'"{_NUMBER}([^"]*)"', "$1")
+
+
 def _kind(v: Column, field: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, f"$.{field}", "variant"))
 
@@ -86,16 +110,16 @@ def double_field(v: Column, field: str) -> Column:
 def integer_field(v: Column, field: str, type_name: str = "int") -> Column:
     """A JSON number or numeric string, fraction truncated toward zero.
 
-    The value passes through an exact decimal with 18 fraction digits, so the
-    truncation sees the fraction as sent (3.9999999999 gives 3, not 4).
+    The value passes through an exact decimal with 18 fraction digits. Further
+    digits are cut off first, so that nothing is rounded up (3.9999999999 gives 3,
+    not 4, however many nines follow).
     """
     kind = _kind(v, field)
     text = F.try_variant_get(v, f"$.{field}", "string")
-    exact = (
-        F.when(_is_number(kind), F.try_variant_get(v, f"$.{field}", "decimal(38,18)"))
-        .when((kind == "STRING") & text.rlike(_NUMBER_TEXT), text.try_cast("decimal(38,18)"))
-    )
-    return exact.try_cast(type_name)
+    is_number = _is_number(kind) | ((kind == "STRING") & text.rlike(_NUMBER_TEXT))
+    exact = F.regexp_replace(text, r"(\.[0-9]{18})[0-9]+", "$1").try_cast("decimal(38,18)")
+    # Spark casts a decimal to int by way of a double, but to long exactly.
+    return F.when(is_number, exact).try_cast("long").try_cast(type_name)
 
 
 def instant_field(v: Column, field: str) -> Column:
@@ -132,3 +156,25 @@ def missing_reason(checks: list[tuple[str, Column]]) -> Column:
     """'missing:' and the comma-separated names whose column is NULL, or NULL."""
     names = F.concat_ws(",", *[F.when(c.isNull(), F.lit(n)) for n, c in checks])
     return F.when(names != "", F.concat(F.lit("missing:"), names))
+
+
+# In line protocol a backslash before a space, comma or '=' makes it part of a tag.
+_UNESCAPED = r"(?<!\\)"
+
+
+def line_parts(line: Column) -> Column:
+    """A line of line protocol as ``measurement``, ``tags`` and ``fields`` (maps of text) and ``time``.
+
+    Field values are numbers; text fields are not supported. A tag's value must
+    not end in a backslash, which the format can't tell from an escape.
+    """
+    parts = F.split(line, f"{_UNESCAPED} ")
+    series = F.split(parts[0], f"{_UNESCAPED},", 2)
+    tags = F.str_to_map(F.get(series, F.lit(1)), F.lit(f"{_UNESCAPED},"), F.lit(f"{_UNESCAPED}="))
+    nanos = F.get(parts, F.lit(2)).cast("long")
+    return F.struct(
+        series[0].alias("measurement"),
+        F.transform_values(tags, lambda _, v: F.regexp_replace(v, r"\\([ ,=])", "$1")).alias("tags"),
+        F.str_to_map(F.get(parts, F.lit(1)), F.lit(","), F.lit("=")).alias("fields"),
+        F.timestamp_micros(F.call_function("div", nanos, F.lit(1000))).alias("time"),
+    )

@@ -190,6 +190,36 @@ def score_late(
     return flag_keyed(marked.where("late"), columns, stats=on_time_stats, deviations=deviations)
 
 
+def label_corrections(
+    trades: DataFrame,
+    columns: list[str],
+    arrival: str,
+    size: str = DEFAULTS.window,
+    delay_seconds: float = 5.0,
+    deviations: float = DEFAULTS.deviations,
+) -> DataFrame:
+    """Trades whose label changes once late trades count in their window.
+
+    ``live_flag`` comes from the window's on-time trades, for late trades too, and
+    is NULL where there are none. ``final_flag`` and the statistics returned come
+    from all its trades. One aggregate finds both sets of statistics.
+    """
+    keyed = keyed_trades(trades, window_start(F.col("timestamp"), size))
+    marked = with_lateness(keyed, closing_times(trades, arrival, "timestamp", [delay_seconds], size), arrival)
+    on_time = ~F.col("late")
+    price, volume = F.when(on_time, F.col("price")), F.when(on_time, F.col("volume"))
+    live = {"avg_price": F.avg(price), "price_std": F.stddev_pop(price), "avg_volume": F.avg(volume), "vol_std": F.stddev_pop(volume)}
+    stats = marked.groupBy(*WINDOW_KEYS).agg(
+        *real_stats(), F.count_if(on_time).alias("on_time"), *[a.alias(f"live_{c}") for c, a in live.items()]
+    )
+    live_label = labels.classify(**{c: F.col(f"live_{c}") for c in STAT_COLUMNS}, deviations=deviations)
+    both = join_summary(keyed, stats, WINDOW_KEYS).withColumns({
+        "live_flag": F.when(F.col("on_time") > 0, live_label),
+        "final_flag": labels.classify(deviations=deviations),
+    })
+    return both.where(~F.col("live_flag").eqNullSafe(F.col("final_flag"))).select(*columns, "live_flag", "final_flag", *STAT_COLUMNS)
+
+
 def late_counts(
     trades: DataFrame, arrival: str, delays: Sequence[int], size: str = DEFAULTS.window
 ) -> DataFrame:

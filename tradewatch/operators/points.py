@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradewatch.functions.decode import line_parts
 from tradewatch.schemas import STAT_COLUMNS
 
 TRADE_MEASUREMENT = "stock_events"
@@ -74,6 +75,19 @@ def anomaly_points(flagged: DataFrame, time: Column, keep: list[str] = ()) -> Da
     )
 
 
+def points_of_lines(lines: DataFrame, measurement: str, tags: list[str], fields: list[str]) -> DataFrame:
+    """Points of one measurement from line-protocol text in ``value``; what a line lacks is NULL."""
+
+    def number(name: str) -> Column:
+        text = F.col("p.fields")[name]
+        return F.rtrim(text, F.lit("i")).cast("long") if name == "volume" else text.cast("double")
+
+    parsed = lines.where(F.col("value").startswith(measurement)).select(F.inline(F.array(F.struct(line_parts(F.col("value")).alias("p")))))
+    return parsed.where(F.col("p.measurement") == measurement).select(
+        F.col("p.time").alias("_time"), *[F.col("p.tags")[t].alias(t) for t in tags], *[number(f).alias(f) for f in fields]
+    )
+
+
 def upsert(points: DataFrame, tags: list[str] = TRADE_TAGS, fields: list[str] = TRADE_FIELDS,
            order: str = "write_seq") -> DataFrame:
     """One point per tags and time; each field from the latest write holding it.

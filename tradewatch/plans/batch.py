@@ -187,6 +187,13 @@ def score_late_messages(spark, folder):
     return detection.score_late(_decoded_trades(spark, folder), MESSAGE_COLUMNS, arrival="arrival")
 
 
+def live_label_corrections(spark, folder):
+    """Trades of the topic whose live label is missing or wrong once late trades
+    count in their window, with the corrected label and its statistics."""
+    columns = ["partition", "offset", "ticker", "timestamp"]
+    return detection.label_corrections(_decoded_trades(spark, folder), columns, arrival="arrival")
+
+
 def late_trades_by_delay(spark, folder, delays=(5, 60, 600, 3600)):
     """How many of the topic's trades a live stream drops as late under each
     watermark delay (in seconds), to choose the delay."""
@@ -363,6 +370,15 @@ def export_anomaly_line_protocol(spark, folder, out: str | None = None):
     return _export(spark, anomaly_lines(_anomaly_points(spark, folder)), "anomaly_lines", out)
 
 
+def import_line_protocol(spark, lines: DataFrame, out: str | None = None):
+    """Stores line-protocol text (one line per row of ``value``) as points, one
+    table per measurement under ``out``, and returns both tables as one."""
+    out = out or run_folder(spark, "imported_points")
+    trades = points.points_of_lines(lines, points.TRADE_MEASUREMENT, points.TRADE_TAGS, points.TRADE_FIELDS)
+    anomalies = points.points_of_lines(lines, points.ANOMALY_MEASUREMENT, points.ANOMALY_TAGS, points.ANOMALY_FIELDS)
+    return store.store_measurements(trades, anomalies, out)
+
+
 # Dashboard views
 
 def buy_price_series(spark, folder, as_of=None, lookback=LOOKBACK):

@@ -62,7 +62,7 @@ def stream_detect_anomalies(spark: SparkSession, folder: str, root: str | None =
     return read_labelled(spark, run.output)
 
 
-def store_trade_points(spark: SparkSession, topic: topics.Topic, root: str) -> DataFrame:
+def store_trade_points(spark: SparkSession, topic: topics.Topic | live.DecodedTrades, root: str) -> DataFrame:
     """Runs the raw writer over the messages of ``topic`` not yet processed
     under ``root`` and returns every point stored there so far.
 
@@ -101,19 +101,41 @@ def stream_trade_lines(spark: SparkSession, folder: str, root: str | None = None
 
 
 def stream_fan_out(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """One trade topic feeding live detection and raw point storage, each a
-    query with its own checkpoint, so either can stop, lag or restart alone.
+    """One trade topic feeding live detection and raw point storage.
+
+    One query reads and parses the topic. Detection and storage read what it
+    stored, each with its own checkpoint, so either can stop, lag or restart alone.
 
     Returns every stored point with the label detection gave its trade, NULL
     where detection has not labelled it (its window is still open, or the
     message has no ticker).
     """
-    run = live._run(spark, root, "fan_out")
-    topic = _trade_topic(folder)
-    detect_run = Run(f"{run.root}/detect")
-    points_run = Run(f"{run.root}/points")
-    queries = live.start_detection(spark, topic, detect_run) + live.start_trade_points(spark, topic, points_run)
-    run_to_end(queries)
-    labelled = read_labelled(spark, detect_run.output).select(*POSITION, "anomaly_flag")
-    stored = store.read_points(spark, points_run.output, schema=_stored_schema(TRADE_POINT)).select(*TRADE_POINT_COLUMNS)
-    return stored.join(labelled, POSITION, "left")
+    root = live._run(spark, root, "fan_out").root
+    stored, labelled = _detect_and_store(spark, folder, root)
+    flags = read_labelled(spark, labelled.location).select(*POSITION, "anomaly_flag")
+    return stored.join(flags, POSITION, "left")
+
+
+def _detect_and_store(spark: SparkSession, folder: str, root: str) -> tuple[DataFrame, topics.Topic]:
+    """The stored stock_events points, and the topic that detection labelled trades on."""
+    once, detect, points = (Run(f"{root}/{name}") for name in ("decoded", "detect", "points"))
+    run_to_end(live.start_decoding(spark, _trade_topic(folder), once))
+    decoded = live.DecodedTrades(once.output)
+    run_to_end(live.start_detection(spark, decoded, detect) + live.start_trade_points(spark, decoded, points))
+    stored = store.read_points(spark, points.output, schema=_stored_schema(TRADE_POINT)).select(*TRADE_POINT_COLUMNS)
+    return stored, topics.Topic(detect.output, "stock_anomalies")
+
+
+def stream_point_store(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The whole live system: the trade topic fills a table of raw points and,
+    through the labelled topic, one of labelled points. Returns both as one.
+
+    Each of its jobs keeps its progress under ``root``, so a further run with the
+    same root stores only what has arrived since.
+    """
+    root = live._run(spark, root, "point_store").root
+    stored, labelled = _detect_and_store(spark, folder, root)
+    anomalies = Run(f"{root}/anomaly_points")
+    run_to_end(live.start_anomaly_points(spark, labelled, anomalies))
+    points = store.read_points(spark, anomalies.output, schema=_stored_schema(ANOMALY_POINT))
+    return store.both_measurements(stored, points)

@@ -11,6 +11,7 @@ from pyspark.sql.types import DateType, StructType
 
 from tradewatch.config import run_folder
 from tradewatch.functions.encode import utc_clock
+from tradewatch.operators import points
 from tradewatch.operators.views import DATE_COLUMN, points_between
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -66,14 +67,14 @@ def utc_date(ts) -> "F.Column":
     return F.to_date(utc_clock(ts))
 
 
-def write_points(points: DataFrame, path: str, mode: str = "append") -> None:
+def write_points(pts: DataFrame, path: str, mode: str = "append") -> None:
     """Appends points to a Parquet table partitioned by UTC date of ``_time``.
 
     No shuffle: each task sorts its own rows by date, so it keeps one file
     open at a time, and a busy date is still written by every task.
     """
     (
-        points.withColumn(DATE_COLUMN, utc_date(F.col("_time")))
+        pts.withColumn(DATE_COLUMN, utc_date(F.col("_time")))
         .sortWithinPartitions(DATE_COLUMN)
         .write.mode(mode)
         .partitionBy(DATE_COLUMN)
@@ -106,6 +107,22 @@ def read_points_between(spark: SparkSession, path: str, start, end, schema: Stru
     return points_between(_reader(spark, schema).parquet(path), start, end).drop(DATE_COLUMN)
 
 
+def both_measurements(trade_points: DataFrame, anomaly_points: DataFrame) -> DataFrame:
+    """Points of both measurements as one table, with the measurement's name."""
+    return points.union_measurements(trade_points, anomaly_points).select(
+        "_measurement", "_time", *points.ANOMALY_TAGS, *points.ANOMALY_FIELDS
+    )
+
+
+def store_measurements(trade_points: DataFrame, anomaly_points: DataFrame, path: str) -> DataFrame:
+    """Appends points to one table per measurement under ``path`` and reads both back."""
+    stored = []
+    for name, pts in ((points.TRADE_MEASUREMENT, trade_points), (points.ANOMALY_MEASUREMENT, anomaly_points)):
+        write_points(pts, f"{path}/{name}")
+        stored.append(read_points(pts.sparkSession, f"{path}/{name}", schema=pts.schema))
+    return both_measurements(*stored)
+
+
 def write_quarantine(rejects: DataFrame, path: str, mode: str = "append") -> None:
     """Appends rejected messages (position, reason, text) to a Parquet table."""
     rejects.write.mode(mode).parquet(path)

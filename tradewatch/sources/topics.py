@@ -93,6 +93,7 @@ def spread(spark: SparkSession, messages: DataFrame) -> DataFrame:
 def read_topic(spark: SparkSession, topic: Topic | str) -> DataFrame:
     """All messages of a topic as a batch DataFrame."""
     topic = Topic(topic) if isinstance(topic, str) else topic
+    decode.accept_repeated_keys(spark)
     if topic.is_kafka:
         return spark.read.format("kafka").options(**_kafka_options(topic, spark)).load()
     return spread(spark, spark.read.schema(TOPIC_RECORD).parquet(topic.location))
@@ -105,6 +106,7 @@ def stream_topic(spark: SparkSession, topic: Topic | str, max_per_trigger: int |
     for a Parquet topic.
     """
     topic = Topic(topic) if isinstance(topic, str) else topic
+    decode.accept_repeated_keys(spark)
     if topic.is_kafka:
         opts = _kafka_options(topic, spark)
         if max_per_trigger:
@@ -258,10 +260,11 @@ def declared_columns(messages: DataFrame, schema: str = "msg string") -> DataFra
 
 def message_fields(messages: DataFrame) -> DataFrame:
     """One row per JSON object message and top-level key: the key and its
-    value as compact JSON text."""
+    value as compact JSON text, with numbers as written."""
     # A message that is not an object has no map and explodes to no rows.
     obj = with_object(messages)
-    as_map = F.try_variant_get(F.col("_obj"), "$", "map<string,variant>")
+    written = F.when(F.col("_obj").isNotNull(), decode.parse_with_number_text(F.col("value")))
+    as_map = F.try_variant_get(written, "$", "map<string,variant>")
     return obj.select("partition", "offset", F.explode(as_map).alias("field", "_v")).select(
-        "partition", "offset", "field", F.to_json(F.col("_v")).alias("json_value")
+        "partition", "offset", "field", decode.written_json(F.col("_v")).alias("json_value")
     )

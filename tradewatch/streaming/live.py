@@ -10,6 +10,8 @@ Detection follows the live design: statistics per ticker and tumbling window
 are a windowed aggregate under an event-time watermark, emitted once when the
 watermark passes the window's end; each trade waits in join state keyed by
 ticker and window until its window's statistics are emitted, then is labelled.
+The trades of one window are dealt over several keys, each with a copy of the
+statistics, so that a busy ticker does not wait in a single task.
 Both states are evicted by the watermark, so state stays bounded by the
 windows still open, not by the history of the topic.
 """
@@ -26,11 +28,13 @@ from tradewatch.config import DEFAULTS, run_folder
 from tradewatch.functions import encode, labels
 from tradewatch.operators import detection, points
 from tradewatch.plans.batch import trade_lines
-from tradewatch.schemas import STAT_COLUMNS, TRADE_COLUMNS
+from tradewatch.schemas import STAT_COLUMNS, TOPIC_RECORD, TRADE_COLUMNS
 from tradewatch.sources import store, topics
 from tradewatch.sources.store import DATE_COLUMN, utc_date
 
 POSITION = ["partition", "offset"]
+#: Join keys over which the trades of one ticker and window are dealt.
+PARTS = 8
 
 
 @dataclass(frozen=True)
@@ -96,9 +100,11 @@ def flag_plan(trades: DataFrame, columns: list[str], size: str = DEFAULTS.window
     """
     wm = _keyed(_watermarked(trades, delay))
     window = F.window("timestamp", size).alias("window")
-    packed = wm.select("ticker", window, F.struct(*columns).alias("trade"))
+    part = F.pmod(F.xxhash64("offset"), F.lit(PARTS)).cast("int")
+    packed = wm.select("ticker", window, part.alias("part"), F.struct(*columns).alias("trade"))
     stats = wm.groupBy("ticker", window).agg(*detection.real_stats())
-    joined = packed.join(stats, ["ticker", "window"])
+    dealt = stats.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    joined = packed.join(dealt, ["ticker", "window", "part"])
     flat = joined.select("trade.*", *STAT_COLUMNS)
     return flat.withColumn("anomaly_flag", labels.classify(deviations=deviations))
 
@@ -182,6 +188,42 @@ def _await(queries: list[StreamingQuery], options: RunOptions) -> None:
                 raise q.exception()
 
 
+@dataclass(frozen=True)
+class DecodedTrades:
+    """Where ``start_decoding`` stores the messages of a trade topic."""
+
+    location: str
+
+
+def _decoded_log(messages: DataFrame) -> DataFrame:
+    """Messages as ``topics.split_trade_messages`` gives them; only rejected ones keep their bytes."""
+    split = topics.split_trade_messages(messages)
+    return split.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+
+
+def start_decoding(spark: SparkSession, topic: topics.Topic, run: Run,
+                   options: RunOptions = RunOptions()) -> list[StreamingQuery]:
+    """Reads and parses a trade topic once for several jobs.
+
+    The messages are stored typed at ``run.output``. Once the first batch lies
+    there, the jobs can take ``DecodedTrades(run.output)`` in place of the topic,
+    each with its own progress.
+    """
+    log = _decoded_log(topics.stream_topic(spark, topic, options.max_per_trigger))
+    writer = log.writeStream.format("parquet").outputMode("append")
+    return [_start(writer, options, run.checkpoint("decode"), run.output)]
+
+
+def _split_trades(spark: SparkSession, source: topics.Topic | DecodedTrades, options: RunOptions) -> DataFrame:
+    if isinstance(source, topics.Topic):
+        return topics.split_trade_messages(topics.stream_topic(spark, source, options.max_per_trigger))
+    schema = _decoded_log(spark.createDataFrame([], TOPIC_RECORD)).schema
+    reader = spark.readStream.schema(schema)
+    if options.max_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", options.max_per_trigger)
+    return reader.parquet(source.location)
+
+
 def start_window_stats(spark: SparkSession, topic: topics.Topic, run: Run,
                        options: RunOptions = RunOptions()) -> list[StreamingQuery]:
     """Writes window statistics to ``run.output``, append-only, checkpointed."""
@@ -192,7 +234,7 @@ def start_window_stats(spark: SparkSession, topic: topics.Topic, run: Run,
     return [q]
 
 
-def start_detection(spark: SparkSession, topic: topics.Topic, run: Run, out_topic: str | None = None,
+def start_detection(spark: SparkSession, topic: topics.Topic | DecodedTrades, run: Run, out_topic: str | None = None,
                     options: RunOptions = RunOptions(), on_error: str = "quarantine",
                     round_robin: bool = False) -> list[StreamingQuery]:
     """The live detector: trade topic in, labelled messages out.
@@ -204,16 +246,17 @@ def start_detection(spark: SparkSession, topic: topics.Topic, run: Run, out_topi
     that cannot be decoded as trades go to ``run.rejected`` (``on_error=
     "quarantine"``); with ``on_error="fail"`` the first one stops the job.
     """
-    messages = topics.stream_topic(spark, topic, options.max_per_trigger)
+    split = _split_trades(spark, topic, options)
     queries = []
     if on_error == "quarantine":
-        queries.append(_start_rejects(topics.split_trade_messages(messages), run, options, "detect_rejects"))
-        trades = decoded_trades(messages)
+        queries.append(_start_rejects(split, run, options, "detect_rejects"))
+        trades = split.where("_is_object")
     else:
-        trades = _fail_on_reject(topics.split_trade_messages(messages)).select(*POSITION, *TRADE_COLUMNS)
+        trades = _fail_on_reject(split)
+    trades = trades.select(*POSITION, *TRADE_COLUMNS)
     flagged = flag_plan(trades, POSITION + TRADE_COLUMNS)
     out = labelled_messages(flagged)
-    if topic.is_kafka:
+    if isinstance(topic, topics.Topic) and topic.is_kafka:
         sink = topics.Topic(topic.location, out_topic or "stock_anomalies")
         writer = (
             out.select("key", "value").writeStream.format("kafka")
@@ -238,12 +281,12 @@ def _start_rejects(split: DataFrame, run: Run, options: RunOptions, name: str) -
     return _start(writer, options, run.checkpoint(name), run.rejected)
 
 
-def start_trade_points(spark: SparkSession, topic: topics.Topic, run: Run,
+def start_trade_points(spark: SparkSession, topic: topics.Topic | DecodedTrades, run: Run,
                        options: RunOptions = RunOptions()) -> list[StreamingQuery]:
     """The raw writer: accepted trade messages as stock_events points,
     partitioned by UTC date; rejects to quarantine. No watermark: late trades
     are stored too."""
-    split = topics.split_trade_messages(topics.stream_topic(spark, topic, options.max_per_trigger))
+    split = _split_trades(spark, topic, options)
     pts = _dated(trade_point_rows(split))
     writer = pts.writeStream.format("parquet").outputMode("append").partitionBy(DATE_COLUMN)
     return [
