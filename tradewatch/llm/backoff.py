@@ -35,6 +35,8 @@ MIX = np.int64(0x1E3779B97F4A7C15)
 #: Words and pairs that make up at least one part in so many of all tokens are sent to every task.
 #: There can't be more of them than that, whatever the size of the corpus.
 WORD_PARTS, PAIR_PARTS = 1 << 20, 1 << 22
+#: Tokens held by a task at once; a longer text is held alone.
+TOKENS_AT_ONCE = 1 << 20
 
 
 def token_hashes(text: str | None) -> np.ndarray:
@@ -56,8 +58,14 @@ def _rows(docs: DataFrame, of_batch, columns: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = [token_hashes(t.as_py()) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([pa.array(a) for a in of_batch(batch.column("doc_id"), tokens)], names)
+            tokens, size = [], 0
+            for n, text in enumerate(batch.column("text"), 1):
+                tokens.append(token_hashes(text.as_py()))
+                size += len(tokens[-1])
+                if size >= TOKENS_AT_ONCE or n == batch.num_rows:
+                    ids = batch.column("doc_id").slice(n - len(tokens), len(tokens))
+                    yield pa.RecordBatch.from_arrays([pa.array(a) for a in of_batch(ids, tokens)], names)
+                    tokens, size = [], 0
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(read, columns)
 
