@@ -2,22 +2,29 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
 
 import pytest
 
 from tradewatch.llm import backoff
 
 
-def test_scores_follow_the_definition_and_chances_add_up(spark, tmp_path):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_follow_the_definition_and_chances_add_up(spark, order):
     rng = random.Random(2)
     texts = [" ".join(f"W{min(rng.randrange(1, 60), rng.randrange(1, 60))}" for _ in range(rng.randrange(0, 80))) for _ in range(150)]
     train = texts + [None, ""]
     docs = spark.createDataFrame(list(enumerate(train)), "doc_id long, text string")
-    model = backoff.train(docs)
+    model = backoff.train(docs, order)
     tokens = [(t or "").lower().split() + ["</s>"] for t in train]
     single = Counter(w for t in tokens for w in t)
-    pairs = Counter(p for t in tokens for p in zip(["<s>", *t], t))
+    padded = [("<s>", *t) for t in tokens]
+    counts = {n: Counter(t[i : i + n] for t in padded for i in range(len(t) - n + 1)) for n in range(2, order + 1)}
+    followed = defaultdict(dict)
+    for n in counts:
+        for gram, c in counts[n].items():
+            followed[gram[:-1]][gram[-1]] = c
     total = sum(single.values())
     assert (model.tokens, model.vocabulary) == (total, len(single))
 
@@ -25,30 +32,38 @@ def test_scores_follow_the_definition_and_chances_add_up(spark, tmp_path):
         return count if count > backoff.TRUSTED else count * factors[count - 1]
 
     d1 = backoff.discounts(Counter(single.values()))
-    d2 = backoff.discounts(Counter({r: n for r, n in Counter(pairs.values()).items() if r >= 2}), 2)
+    longer = {n: backoff.discounts(Counter(counts[n].values())) for n in counts}
     kept = sum(mass(c, d1) for c in single.values())
     unknown = max(1 - kept / total, 1 / (total + 1))
 
     def own(w):
         return mass(single[w], d1) * (1 - unknown) / kept if w in single else unknown
 
-    def after(v, w):
-        seen = {b: mass(c, d2) for (a, b), c in pairs.items() if a == v and c >= 2}
-        n = len(train) if v == "<s>" else single[v]
-        if not seen:
-            return own(w)
+    @cache
+    def context(before):
+        """Chances of the words seen there, and the weight of all others."""
+        seen = {w: mass(c, longer[len(before) + 1]) for w, c in followed[before].items()}
+        n = sum(followed[before].values())
         n += n - sum(seen.values()) < 1e-9
-        if w in seen:
-            return seen[w] / n
-        return own(w) * (1 - sum(seen.values()) / n) / (1 - sum(map(own, seen)))
-
-    for v in ["<s>", *list(single)[:12], "new"]:
-        assert sum(after(v, w) for w in [*single, "new"]) == pytest.approx(1)
-    more = spark.createDataFrame([(0, texts[0] + " new w1"), (1, None), (2, "never seen"), (3, texts[5])], "doc_id long, text string")
-    got = {r.doc_id: r for r in backoff.score(more, model).collect()}
-    for i, text in ((0, texts[0] + " new w1"), (1, ""), (2, "never seen"), (3, texts[5])):
-        t = text.lower().split() + ["</s>"]
-        assert got[i].score == pytest.approx(sum(math.log10(after(v, w)) for v, w in zip(["<s>", *t], t)))
+        return {w: m / n for w, m in seen.items()}, (1 - sum(seen.values()) / n) / (1 - sum(after(before[1:], w) for w in seen))
+
+    def after(before, w):
+        if not before:
+            return own(w)
+        if before not in followed:
+            return after(before[1:], w)
+        chances, weight = context(before)
+        return chances[w] if w in chances else weight * after(before[1:], w)
+
+    once = next(g for g, c in counts[order].items() if c == 1)
+    for before in [("<s>",), *[(w,) for w in list(single)[:12] if w != "</s>"], ("new",), once[:-1]]:
+        assert sum(after(before, w) for w in [*single, "new"]) == pytest.approx(1)
+    wanted = [texts[0] + " new w1", None, "never seen", texts[5], " ".join(w for w in once if w[0] != "<")]
+    got = {r.doc_id: r for r in backoff.score(spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string"), model).collect()}
+    for i, text in enumerate(wanted):
+        t = ("<s>", *(text or "").lower().split(), "</s>")
+        assert got[i].score == pytest.approx(sum(math.log10(after(t[max(0, j - order + 1) : j], t[j])) for j in range(1, len(t))))
+        t = t[1:]
         assert (got[i].n_tokens, got[i].n_known) == (len(t), sum(w in single for w in t))
         base = sum(math.log10((single[w] + 0.1) / (total + 0.1 * (len(single) + 1))) for w in t)
         assert got[i].base_score == pytest.approx(base)

@@ -1,15 +1,17 @@
 """Scoring documents with a Katz backoff language model.
 
-A word's chance after another word comes from counted pairs, discounted as Good
-and Turing do. What the discounts leave is spread over the words not seen
-there, in proportion to their own chance. Backoff weights are the exact ratio
-of the two, so all chances after any word add up to 1. Words and pairs are
-joined by their 64-bit hash.
-
-The logarithm of an unseen pair's chance is the sum of a term of the first word
-and one of the second. So a document's score is the sum of its words' terms,
-plus a correction for each seen pair. Frequent words and pairs are looked up
-where the texts are read; only the rare ones travel to the model's tables.
+A word's chance after the words before it comes from counted sequences,
+discounted as Good and Turing do. What the discounts leave is spread over the
+words not seen there, in proportion to their chance after one word less, and so
+on down to single words. Backoff weights are the exact ratio of the two, so all
+chances after any words add up to 1. Every sequence counts, also one seen once.
+
+A sequence is known by a 64-bit hash of the two shorter ones that overlap in it:
+all but its last word, which is its context, and all but its first, to which it
+backs off. The logarithm of a chance is then a sum with a term for each sequence
+that ends at the word. So a document's score is the sum of the terms of all its
+words and sequences. Frequent ones are looked up where the texts are read; only
+the rare ones travel to the model's tables.
 """
 
 from __future__ import annotations
@@ -29,12 +31,12 @@ from tradewatch.sources.store import stored, temporary_tables
 START, END = 1, 2
 #: Counts above this are taken as they are.
 TRUSTED = 5
-#: Pairs seen less often are treated like unseen ones.
-MIN_PAIRS = 2
+#: Words in the longest sequences.
+ORDER = 3
 MIX = np.int64(0x1E3779B97F4A7C15)
-#: Words and pairs that make up at least one part in so many of all tokens are sent to every task.
-#: There can't be more of them than that, whatever the size of the corpus.
-WORD_PARTS, PAIR_PARTS = 1 << 20, 1 << 22
+#: Words and sequences that make up at least one part in so many of all tokens are sent to every task.
+#: There can't be more of them, for each length, than that, whatever the size of the corpus.
+WORD_PARTS, SEQUENCE_PARTS = 1 << 20, 1 << 22
 #: Tokens held by a task at once; a longer text is held alone.
 TOKENS_AT_ONCE = 1 << 20
 
@@ -47,7 +49,7 @@ def token_hashes(text: str | None) -> np.ndarray:
 
 
 def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """One hash for each two words in a row, always even."""
+    """One hash for each two words or sequences in a row, always even."""
     mixed = first * MIX
     return ((mixed ^ (mixed >> np.int64(29))) * np.int64(3) + second) & np.int64(-2)
 
@@ -74,36 +76,44 @@ def _counted_words(_, tokens: list[np.ndarray]) -> tuple[np.ndarray, ...]:
     return np.unique(np.concatenate(tokens), return_counts=True)
 
 
-def _in_pairs(tokens: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's predecessor in its text, and the token."""
-    return np.concatenate([np.r_[np.int64(START), t[:-1]] for t in tokens]), np.concatenate(tokens)
+def _overlaps(tokens: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For all ``length`` words in a row: their text, and the hashes without the last and without the first word."""
+    text = np.repeat(np.arange(len(tokens)), [len(t) + 1 for t in tokens])
+    grams = np.concatenate([x for t in tokens for x in ([np.int64(START)], t)])
+    while True:
+        inside = text[1:] == text[:-1]
+        text, first, second = text[1:][inside], grams[:-1][inside], grams[1:][inside]
+        if length == 2:
+            return text, first, second
+        grams, length = pair_keys(first, second), length - 1
 
 
-def _counted_pairs(_, tokens: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-    """Pairs in order of their first word, so that equal values lie together and compress well."""
-    first, second = _in_pairs(tokens)
-    order = np.lexsort((second, first))
-    first, second = first[order], second[order]
-    at = np.flatnonzero(np.r_[True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])])
-    return first[at], second[at], np.diff(np.r_[at, len(first)])
+def _counted_sequences(length: int):
+    """Counts sequences in order of their context, so that equal values lie together and compress well."""
 
+    def counted(_, tokens: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+        _, first, second = _overlaps(tokens, length)
+        order = np.lexsort((second, first))
+        first, second = first[order], second[order]
+        at = np.flatnonzero(np.r_[True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])][: len(first)])
+        return first[at], second[at], np.diff(np.r_[at, len(first)])
 
-def discounts(seen: dict[int, int], least: int = 1) -> list[float]:
+    return counted
+
+
+def discounts(seen: dict[int, int]) -> list[float]:
     """Factors for counts 1 to ``TRUSTED``, from how many things were seen once, twice and so on.
 
-    Counts below ``least`` get 0, and the rarest count that is used stands in
-    for that of single ones in Katz's formula. Where small numbers make the
-    Good-Turing estimate useless, a constant is taken off the count instead.
+    Where small numbers make the Good-Turing estimate useless, a constant is
+    taken off the count instead.
     """
     n = [0] + [seen.get(r, 0) for r in range(1, TRUSTED + 2)]
-    rarest = least * n[least]
-    over = (TRUSTED + 1) * n[TRUSTED + 1] / rarest if rarest else 1.0
-    off = min(0.9, n[least] / (n[least] + 2 * n[least + 1])) if rarest else 0.5
+    over = (TRUSTED + 1) * n[TRUSTED + 1] / n[1] if n[1] else 1.0
+    off = min(0.9, n[1] / (n[1] + 2 * n[2])) if n[1] else 0.5
     found = []
     for r in range(1, TRUSTED + 1):
         factor = ((r + 1) * n[r + 1] / (r * n[r]) - over) / (1 - over) if n[r] and over < 1 else 0.0
-        factor = factor if 0 < factor < 1 else 1 - off / r
-        found.append(factor if r >= least else 0.0)
+        found.append(factor if 0 < factor < 1 else 1 - off / r)
     return found
 
 
@@ -119,67 +129,77 @@ def _seen(table: DataFrame) -> dict[int, int]:
 
 @dataclass(frozen=True)
 class BackoffModel:
-    """``words``: word, count, log_p and log_backoff. ``pairs``: key, count and gain over backing off. Logarithms have base 10."""
+    """For words, and for sequences of each length from 2: key, count, and value, the term (base 10) that each one adds to a score."""
 
     words: DataFrame
-    pairs: DataFrame
+    sequences: list[DataFrame]
     tokens: int
     vocabulary: int
     log_unknown: float
+    at_start: float
 
 
-def train(docs: DataFrame) -> BackoffModel:
-    """Counts all words and pairs of ``docs`` and stores the model's tables in the shared work folder."""
+def train(docs: DataFrame, order: int = ORDER) -> BackoffModel:
+    """Counts all sequences of up to ``order`` words (2 at least) of ``docs`` and stores the model's tables in the shared work folder."""
     with temporary_tables(docs.sparkSession) as hold:
         counted = _rows(docs, _counted_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("count"))
         words = hold(counted, "word-counts")
         tokens, vocabulary = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        texts = docs.count()
         mass = _discounted(F.col("count"), discounts(_seen(words)))
         kept = words.agg(F.sum(mass)).first()[0] or 0.0
         unknown = max(1 - kept / tokens, 1 / (tokens + 1)) if tokens else 1.0
         scale = (1 - unknown) / kept if kept else 0.0
-        chances = words.select("word", "count", (mass * scale).alias("p"))
-
-        pairs = _rows(docs, _counted_pairs, "first long, second long, n long").groupBy("first", "second").agg(F.sum("n").alias("count"))
-        pairs = hold(pairs.where(F.col("count") >= MIN_PAIRS), "pair-counts")
-        factors = discounts(_seen(pairs), MIN_PAIRS)
-        follows = chances.select(F.col("word").alias("second"), F.col("p").alias("second_p"))
-        often = hold(
-            pairs.withColumn("mass", _discounted(F.col("count"), factors)).join(follows, "second"),
-            "frequent-pairs",
-        )
-        sums = often.groupBy("first").agg(F.sum("mass").alias("mass_seen"), F.sum("second_p").alias("p_seen"))
-        contexts = chances.select(F.col("word").alias("first"), F.col("count").alias("total"))
-        contexts = contexts.union(docs.sparkSession.range(1).select(F.lit(START).cast("long"), F.lit(texts).cast("long")))
+        shorter = words.select(F.col("word").alias("key"), "count", (mass * scale).alias("p"), F.log10(mass * scale).alias("gain"))
+
+        tables, at_start = [], 0.0
+        for length in range(2, order + 1):
+            longer, backoffs = _lengthened(docs, shorter, length, hold)
+            if length == 2:
+                start = backoffs.where(F.col("key") == START).first()
+                at_start = start["log_backoff"] if start else 0.0
+            value = F.col("gain") + F.coalesce("log_backoff", F.lit(0.0))
+            # Keys of words are odd, those of sequences even.
+            key = F.col("key").bitwiseOR(F.lit(1)) if length == 2 else F.col("key")
+            tables.append(stored(shorter.join(backoffs, "key", "left").select(key.alias("key"), "count", value.alias("value")), "backoff-model"))
+            shorter = longer
+        tables.append(stored(shorter.select("key", "count", F.col("gain").alias("value")), "backoff-model"))
+        return BackoffModel(tables[0], tables[1:], tokens, vocabulary, math.log10(unknown), at_start)
+
+
+def _lengthened(docs: DataFrame, shorter: DataFrame, length: int, hold) -> tuple[DataFrame, DataFrame]:
+    """Sequences of ``length`` words: key, count, chance and its gain over backing off; and the backoff weights of their contexts."""
+    with temporary_tables(docs.sparkSession) as brief:
+        counts = _rows(docs, _counted_sequences(length), "first long, second long, n long").groupBy("first", "second").agg(F.sum("n").alias("count"))
+        counts = brief(counts, "sequence-counts")
+        mass = _discounted(F.col("count"), discounts(_seen(counts)))
+        # What a sequence backs off to was seen wherever the sequence was.
+        follows = shorter.select(F.col("key").alias("second"), F.col("p").alias("second_p"))
+        seen = brief(counts.withColumn("mass", mass).join(follows, "second"), "sequence-chances")
+        sums = seen.groupBy("first").agg(F.sum("count").alias("n"), F.sum("mass").alias("mass_seen"), F.sum("second_p").alias("p_seen"))
         # Where no count was discounted, one more is assumed, so that unseen words keep a chance.
-        total = F.col("total") + F.when(F.col("total") - F.col("mass_seen") < 1e-9, 1.0).otherwise(0.0)
+        total = F.col("n") + F.when(F.col("n") - F.col("mass_seen") < 1e-9, 1.0).otherwise(0.0)
         backoffs = hold(
-            sums.join(contexts, "first").select(
-                "first", total.alias("total"), F.log10((1 - F.col("mass_seen") / total) / (1 - F.col("p_seen"))).alias("log_backoff")
+            sums.select(
+                F.col("first").alias("key"), total.alias("total"), F.log10((1 - F.col("mass_seen") / total) / (1 - F.col("p_seen"))).alias("log_backoff")
             ),
             "backoff-weights",
         )
-        gains = often.join(backoffs, "first").select(
-            "first", "second", "count",
-            (F.log10(F.col("mass") / F.col("total")) - F.col("log_backoff") - F.log10("second_p")).alias("gain"),
-        )
-        every = chances.join(backoffs.withColumnRenamed("first", "word"), "word", "full").select(
-            "word", F.coalesce("count", F.lit(0)).alias("count"), F.log10("p").alias("log_p"), F.coalesce("log_backoff", F.lit(0.0)).alias("log_backoff")
+        p = F.col("mass") / F.col("total")
+        gains = seen.join(backoffs.withColumnRenamed("key", "first"), "first").select(
+            "first", "second", "count", p.alias("p"), (F.log10(p) - F.col("log_backoff") - F.log10("second_p")).alias("gain")
         )
-        return BackoffModel(stored(every, "word-model"), stored(_keyed(gains), "pair-model"), tokens, vocabulary, math.log10(unknown))
+        return hold(_keyed(gains), "sequences"), backoffs.drop("total")
 
 
 def _keyed(gains: DataFrame) -> DataFrame:
-    """The pairs' hashes, as ``pair_keys`` makes them."""
+    """The sequences' hashes, as ``pair_keys`` makes them."""
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first, second = (batch.column(c).to_numpy() for c in ("first", "second"))
-            keys = pa.array(pair_keys(first, second))
-            yield pa.RecordBatch.from_arrays([keys, batch.column("count"), batch.column("gain")], ["key", "count", "gain"])
+            keys = pa.array(pair_keys(*(batch.column(c).to_numpy() for c in ("first", "second"))))
+            yield pa.RecordBatch.from_arrays([keys, *batch.columns[2:]], ["key", "count", "p", "gain"])
 
-    return gains.mapInArrow(keyed, "key long, count long, gain double")
+    return gains.mapInArrow(keyed, "key long, count long, p double, gain double")
 
 
 def _is_frequent(tokens: int, parts: int) -> Column:
@@ -210,54 +230,52 @@ def score(docs: DataFrame, model: BackoffModel) -> DataFrame:
     is that of single words with 0.1 added to each count. An empty or NULL text
     has its end only. Rows with equal ids are scored as one document.
     """
-    # Keys of words are odd, those of pairs even.
-    words = model.words.select(
-        F.col("word").bitwiseOR(F.lit(1)).alias("key"), "count", (F.col("log_p") + F.col("log_backoff")).alias("value")
-    ).where(F.col("value").isNotNull())
-    pairs = model.pairs.select("key", "count", F.col("gain").alias("value"))
-    start = model.words.where(F.col("word") == START).select("log_backoff").first()
-    at_start = start[0] if start else 0.0
-    weight = model.tokens + 0.1 * (model.vocabulary + 1)
-    frequent = docs.sparkSession.sparkContext.broadcast(
-        (_frequent(words, model.tokens, WORD_PARTS), _frequent(pairs, model.tokens, PAIR_PARTS))
-    )
+    weight, at_start = model.tokens + 0.1 * (model.vocabulary + 1), model.at_start
+    tables = [(model.words, WORD_PARTS), *((table, SEQUENCE_PARTS) for table in model.sequences)]
+    frequent = docs.sparkSession.sparkContext.broadcast([_frequent(table, model.tokens, parts) for table, parts in tables])
+
+    def keys_of(tokens: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Text and key of all words or sequences of that length."""
+        text, first, second = _overlaps(tokens, max(length, 2))
+        return text, second | np.int64(1) if length == 1 else pair_keys(first, second)
 
     def looked_up(ids: pa.Array, tokens: list[np.ndarray]) -> tuple:
-        """Each text's number of tokens, and its sums over frequent words and pairs."""
-        (word_keys, counts, chances), (keys, _, gains) = frequent.value
-        sizes = np.array([len(t) for t in tokens])
-        text = np.repeat(np.arange(len(tokens)), sizes)
-        first, second = _in_pairs(tokens)
-
-        def summed(there: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
-            return np.bincount(text[there], values, len(tokens)).astype(np.int64 if values is None else np.float64)
-
-        known, at = _find(word_keys, second | np.int64(1))
-        paired, of = _find(keys, pair_keys(first, second))
-        own = summed(known, chances[at]) + summed(paired, gains[of]) + at_start
-        return ids, sizes, summed(known), summed(known, np.log10((counts[at] + 0.1) / weight)), own
-
-    def left_over(ids: pa.Array, tokens: list[np.ndarray]) -> tuple:
-        """Texts and keys of all other words and pairs."""
-        (word_keys, *_), (keys, *_) = frequent.value
-        text = np.repeat(np.arange(len(tokens)), [len(t) for t in tokens])
-        first, second = _in_pairs(tokens)
-        single, double = second | np.int64(1), pair_keys(first, second)
-        rare, unusual = ~_find(word_keys, single)[0], ~_find(keys, double)[0]
-        return ids.take(pa.array(np.r_[text[rare], text[unusual]])), np.r_[single[rare], double[unusual]]
+        """Each text's number of tokens, and its sums over frequent words and sequences."""
+        known, base, own = np.zeros(len(tokens), np.int64), np.zeros(len(tokens)), np.full(len(tokens), at_start)
+        for length, (keys, counts, values) in enumerate(frequent.value, 1):
+            text, wanted = keys_of(tokens, length)
+            there, at = _find(keys, wanted)
+            own += np.bincount(text[there], values[at], len(tokens))
+            if length == 1:
+                known += np.bincount(text[there], minlength=len(tokens))
+                base += np.bincount(text[there], np.log10((counts[at] + 0.1) / weight), len(tokens))
+        return ids, np.array([len(t) for t in tokens]), known, base, own
+
+    def left_over(length: int):
+        def rare(ids: pa.Array, tokens: list[np.ndarray]) -> tuple:
+            """Texts and keys of all other words or sequences of that length."""
+            text, keys = keys_of(tokens, length)
+            others = ~_find(frequent.value[length - 1][0], keys)[0]
+            return ids.take(pa.array(text[others])), keys[others]
+
+        return rare
 
     sums = "n_tokens long, n_known long, base_score double, score double"
-    is_word, count = F.col("key").bitwiseAND(F.lit(1)) == 1, F.coalesce("count", F.lit(0))
-    others = words.where(~_is_frequent(model.tokens, WORD_PARTS)).union(pairs.where(~_is_frequent(model.tokens, PAIR_PARTS)))
-    rest = _rows(docs, left_over, "doc_id long, key long").join(others, "key", "left").select(
-        "doc_id",
-        F.lit(0).cast("long").alias("n_tokens"),
-        (is_word & (count > 0)).cast("long").alias("n_known"),
-        F.when(is_word, F.log10((count + 0.1) / F.lit(weight))).otherwise(0.0).alias("base_score"),
-        F.coalesce("value", F.when(is_word, F.lit(model.log_unknown)).otherwise(0.0)).alias("score"),
-    )
-    every = _rows(docs, looked_up, f"doc_id long, {sums}").union(rest)
-    return every.groupBy("doc_id").agg(*[F.sum(c.split()[0]).alias(c.split()[0]) for c in sums.split(", ")])
+    added = [F.sum(c.split()[0]).alias(c.split()[0]) for c in sums.split(", ")]
+    every, count = _rows(docs, looked_up, f"doc_id long, {sums}"), F.coalesce("count", F.lit(0))
+    for length, (table, parts) in enumerate(tables, 1):
+        others = table.where(~_is_frequent(model.tokens, parts))
+        is_word, how = F.lit(length == 1), "left" if length == 1 else "inner"
+        rest = _rows(docs, left_over(length), "doc_id long, key long").join(others, "key", how).select(
+            "doc_id",
+            F.lit(0).cast("long").alias("n_tokens"),
+            (is_word & (count > 0)).cast("long").alias("n_known"),
+            F.when(is_word, F.log10((count + 0.1) / F.lit(weight))).otherwise(0.0).alias("base_score"),
+            F.coalesce("value", F.lit(model.log_unknown)).alias("score"),
+        )
+        # One length after the other, so that only one shuffle lies on the disks at a time.
+        every = every.union(stored(rest.groupBy("doc_id").agg(*added), "rare-sums"))
+    return every.groupBy("doc_id").agg(*added)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
