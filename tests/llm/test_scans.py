@@ -161,6 +161,13 @@ def test_a_number_written_again_takes_its_twins_label():
     assert [(personal_data.KINDS[k], text[a:b]) for k, a, b in added] == [("phone", "389-555-5010")]
 
 
+def test_a_string_alone_is_judged_too():
+    samples = [("me@x.example", 1, -1), ("+1 (389) 555-5010", 4, 1), ("2026 01 02 1", 0, 4)] * 50
+    text = "write to root@localhost today"
+    base, added = personal_data.document_spans(text, personal_data.fit_field(samples))
+    assert (base, [(personal_data.KINDS[k], text[a:b]) for k, a, b in added]) == ([], [("email", "root@localhost")])
+
+
 def test_long_runs_take_linear_time():
     for text in ("a" * 200_000, "1" * 200_000, "1." * 100_000, "@" * 50_000, "+1" * 50_000, "a@" * 50_000):
         assert len(personal_data.pattern_spans(text)) <= 50_000

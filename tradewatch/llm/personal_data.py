@@ -196,7 +196,7 @@ def document_spans(text: str, field: SkipChainField) -> tuple[list[tuple[int, in
     """The patterns' spans, and those the field adds: (kind, start, end)."""
     spans = pattern_spans(text)
     nodes = nodes_of(text, spans)
-    if not spans or len(nodes) < 2 or all(label for label, _, _ in nodes):
+    if all(label for label, _, _ in nodes):
         return spans, []
     chances = field.probabilities([text[a:b] for _, a, b in nodes], [label for label, _, _ in nodes])
     return spans, [
