@@ -168,6 +168,13 @@ def test_a_string_alone_is_judged_too():
     assert (base, [(personal_data.KINDS[k], text[a:b]) for k, a, b in added]) == ([], [("email", "root@localhost")])
 
 
+def test_far_mentions_take_the_label_too():
+    samples = [("+1 (389) 555-5010", 4, -1), ("2026 01 02 1", 0, 4), ("me@x.example", 1, -1), ("4111111111111111", 3, 1)] * 50
+    text = "+1 (389) 555-5010" + " or 389-555-5010" * 200
+    _, added = personal_data.document_spans(text, personal_data.fit_field(samples))
+    assert [(personal_data.KINDS[k], text[a:b]) for k, a, b in added] == [("phone", "389-555-5010")] * 200
+
+
 def test_long_runs_take_linear_time():
     for text in ("a" * 200_000, "1" * 200_000, "1." * 100_000, "@" * 50_000, "+1" * 50_000, "a@" * 50_000):
         assert len(personal_data.pattern_spans(text)) <= 50_000

@@ -3,8 +3,8 @@
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers
 that are written in full. People also write the same number again in a shorter
 or sloppier form. So every string that might be personal data is a node of a
-random field: neighbours in the text are linked, and so are strings with the
-same digits or letters, however far apart. Loopy message passing then settles
+random field: neighbours in the text are linked, and each string is linked to
+one with the same digits or letters that is written in full, however far away. Loopy message passing then settles
 one label for each node, and a sloppy form takes over the label of its twin.
 The field learns from the patterns' own findings.
 """
@@ -35,7 +35,8 @@ HINT = re.compile(r"[0-9@]")
 
 #: Strings that the field learns from.
 SAMPLE_NODES = 20_000
-PASSES = 20
+#: Messages have settled once none changes by more in a pass.
+SETTLED = 5e-5
 #: A label beside ``none`` needs this probability.
 SURE = 0.8
 
@@ -119,27 +120,32 @@ class SkipChainField:
         for i, label in enumerate(fixed):
             if label:
                 own[i] = np.where(np.arange(len(LABELS)) == label, 0.0, -30.0)
-        last: dict[str, int] = {}
         edges = [(i - 1, i, self.chain) for i in range(1, len(strings))]
-        for i, s in enumerate(strings):
-            if (key := twin_key(s)) in last:
-                edges.append((last[key], i, self.twin))
-            last[key] = i
+        keys = [twin_key(s) for s in strings]
+        # The twin with a label that came last, or else comes first; without any, the first twin.
+        twins = {keys[i]: i for i in reversed(range(len(keys)))}
+        twins |= {keys[i]: i for i in reversed(range(len(keys))) if fixed[i]}
+        for i, key in enumerate(keys):
+            if twins[key] != i:
+                edges.append((twins[key], i, self.twin))
+            if fixed[i]:
+                twins[key] = i
         if not edges:
             return _normal(own)
         a, b = (np.array([e[k] for e in edges]) for k in (0, 1))
         potential = np.array([e[2] for e in edges])
         to_b, to_a = np.zeros((len(edges), len(LABELS))), np.zeros((len(edges), len(LABELS)))
-        for _ in range(PASSES):
+        step, change = 0.5, np.inf
+        while step * change > SETTLED:
             belief = own.copy()
             np.add.at(belief, b, to_b)
             np.add.at(belief, a, to_a)
             new_b = _log_sum((belief[a] - to_a)[:, :, None] + potential)
             new_a = _log_sum((belief[b] - to_b)[:, :, None] + potential.transpose(0, 2, 1))
-            done = max(np.abs(new_b - to_b).max(), np.abs(new_a - to_a).max()) < 1e-4
-            to_b, to_a = (to_b + new_b) / 2, (to_a + new_a) / 2
-            if done:
-                break
+            before, change = change, max(np.abs(new_b - to_b).max(), np.abs(new_a - to_a).max())
+            # Messages that go round in circles move less and less, so that they settle too.
+            step *= 0.9 if change >= before else 1.0
+            to_b, to_a = to_b + step * (new_b - to_b), to_a + step * (new_a - to_a)
         np.add.at(own, b, to_b)
         np.add.at(own, a, to_a)
         return _normal(own)
