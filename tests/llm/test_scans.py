@@ -175,6 +175,13 @@ def test_far_mentions_take_the_label_too():
     assert [(personal_data.KINDS[k], text[a:b]) for k, a, b in added] == [("phone", "389-555-5010")] * 200
 
 
+def test_a_repeated_string_takes_only_its_share_of_the_sample(spark, monkeypatch):
+    rows = [(i, "call +1 (389) 555-5010" if i % 2 else f"mail u{i}@x.example") for i in range(600)]
+    monkeypatch.setattr(personal_data, "fit_field", lambda samples: samples)
+    drawn = personal_data.learn_field(spark.createDataFrame(rows, "doc_id long, text string"), 200)
+    assert len(drawn) == 200 and 60 < sum(node[0] == "+" for node, _, _ in drawn) < 140
+
+
 def test_long_runs_take_linear_time():
     for text in ("a" * 200_000, "1" * 200_000, "1." * 100_000, "@" * 50_000, "+1" * 50_000, "a@" * 50_000):
         assert len(personal_data.pattern_spans(text)) <= 50_000

@@ -211,24 +211,26 @@ def document_spans(text: str, field: SkipChainField) -> tuple[list[tuple[int, in
 
 
 def learn_field(docs: DataFrame, sample_nodes: int = SAMPLE_NODES) -> SkipChainField:
-    """Fits the field on at most ``sample_nodes`` strings, drawn by hash from all documents."""
+    """Fits the field on at most ``sample_nodes`` strings, drawn by a hash of their places from all documents."""
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text in batch.column("text").to_pylist():
+            for doc, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text"))):
                 before = -1
                 for label, a, b in nodes_of(text or "", pattern_spans(text or "")):
-                    rows.append((text[a:b], label, before))
+                    rows.append((doc, a, text[a:b], label, before))
                     before = label
-            columns = list(zip(*rows)) or [(), (), ()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.string()), *(pa.array(c, pa.int32()) for c in columns[1:])], ["node", "label", "before"]
-            )
+            types = {"doc_id": pa.int64(), "start": pa.int64(), "node": pa.string(), "label": pa.int32(), "before": pa.int32()}
+            columns = list(zip(*rows)) or [()] * len(types)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], list(types))
 
-    nodes = docs.select(F.col("text").cast("string")).mapInArrow(sampled, "node string, label int, before int")
-    chosen = nodes.orderBy(F.xxhash64("node", "label", "before"), "node", "label", "before").limit(sample_nodes)
-    return fit_field([tuple(r) for r in chosen.collect()])
+    nodes = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        sampled, "doc_id long, start long, node string, label int, before int"
+    )
+    # With the place in the hash, copies of one string are drawn no more often than others.
+    chosen = nodes.orderBy(F.xxhash64("doc_id", "start", "node"), *nodes.columns).limit(sample_nodes)
+    return fit_field([(r.node, r.label, r.before) for r in chosen.collect()])
 
 
 def find_personal_data(docs: DataFrame, field: SkipChainField | None = None) -> DataFrame:
