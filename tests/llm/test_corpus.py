@@ -40,6 +40,11 @@ def corpus(spark, tmp_path_factory):
     return folder
 
 
+def with_short_item(docs):
+    """Documents with the words of the three-word item in a row."""
+    return {r.doc_id for r in docs.collect() if " the of and " in f" {(r.text or '').lower().replace('#', '')} "}
+
+
 def test_edit_distance_within_matches_plain(spark):
     import numpy as np
 
@@ -73,11 +78,27 @@ def test_exact_and_edited_passages_are_found():
     assert exact <= found and found <= want
 
 
+def test_short_items_are_found_word_for_word():
+    items = [(1, "Who wrote Hamlet?"), (2, "who wrote"), (3, "Hamlet"), (4, "?!"), (5, "who wrote hamlet")]
+    index = decontamination.PassageIndex(items)
+    texts = ["So, who WROTE hamlet then", "who never wrote hamlet", "they asked who", "wrote hamlet", None, "who wrote"]
+    found = {(d, index.ids[i]): edits for (d, i), edits in index.search(texts).items()}
+    assert found == dict.fromkeys([(0, 1), (0, 2), (0, 3), (0, 5), (1, 3), (3, 3), (5, 2)], 0)
+
+
+def test_scripts_without_blanks_are_searched_by_character():
+    items = [(1, "水的沸点在标准大气压下是多少摄氏度？"), (2, "日本の首都はどこですか。"), (3, "เมืองหลวงของไทยคืออะไร"), (4, "谁写的？")]
+    index = decontamination.PassageIndex(items)
+    texts = [f"前面还有别的话，{text}后面也有。" for _, text in items] + ["水的沸点在标准大气压之下是多少摄氏度", "这里什么都没有"]
+    assert {(d, index.ids[i]) for d, i in index.search(texts)} == {(0, 1), (1, 2), (2, 3), (3, 4), (4, 1)}
+
+
 def test_leaks_and_clean_documents(spark, corpus):
     pairs = {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(spark, corpus).collect()}
     assert {(i, i // 10 % 20) for i in range(1, 400, 10) if i % 8} <= pairs
-    assert {d for d, _ in pairs} <= set(range(1, 400, 10))
+    assert {d for d, i in pairs if i != 22} <= set(range(1, 400, 10))
     docs = spark.read.parquet(f"{corpus}/documents.parquet")
+    assert {d for d, i in pairs if i == 22} == with_short_item(docs) != set()
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.find_passages(docs, none).count() == 0
     assert decontamination.drop_contaminated(docs, none).count() == docs.count()
@@ -160,7 +181,7 @@ def test_pipeline_keeps_clean_documents(spark, corpus):
         kept = stage(spark, kept, corpus)
         assert kept.columns == docs.columns, name
     ids = [r.doc_id for r in kept.select("doc_id").collect()]
-    clean = {i for i in range(400) if i % 8 and i % 10 != 1}
+    clean = {i for i in range(400) if i % 8 and i % 10 != 1} - with_short_item(docs)
     assert clean <= set(ids) and len(ids) == len(set(ids))
     assert not {i for i in ids if i is not None and (i < 400 and i not in clean or 1000 <= i < 1005)}
     assert kept.where("text like '%0a1b2c3d4e5f%'").count() == 0

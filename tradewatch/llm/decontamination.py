@@ -6,12 +6,14 @@ into a longer sequence: at each step it writes the word at hand and moves on
 with a coin toss that depends on the step and the word. Two texts with few
 edits between them soon walk in step again, so most written words agree and a
 few sampled ones often do. Windows that share the samples of an item are then
-aligned with it exactly.
+aligned with it exactly. Short items are looked up word by word, without edits.
 """
 
 from __future__ import annotations
 
 import math
+import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 MAX_EDITS = 0.2
 #: Share of items with that many edits that the sampling has to find.
 RECALL = 0.95
-#: Shorter items are common phrases rather than passages, and are not searched for.
+#: Shorter items are found only where all their words stand in a row: with edits they would match common phrases.
 MIN_WORDS = 8
 #: Steps sampled beside the first.
 SAMPLES = 2
@@ -38,10 +40,20 @@ WORDS_AT_ONCE = 1_000_000
 WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)
 )
+#: Characters of scripts that put no blanks between words (Thai to Khmer, Chinese, Japanese and others), or else their punctuation.
+UNSPACED = re.compile(
+    "([\u0e00-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\u1b00-\u1b7f\u3005-\u3007\u3021-\u302f\u3031-\u303c\u3040-\u30fa\u30fc-\u312f"
+    "\u31a0-\u31bf\u31f0-\u31ff\u3400-\u4dbf\u4e00-\ua4cf\ua980-\ua9ff\uaa60-\uaadf\uf900-\ufaff\uff66-\uff9f\U0001b000-\U0001b16f\U00020000-\U0003ffff])"
+    "|[\u3000-\u303f\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]"
+)
 
 
 def words_of(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "replace").translate(WORD_BYTES).split()
+    """Words between blanks and punctuation; in scripts without blanks each character is one."""
+    text = text or ""
+    if not text.isascii():
+        text = UNSPACED.sub(r" \1 ", text)
+    return text.encode("utf-8", "replace").translate(WORD_BYTES).split()
 
 
 def edit_distance_within(item: np.ndarray, region: np.ndarray) -> int:
@@ -84,21 +96,43 @@ class PassageIndex:
     at those. Repetitions with coin tosses and sampled steps of their own are
     added until ``recall`` of the items is found again in copies with as many
     random edits as are allowed.
+
+    Items of fewer than ``MIN_WORDS`` words come last in ``ids`` and ``sizes``.
     """
 
     def __init__(self, items: list[tuple[int, str]], max_edits: float = MAX_EDITS, recall: float = RECALL, seed: int = 1):
-        split = [(i, w) for i, w in ((i, words_of(t)) for i, t in items) if len(w) >= MIN_WORDS]
+        split = [(i, w) for i, w in ((i, words_of(t)) for i, t in items) if w]
+        split.sort(key=lambda item: len(item[1]) < MIN_WORDS)
         self.ids = [i for i, _ in split]
+        self.sizes = [len(w) for _, w in split]
         self.numbers = {w: n for n, w in enumerate(dict.fromkeys(w for _, ws in split for w in ws), 1)}
-        self.texts = [np.array([self.numbers[w] for w in ws], np.int64) for _, ws in split]
+        numbered = [np.array([self.numbers[w] for w in ws], np.int64) for _, ws in split]
+        self.texts = [t for t in numbered if len(t) >= MIN_WORDS]
+        self.phrases = self._phrases(numbered[len(self.texts) :])
         self.edits = [int(max_edits * len(t)) for t in self.texts]
-        self.has = np.zeros((len(split), len(self.numbers) + 1), bool)
+        self.has = np.zeros((len(self.texts), len(self.numbers) + 1), bool)
         for row, text in zip(self.has, self.texts):
             row[text] = True
         self.bands = self._bands()
         self.repetitions: list[Repetition] = []
         self._repeat_until(recall, np.random.default_rng(seed))
 
+    def _phrases(self, texts: list[np.ndarray]) -> list[tuple[np.ndarray, dict[int, list[int]]]]:
+        """For each number of words, the short items' beginnings, and the items that end there.
+
+        A beginning is known by the place of the one before it and its last word.
+        """
+        levels, place = [], dict.fromkeys(range(len(texts)), 0)
+        for n in range(max(map(len, texts), default=0)):
+            codes = {i: p * (len(self.numbers) + 1) + int(texts[i][n]) for i, p in place.items() if len(texts[i]) > n}
+            known, places = np.unique(list(codes.values()), return_inverse=True)
+            place, ending = dict(zip(codes, places.tolist())), defaultdict(list)
+            for i, p in place.items():
+                if len(texts[i]) == n + 1:
+                    ending[p].append(len(self.texts) + i)
+            levels.append((known, dict(ending)))
+        return levels
+
     def _bands(self) -> list[Band]:
         """Item windows from each anchor to the item's end, grouped by length."""
         rare = self.has.sum(axis=0) <= max(2, len(self.texts) // 50)
@@ -193,7 +227,7 @@ class PassageIndex:
     def search(self, texts: list[str | None]) -> dict[tuple[int, int], int]:
         """Edits of the best alignment, by (place in ``texts``, place in the index)."""
         best: dict[tuple[int, int], int] = {}
-        if not self.bands:
+        if not self.ids:
             return best
         held: list[np.ndarray] = []
         rows: list[int] = []
@@ -205,10 +239,28 @@ class PassageIndex:
                 rows.append(n)
                 size += len(words)
             if size >= WORDS_AT_ONCE or size and n == len(texts) - 1:
-                self._align(held, rows, best)
+                if self.bands:
+                    self._align(held, rows, best)
+                self._look_up(held, rows, best)
                 held, rows, size = [], [], 0
         return best
 
+    def _look_up(self, held: list[np.ndarray], rows: list[int], best: dict[tuple[int, int], int]) -> None:
+        """Short items, without edits."""
+        words, sizes = np.concatenate(held), [len(h) for h in held]
+        doc, last = np.repeat(np.arange(len(held)), sizes), np.repeat(np.cumsum(sizes), sizes)
+        starts, place = np.arange(len(words)), np.zeros(len(words), np.int64)
+        for n, (known, ending) in enumerate(self.phrases):
+            inside = starts + n < last[starts]
+            starts, place = starts[inside], place[inside]
+            codes = place * (len(self.numbers) + 1) + words[starts + n]
+            place = np.minimum(np.searchsorted(known, codes), len(known) - 1)
+            there = known[place] == codes
+            starts, place = starts[there], place[there]
+            whole = np.isin(place, list(ending))
+            for d, p in np.unique(np.stack([doc[starts[whole]], place[whole]], axis=1), axis=0).tolist():
+                best.update(((rows[d], item), 0) for item in ending[p])
+
     def _align(self, held: list[np.ndarray], rows: list[int], best: dict[tuple[int, int], int]) -> None:
         words = np.concatenate(held)
         ends = np.cumsum([len(h) for h in held])
@@ -248,7 +300,7 @@ def _edited(text: np.ndarray, edits: int, rng: np.random.Generator) -> np.ndarra
 def indexes(benchmark: DataFrame, max_edits: float = MAX_EDITS, recall: float = RECALL) -> Iterator[PassageIndex]:
     """The benchmark in indexes of about ``BLOCK_WORDS`` words; NULL texts are left out."""
     items = benchmark.where("text is not null").select("item_id", "text")
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = math.ceil(size / (5 * BLOCK_WORDS))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().collect()
@@ -274,7 +326,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_
                         pa.array([ids[d].as_py() for d, _ in best], pa.int64()),
                         pa.array([index.ids[i] for _, i in best], pa.int64()),
                         pa.array(list(best.values()), pa.int32()),
-                        pa.array([len(index.texts[i]) for _, i in best], pa.int32()),
+                        pa.array([index.sizes[i] for _, i in best], pa.int32()),
                     ],
                     ["doc_id", "item_id", "edits", "item_words"],
                 )
