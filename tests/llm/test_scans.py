@@ -233,6 +233,33 @@ def test_rules_are_valid_and_meet_their_keyword():
     assert len(license_rules.rules()) > 200
 
 
+def spelled_out(pattern, at=0):
+    """Texts that a wording matches, with all its alternatives, and where its group ends."""
+    found, texts = [], [""]
+    while at < len(pattern) and pattern[at] != ")":
+        if pattern[at] == "|":
+            found, texts, at = found + texts, [""], at + 1
+            continue
+        some = [pattern[at]]
+        if pattern[at] == "(":
+            some, at = spelled_out(pattern, at + 1)
+        elif pattern[at] == "[":
+            some, at = [pattern[at + 1], pattern[pattern.index("]", at) - 1]], pattern.index("]", at)
+        at += 1
+        if pattern[at : at + 1] == "?":
+            some, at = [*some, ""], at + 1
+        texts = [t + s for t in texts for s in some]
+    return found + texts, at
+
+
+def test_every_wording_passes_both_filters():
+    for line in license_rules.LICENCES.strip().splitlines():
+        _, _, keyword, wording = line.split(" | ")
+        for text in spelled_out(wording)[0]:
+            assert re.fullmatch(wording, text)
+            assert keyword in f" {text} " and re.search(licenses.MENTION, f" {text} "), text
+
+
 def test_empty_tables(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")

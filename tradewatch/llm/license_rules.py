@@ -84,7 +84,8 @@ unlicense-text | unlicense text | public domain | free and unencumbered software
 public-domain | public domain | public domain | (released|dedicated|placed|is) (in|into|to) the public domain
 wtfpl | wtfpl | wtfpl | (the )?wtfpl( (v|version )?2)?
 zlib | zlib | zlib | (the )?zlib( libpng)? licen[sc]e
-libpng | libpng 2 0 | libpng | (the )?(png reference library|libpng) licen[sc]e( (v|version )?2)?
+libpng | libpng 2 0 | libpng | (the )?libpng licen[sc]e( (v|version )?2)?
+libpng | png reference library | png reference library | (the )?png reference library licen[sc]e( (v|version )?2)?
 openssl | openssl | openssl | openssl licen[sc]e
 curl | curl | curl | curl licen[sc]e
 psf-2 | psf 2 0 | python | python software foundation licen[sc]e( (v|version )?2)?
