@@ -37,7 +37,7 @@ from tradewatch.llm.common import whole_text
 #: Words of more bytes take pairs from a heap.
 SHORT_WORD = 128
 #: Words whose tokens a task remembers; at that number it starts afresh.
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 1 << 17
 #: No pair of this rank or a higher one is listed.
 NO_RANK = 1 << 40
 
