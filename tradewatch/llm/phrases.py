@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradewatch.llm.common import whole_text
-from tradewatch.sources.store import stored
+from tradewatch.sources.store import stored, temporary_tables
 
 LONGEST = 4
 #: A phrase of fewer places is no candidate.
@@ -43,6 +43,7 @@ SPREAD_OVER = 1 << 17
 #: Counters by hash, as a power of two, and those counted together. The driver and each task hold a bit for each.
 COUNTER_BITS = 28
 SLICE_BITS = 16
+ROUTE_BITS = 24
 #: Neighbouring counters that share one mark for pairs to spread.
 MARK = 64
 #: Bytes of text, and rows, that a task works on at once.
@@ -87,6 +88,11 @@ def _counter(hashed: np.ndarray) -> np.ndarray:
     return (hashed >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
 
+def _route(hashed: np.ndarray) -> np.ndarray:
+    """Some phrases share a route, and the sort tells them apart. Short numbers make the exchange smaller."""
+    return (hashed >> np.uint64(64 - ROUTE_BITS)).astype(np.int32)
+
+
 def _hashes(values: list[bytes | str]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
 
@@ -121,11 +127,13 @@ def _read(batch: pa.RecordBatch) -> _Words:
     words = pa.Array.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(start), pa.py_buffer(text)]).dictionary_encode()
     spoken = batch["lang"].dictionary_encode()
     languages = spoken.dictionary.to_pylist()
-    of_text = spoken.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+    of_text = spoken.indices.to_numpy(zero_copy_only=False)
     language = of_text[np.searchsorted(ends, first, "right") - 1]
-    word = words.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+    word = words.indices.to_numpy(zero_copy_only=False)
     hashed = _mixed(_hashes(words.dictionary.to_pylist())[word] + _hashes(languages)[language] * _ODD)
-    return _Words(text, start, piece, word * len(languages) + language, hashed, language, languages)
+    most = len(words.dictionary) * len(languages)
+    number = (word * np.int64(len(languages)) + language).astype(np.min_scalar_type(most))  # smaller numbers sort faster
+    return _Words(text, start, piece, number, hashed, language, languages)
 
 
 def _count_by_hash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,8 +181,9 @@ def _frequent_counters(texts: DataFrame, least: int, spread_over: int) -> tuple[
     )
     frequent = np.zeros((1 << (COUNTER_BITS - SLICE_BITS), (1 << SLICE_BITS) // 8), np.uint8)
     spread = np.zeros((len(frequent), frequent.shape[1] // MARK), np.uint8)
-    for which, some, high in zip(*(c.to_pylist() for c in marks.toArrow().columns)):
-        frequent[which], spread[which] = np.frombuffer(some, np.uint8), np.frombuffer(high, np.uint8)
+    with temporary_tables(texts.sparkSession) as hold:
+        for which, some, high in zip(*(c.to_pylist() for c in hold(marks, "phrase-marks").toArrow().columns)):
+            frequent[which], spread[which] = np.frombuffer(some, np.uint8), np.frombuffer(high, np.uint8)
     return frequent.ravel(), spread.ravel()
 
 
@@ -214,7 +223,7 @@ def _phrases(marks: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
         for i in range(0, len(at), CHUNK_ROWS):
             part = slice(i, i + CHUNK_ROWS)
             yield pa.RecordBatch.from_pydict({
-                "route": pa.array(route[part].astype(np.int64)),
+                "route": pa.array(_route(route[part])),
                 "lang": languages.take(pa.array(words.language[at[part]])),
                 "phrase": _phrase_text(words, at[part], length[part]),
                 "counts_from": pa.array(np.full(len(at[part]), counts_from, np.int32)),
@@ -230,7 +239,7 @@ def _phrases(marks: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
             which, count = _distinct([words.language])
             for language, n in zip(words.language[which], count):  # all words of a language, as the phrase of none
                 name = words.languages[language]
-                yield pa.RecordBatch.from_pydict({"route": _hashes([name]).astype(np.int64), "lang": [name], "phrase": [""], "counts_from": pa.array([1], pa.int32()), "count": [n]})
+                yield pa.RecordBatch.from_pydict({"route": _route(_hashes([name])), "lang": [name], "phrase": [""], "counts_from": pa.array([1], pa.int32()), "count": [n]})
             single = np.flatnonzero(_is_marked(frequent, _counter(words.hashed)))
             which, count = _distinct([words.number[single]])
             at = single[which]
@@ -240,7 +249,7 @@ def _phrases(marks: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
             goes_on = follows & _is_marked(frequent, _counter(pairs))
             at = np.flatnonzero(goes_on)
             ahead = np.concatenate([goes_on, np.zeros(LONGEST, bool)])
-            number = np.concatenate([words.number + 1, np.zeros(LONGEST, np.int64)])
+            number = np.concatenate([words.number + 1, np.zeros(LONGEST, words.number.dtype)])
             length, longer = np.full(len(at), 2), np.ones(len(at), bool)
             keys = [number[at], number[at + 1]]
             for k in range(2, LONGEST):
@@ -338,7 +347,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, spread_over: int = SPREAD
     lang = F.make_valid_utf8(F.coalesce(F.col("lang").cast("string"), F.lit("und")))
     texts = docs.select(lang.alias("lang"), F.make_valid_utf8(whole_text(F.col("text"))).alias("text"))
     marks = spark.sparkContext.broadcast(_frequent_counters(texts, least, spread_over))
-    rows = texts.mapInArrow(_phrases(marks), "route long, lang string, phrase string, counts_from int, count long")
+    rows = texts.mapInArrow(_phrases(marks), "route int, lang string, phrase string, counts_from int, count long")
     counts = rows.repartition("route").sortWithinPartitions("route").mapInArrow(_sorted_counts(least), "lang string, phrase string, words int, count long")
     return stored(counts, "phrase-counts")
 
