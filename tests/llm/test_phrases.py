@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tradewatch.llm import phrases
@@ -67,15 +68,11 @@ def test_collocations_equal_plain_counts(spark, spread_over):
     assert len(want) > 100 and sorted(map(tuple, got.collect())) == sorted(want)
 
 
-def test_small_chunks_change_nothing(spark, monkeypatch):
-    """Run in the process of the test, where the size of a chunk can be set."""
-    import pyarrow as pa
-
+def test_texts_are_cut_between_documents_only():
     rows = made_up(random.Random(9), 200)
     batch = pa.RecordBatch.from_pydict({"lang": pa.array([lang or "und" for _, lang in rows]), "text": pa.array([text for text, _ in rows])})
     whole = phrases._read(batch)
-    monkeypatch.setattr(phrases, "CHUNK_BYTES", 500)
-    parts = [phrases._read(part) for part in phrases._chunks(iter([batch]))]
+    parts = [phrases._read(part) for part in phrases._chunks(iter([batch]), 500)]
     assert len(parts) > 20 and sum(len(p.piece) for p in parts) == len(whole.piece)
     assert b"".join(p.text.tobytes() for p in parts) == whole.text.tobytes()
 

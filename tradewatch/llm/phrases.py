@@ -46,9 +46,11 @@ SLICE_BITS = 16
 ROUTE_BITS = 24
 #: Neighbouring counters that share one mark for pairs to spread.
 MARK = 64
-#: Bytes of text, and rows, that a task works on at once.
-CHUNK_BYTES = 16 << 20
-CHUNK_ROWS = 400_000
+#: Bytes of text that a task works on at once: to count by hash, and to find equal phrases, where more text finds more of them.
+COUNTED_BYTES = 4 << 20
+CHUNK_BYTES = 8 << 20
+#: Rows that a task sorts or sends at once.
+CHUNK_ROWS = 300_000
 
 # What a byte is in a text: part of a word, a blank between words, or the end of a piece.
 _WORD, _BLANK, _END = 0, 1, 2
@@ -97,14 +99,14 @@ def _hashes(values: list[bytes | str]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches cut so that their texts stay below ``CHUNK_BYTES``, unless a single one is longer."""
+def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Batches cut so that their texts stay below ``size`` bytes, unless a single one is longer."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False).astype(np.int64))
         at = 0
         while at < len(batch):
             before = ends[at - 1] if at else 0
-            until = max(at + 1, int(np.searchsorted(ends, before + CHUNK_BYTES, "right")))
+            until = max(at + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(at, until - at)
             at = until
 
@@ -138,7 +140,7 @@ def _read(batch: pa.RecordBatch) -> _Words:
 
 def _count_by_hash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counters above zero, packed by slice: their places in it and what they count."""
-    for batch in _chunks(batches):
+    for batch in _chunks(batches, COUNTED_BYTES):
         words = _read(batch)
         pairs, follows = words.pairs()
         counter, count = np.unique(np.concatenate([_counter(words.hashed), _counter(pairs[follows])]), return_counts=True)
@@ -232,7 +234,7 @@ def _phrases(marks: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, spread = marks.value
-        for batch in _chunks(batches):
+        for batch in _chunks(batches, CHUNK_BYTES):
             words = _read(batch)
             if not len(words.piece):
                 continue
