@@ -122,6 +122,11 @@ def integer_field(v: Column, field: str, type_name: str = "int") -> Column:
     return F.when(is_number, exact).try_cast("long").try_cast(type_name)
 
 
+def boolean_field(v: Column, field: str) -> Column:
+    """A JSON true or false; any other kind is NULL."""
+    return F.when(_kind(v, field) == "BOOLEAN", F.try_variant_get(v, f"$.{field}", "boolean"))
+
+
 def instant_field(v: Column, field: str) -> Column:
     """An ISO-8601 instant written as a JSON string, cut to milliseconds."""
     text = string_field(v, field)

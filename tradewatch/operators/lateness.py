@@ -23,13 +23,13 @@ from tradewatch.config import DEFAULTS
 from tradewatch.operators.joins import join_summary
 
 
-def closing_times(
+def closing_marks(
     rows: DataFrame, arrival: str, event: str, delays: Sequence[float] = (5.0,), size: str = DEFAULTS.window
 ) -> DataFrame:
-    """``(delay_seconds, window_start, closed_at)`` for every window that holds a row.
+    """``(delay_seconds, window_start, closed_at)``: the first arrival that closes this window itself.
 
-    ``closed_at`` is NULL for a window that nothing closes. Rows with a NULL
-    event time or arrival close none.
+    Every window that holds a row has a mark, NULL if nothing closes it itself. Marks of
+    several sets of rows can be put together with ``first_marks``.
     """
     delay = F.make_dt_interval(secs=F.col("delay_seconds"))
     micro = F.expr("INTERVAL 0.000001 SECOND")
@@ -51,11 +51,30 @@ def closing_times(
             )
         ),
     )
-    first = marks.groupBy("delay_seconds", "window_start").agg(F.min("closed_at").alias("closed_at"))
+    return first_marks(marks)
+
+
+def first_marks(marks: DataFrame) -> DataFrame:
+    return marks.groupBy("delay_seconds", "window_start").agg(F.min("closed_at").alias("closed_at"))
+
+
+def closed_by(marks: DataFrame) -> DataFrame:
+    """Each window's closing moment: what closes a window closes all before it."""
     from_latest = Window.partitionBy("delay_seconds").orderBy(F.desc("window_start")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    return first.withColumn("closed_at", F.min("closed_at").over(from_latest))
+    return marks.withColumn("closed_at", F.min("closed_at").over(from_latest))
+
+
+def closing_times(
+    rows: DataFrame, arrival: str, event: str, delays: Sequence[float] = (5.0,), size: str = DEFAULTS.window
+) -> DataFrame:
+    """``(delay_seconds, window_start, closed_at)`` for every window that holds a row.
+
+    ``closed_at`` is NULL for a window that nothing closes. Rows with a NULL
+    event time or arrival close none.
+    """
+    return closed_by(closing_marks(rows, arrival, event, delays, size))
 
 
 def with_lateness(keyed: DataFrame, closings: DataFrame, arrival: str) -> DataFrame:

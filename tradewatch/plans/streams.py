@@ -15,6 +15,7 @@ from tradewatch.plans import tables
 from tradewatch.schemas import ANOMALY_POINT, FLAGGED_COLUMNS, STAT_COLUMNS, TOPIC_RECORD, TRADE_POINT
 from tradewatch.sources import store, topics
 from tradewatch.streaming import live
+from tradewatch.streaming.labelling import LabelOptions, start_labelling
 from tradewatch.streaming.live import POSITION, Run, RunOptions
 
 TRADE_POINT_COLUMNS = POSITION + ["_time", "ticker", "event_type", "price", "volume"]
@@ -39,11 +40,11 @@ def run_to_end(queries) -> None:
     live._await(queries, RunOptions())
 
 
-def read_labelled(spark: SparkSession, path: str) -> DataFrame:
+def read_labelled(spark: SparkSession, path: str, with_late: bool = False) -> DataFrame:
     """Labelled messages written by the detector, decoded by the labelled
     schema and keyed by the position of the trade message they label."""
     decoded = topics.decode_flagged_messages(topics.read_topic(spark, path))
-    return decoded.select(*POSITION, *FLAGGED_COLUMNS)
+    return decoded.select(*POSITION, *FLAGGED_COLUMNS, *(["is_late"] if with_late else []))
 
 
 def stream_window_stats(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -62,6 +63,36 @@ def stream_detect_anomalies(spark: SparkSession, folder: str, root: str | None =
     return read_labelled(spark, run.output)
 
 
+def _label(spark: SparkSession, topic: topics.Topic, root: str, options: LabelOptions, input_ends: bool) -> str:
+    run = Run(root)
+    labeller, query = start_labelling(spark, topic, run, options)
+    run_to_end([query])
+    if input_ends:
+        labeller.close_open_windows()
+    else:
+        labeller.settle()
+    return run.output
+
+
+def score_late_trades(spark: SparkSession, topic: topics.Topic, root: str) -> DataFrame:
+    """Labels the late trades among the messages of ``topic`` not yet processed under
+    ``root``, and returns all late trades labelled there so far."""
+    return read_labelled(spark, _label(spark, topic, root, LabelOptions(late_only=True), input_ends=False))
+
+
+def stream_score_late_trades(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The trades that the live detector drops as late, labelled against the
+    statistics of the on-time trades of their window."""
+    return score_late_trades(spark, _trade_topic(folder), live._run(spark, root, "late_labels").root)
+
+
+def stream_label_every_trade(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Live detection that leaves no trade out: on-time trades when their window closes,
+    late ones against its statistics, and the last windows once input has ended."""
+    root = live._run(spark, root, "all_labels").root
+    return read_labelled(spark, _label(spark, _trade_topic(folder), root, LabelOptions(), input_ends=True), with_late=True)
+
+
 def store_trade_points(spark: SparkSession, topic: topics.Topic | live.DecodedTrades, root: str) -> DataFrame:
     """Runs the raw writer over the messages of ``topic`` not yet processed
     under ``root`` and returns every point stored there so far.

@@ -176,7 +176,7 @@ def with_object(messages: DataFrame) -> DataFrame:
 def _decoded(messages: DataFrame, flagged: bool) -> DataFrame:
     obj = with_object(messages)
     v = F.col("_obj")
-    cols = decode.trade_fields(v) + (decode.stat_fields(v) if flagged else [])
+    cols = decode.trade_fields(v) + (decode.stat_fields(v) + [decode.boolean_field(v, "is_late").alias("is_late")] if flagged else [])
     # The fields are read inside a generator over the parsed object. A filter
     # on a decoded column (ticker IS NOT NULL, say) cannot move below a
     # generator, whereas below a plain projection it would carry its own copy

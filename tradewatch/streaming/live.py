@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -109,9 +109,10 @@ def flag_plan(trades: DataFrame, columns: list[str], size: str = DEFAULTS.window
     return flat.withColumn("anomaly_flag", labels.classify(deviations=deviations))
 
 
-def labelled_messages(flagged: DataFrame) -> DataFrame:
+def labelled_messages(flagged: DataFrame, late: Column | None = None) -> DataFrame:
     """Labelled trades as the detection sink's messages: an eleven-key JSON
-    value, keyed by the position of the trade message it labels.
+    value, keyed by the position of the trade message it labels. A twelfth key,
+    ``is_late``, tells ``late`` if that is given.
 
     The rows have a topic's columns, so that written as Parquet they are one.
     They take over the partition and offset of the trade message.
@@ -120,6 +121,7 @@ def labelled_messages(flagged: DataFrame) -> DataFrame:
         [(c, F.col(c)) for c in ["ticker", "price", "volume", "event_type", "trader_id"]]
         + [("timestamp", encode.format_utc(F.col("timestamp"), encode.ISO_SPACE_FORMAT))]
         + [(c, F.col(c)) for c in STAT_COLUMNS + ["anomaly_flag"]]
+        + ([] if late is None else [("is_late", late)])
     )
     return flagged.select(
         F.concat_ws(":", F.col("partition").cast("string"), F.col("offset").cast("string"))
