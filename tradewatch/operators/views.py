@@ -88,3 +88,24 @@ def narrow_labels(table: DataFrame, labels=TRUE_ANOMALIES) -> DataFrame:
 def row_count(table: DataFrame) -> DataFrame:
     """One row holding the table's row count (zero when empty)."""
     return table.agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def chart_outline(series: DataFrame, start: dt.datetime, end: dt.datetime, width: int) -> DataFrame:
+    """Of each series and pixel column, the first, last, lowest and highest point; a line through them looks the same.
+
+    Among equal values the earliest counts. ``series`` has one row per side, ticker and time, all within the range.
+    """
+    first, last = (F.unix_micros(F.lit(t)).cast("decimal(20,0)") for t in (start, end))
+    micros = F.unix_micros("_time").cast("decimal(20,0)") - first
+    column = F.call_function("div", micros * F.lit(width), last - first).cast("int")
+    point = F.struct("_time", "_value")
+    by_value = F.struct("_value", "_time")
+    kept = series.withColumn("pixel_column", column).groupBy("event_type", "ticker", "pixel_column").agg(
+        F.min(point).alias("first"),
+        F.max(point).alias("last"),
+        F.min(by_value).alias("low"),
+        F.max_by(point, F.struct("_value", -F.unix_micros("_time"))).alias("high"),
+    )
+    low = F.struct(F.col("low._time").alias("_time"), F.col("low._value").alias("_value"))
+    shown = F.array_distinct(F.array("first", "last", low, "high"))
+    return kept.select("event_type", "ticker", F.inline(shown), "pixel_column")

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from tradewatch.config import DEFAULTS, run_folder
 from tradewatch.functions import encode
-from tradewatch.operators import detection, points, views
+from tradewatch.operators import detection, incidents, points, rollups, views
+from tradewatch.operators.positions import group_lag
 from tradewatch.plans import tables
 from tradewatch.schemas import FLAGGED_COLUMNS, STAT_COLUMNS, TRADE_COLUMNS
 from tradewatch.sources import store, topics
+from tradewatch.sources.versions import VersionedTable
 
 LOG_COLUMNS = ["seq"] + TRADE_COLUMNS
 MESSAGE_COLUMNS = ["partition", "offset"] + TRADE_COLUMNS
@@ -268,27 +270,34 @@ def backfill_anomaly_points(spark, folder, out: str | None = None):
     return store.read_points(spark, f"{out}/points", schema=pts.schema)
 
 
-def rebuild_anomaly_points(spark, folder, out: str | None = None):
-    """Stores one anomaly_events point per trade of the labelled topic, as a table
-    that replaces the stored points, and returns them.
+def labelled_trades(messages: DataFrame) -> DataFrame:
+    """One anomaly_events point per trade of the labelled topic.
 
     A detection job that was submitted twice labels trades twice. Messages whose
     six trade columns agree, NULL trader ids included, are one trade; its latest
     message gives the whole point. Rejected messages and those without a time
-    give none. The table is a new one: readers switch to it once it is complete,
-    and a table that already lies at ``out`` is never touched.
+    give none.
     """
-    accepted = topics.accepted(topics.split_flagged_messages(_anomaly_messages(spark, folder)))
+    accepted = topics.accepted(topics.split_flagged_messages(messages))
     latest = F.struct("arrival", "partition", "offset", *STAT_COLUMNS, "anomaly_flag")
     trades = accepted.where(F.col("timestamp").isNotNull()).groupBy(*TRADE_COLUMNS).agg(
         F.max_by(latest, F.struct("arrival", "partition", "offset")).alias("latest")
     )
-    pts = points.anomaly_points(
-        trades.select(*TRADE_COLUMNS, "latest.*"), F.col("timestamp"), keep=["partition", "offset"]
-    )
-    out = out or run_folder(spark, "rebuilt_points")
-    store.write_points(pts, out, mode="error")
-    return store.read_points(spark, out, schema=pts.schema)
+    return points.anomaly_points(trades.select(*TRADE_COLUMNS, "latest.*"), F.col("timestamp"), keep=["partition", "offset"])
+
+
+def rebuild_anomaly_points(spark, folder, out: str | None = None):
+    """Replaces the stored labelled points by one point per trade of the labelled topic, and returns them.
+
+    The points are a versioned table at ``out``: readers see the old points until the new
+    ones are complete. Running the job again leaves the same points.
+    """
+    table = VersionedTable(spark, out or run_folder(spark, "rebuilt_points"))
+    pts = labelled_trades(_anomaly_messages(spark, folder))
+    before = table.current()
+    dated = pts.withColumn(store.DATE_COLUMN, store.utc_date(F.col("_time")))
+    after = table.commit(before, table.write(dated, store.DATE_COLUMN), before.notes)
+    return table.read(pts.schema, at=after)
 
 
 def _trade_points(spark, folder):
@@ -452,3 +461,38 @@ def end_to_end_anomaly_table(spark, folder, as_of=None, lookback=LOOKBACK, out:
     stored = store.read_points_between(spark, f"{out}/points", start, end, pts.schema)
     in_range = stored.where(F.col("price").isNotNull())
     return in_range.select("partition", "offset", "_time", "ticker", "event_type", "anomaly_flag", "price")
+
+
+# Consumer groups
+
+def consumer_group_lag(spark, folder):
+    """How far each consumer group is behind on each partition of the trade topic."""
+    messages = tables.table(spark, folder, tables.TRADE_MESSAGES).select("partition", "offset", "timestamp")
+    lag = group_lag(messages, tables.table(spark, folder, tables.GROUP_COMMITS))
+    return lag.select("group_id", "partition", "start_offset", "end_offset", "unread", "oldest_unread")
+
+
+# Bars, incidents and audits
+
+def trade_rollups(spark, folder, out: str | None = None):
+    """Minute, hour and day bars of the archive. With ``out``, its trades are added to the bars stored there."""
+    bars = VersionedTable(spark, out or run_folder(spark, "bars"))
+    rollups.add_trades(bars, _log(spark, folder))
+    return rollups.read_bars(bars)
+
+
+def anomaly_incidents(spark, folder, gap: dt.timedelta = incidents.GAP):
+    """Each ticker's labelled anomalies gathered into incidents, for a person to review."""
+    points_once = labelled_trades(_anomaly_messages(spark, folder))
+    return incidents.gather(views.narrow_labels(points_once), gap)
+
+
+def audit_stored_labels(spark, folder):
+    """Trades of the topic whose stored label is missing, wrong or repeated, and labels without a trade."""
+    flagged = flag_message_history(spark, folder).select("partition", "offset", "anomaly_flag")
+    return incidents.label_problems(flagged, tables.table(spark, folder, tables.LABEL_WRITES))
+
+
+def price_chart_outline(spark, folder, start: dt.datetime, end: dt.datetime, width: int = 1000):
+    """Price series over a long range, thinned to what a chart of ``width`` pixel columns can show."""
+    return views.chart_outline(price_series_between(spark, folder, start, end), start, end, width)

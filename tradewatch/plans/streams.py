@@ -8,13 +8,15 @@ committed to its sink. Run with a processing-time trigger instead
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tradewatch.plans import tables
 from tradewatch.schemas import ANOMALY_POINT, FLAGGED_COLUMNS, STAT_COLUMNS, TOPIC_RECORD, TRADE_POINT
 from tradewatch.sources import store, topics
-from tradewatch.streaming import live
+from tradewatch.streaming import live, merging
 from tradewatch.streaming.labelling import LabelOptions, start_labelling
 from tradewatch.streaming.live import POSITION, Run, RunOptions
 
@@ -93,6 +95,32 @@ def stream_label_every_trade(spark: SparkSession, folder: str, root: str | None
     return read_labelled(spark, _label(spark, _trade_topic(folder), root, LabelOptions(), input_ends=True), with_late=True)
 
 
+def merge_trade_points(spark: SparkSession, topic: topics.Topic, root: str) -> DataFrame:
+    """Merges the messages of ``topic`` not yet processed under ``root`` into the points stored there."""
+    run = Run(root)
+    run_to_end([merging.start_merged_points(spark, topic, run)])
+    return merging.merged_points(spark, run.output).select(*TRADE_POINT_COLUMNS)
+
+
+def stream_merged_points(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The raw points of the trade topic, kept merged while messages arrive: one per ticker, side and time."""
+    return merge_trade_points(spark, _trade_topic(folder), live._run(spark, root, "merged_points").root)
+
+
+def store_group_points(spark: SparkSession, topic: topics.Topic, commits: DataFrame, root: str) -> DataFrame:
+    """Stores points from where ``topic.group`` committed last; returns all points stored under ``root``."""
+    run = Run(root)
+    run_to_end([merging.start_group_writer(spark, topic, commits, run)])
+    return merging.group_points(spark, run.output).select(*TRADE_POINT_COLUMNS)
+
+
+def resume_from_group_offsets(spark: SparkSession, folder: str, group: str = "event-writer-group", root: str | None = None) -> DataFrame:
+    """The raw writer without its own progress: it goes on from the positions its consumer group committed."""
+    topic = replace(_trade_topic(folder), group=group)
+    commits = tables.table(spark, folder, tables.GROUP_COMMITS)
+    return store_group_points(spark, topic, commits, live._run(spark, root, "group_points").root)
+
+
 def store_trade_points(spark: SparkSession, topic: topics.Topic | live.DecodedTrades, root: str) -> DataFrame:
     """Runs the raw writer over the messages of ``topic`` not yet processed
     under ``root`` and returns every point stored there so far.

@@ -11,6 +11,8 @@ TRADE_MESSAGES = "trade_messages"
 ANOMALY_MESSAGES = "anomaly_messages"
 TRADE_POINTS = "trade_points"
 ANOMALY_POINTS = "anomaly_points"
+LABEL_WRITES = "label_writes"
+GROUP_COMMITS = "group_commits"
 
 
 ALL_TABLES = [TRADE_LOG, TRADE_MESSAGES, ANOMALY_MESSAGES, TRADE_POINTS, ANOMALY_POINTS]
