@@ -243,3 +243,17 @@ def test_flagged_json_round_trip(spark, data_dir):
     back = topics.decode_flagged_messages(msgs).select(F.col("offset").alias("seq"), *FLAGGED_COLUMNS)
     want = flagged.select("seq", *FLAGGED_COLUMNS)
     assert sorted(back.collect(), key=str) == sorted(want.collect(), key=str)
+
+
+def test_strings_that_look_like_numbers_stay_strings(spark):
+    # Values made up for the test: text like the marks that the reader uses, escapes and empty strings.
+    text = '{"a": "number as written: 5", "n5": "n5", "s": "", "q": "\\"n5\\" \\\\", "x": [1.50, "n1", "s", {"s1": -2e3}], "": null}'
+    rows = spark.createDataFrame([(None, text.encode(), "t", 0, 0, None, 0)], TOPIC_RECORD)
+    got = {r.field: r.json_value for r in topics.message_fields(rows).collect()}
+    assert got == {"a": '"number as written: 5"', "n5": '"n5"', "s": '""', "q": '"\\"n5\\" \\\\"', "x": '[1.50,"n1","s",{"s1":-2e3}]', "": "null"}
+
+
+def test_times_may_have_any_number_of_digits(spark):
+    text = '{"timestamp": "2026-03-02T10:00:00.123999999999999999Z"}'
+    rows = spark.createDataFrame([(None, text.encode(), "t", 0, 0, None, 0)], TOPIC_RECORD)
+    assert topics.decode_trade_messages(rows).selectExpr("unix_micros(timestamp) % 1000000").first()[0] == 123000

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.helpers import at
 from tradewatch.operators import detection, points
-from tradewatch.plans import batch, streams
+from tradewatch.plans import batch, streams, tables
 from tradewatch.sources import topics
+from tradewatch.streaming import live
 
 
 def label(price, volume, prices, volumes):
@@ -90,3 +91,19 @@ def test_point_store_and_fan_out_match_batch_detection(spark, data_dir, scratch)
     want = everything.where(closed).select(F.col("timestamp").alias("_time"), *columns)
     assert stored.where("_measurement = 'anomaly_events'").select(want.columns).exceptAll(want).count() == 0
     assert streams.stream_point_store(spark, folder, f"{scratch}/store").count() == sum(counts.values())
+
+
+def test_labels_sent_again_give_no_second_point(spark, data_dir, scratch):
+    """As after a failure of a detector on Kafka: the same messages once more, at later offsets."""
+    labelled = f"{scratch}/labelled"
+    streams.run_to_end(live.start_detection(spark, tables.trade_topic(f"{data_dir}/sf0.001"), live.Run(f"{scratch}/detect")))
+    sent = spark.read.parquet(f"{scratch}/detect/output")
+    sent.write.parquet(labelled)
+    run = live.Run(f"{scratch}/points")
+    for repeat in range(2):
+        streams.run_to_end(live.start_anomaly_points(spark, topics.Topic(labelled, "stock_anomalies"), run, once_within="1 hour"))
+        again = sent.withColumn("offset", F.col("offset") + 1_000_000)
+        again.write.mode("append").parquet(labelled)
+    stored = spark.read.parquet(run.output)
+    complete = topics.accepted(topics.split_flagged_messages(sent)).count()
+    assert stored.count() == complete > 1000

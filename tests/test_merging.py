@@ -1,5 +1,6 @@
 """Merged points and consumer groups' positions, against plain Python over the same messages."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -37,7 +38,7 @@ def deliveries(spark, small, location, parts=3):
 def test_merged_points_are_the_latest_writes(spark, small, writes, scratch):
     latest = {}
     for order, key, fields in sorted(writes):
-        latest[key] = (*order[1:], *key, *fields)
+        latest[key] = (*key, *fields, *order[1:])
     want = sorted(latest.values(), key=str)
     assert len(want) < len(writes)
     assert rows(streams.stream_merged_points(spark, small)) == want
@@ -51,6 +52,15 @@ def test_merged_points_are_the_latest_writes(spark, small, writes, scratch):
     assert rows(streams.merge_trade_points(spark, topic, f"{scratch}/run")) == want
 
 
+def test_a_short_range_opens_few_files(spark, small, writes, scratch):
+    whole = streams.stream_merged_points(spark, small, root=scratch)
+    start, end = (dt.datetime(2026, 3, 2, 2, m, tzinfo=dt.timezone.utc) for m in (5, 35))
+    view = merging.merged_points(spark, f"{scratch}/output", start, end)
+    want = whole.where(F.col("_time").between(F.lit(start), F.lit(end - dt.timedelta(microseconds=1))))
+    assert rows(view.select(*whole.columns)) == rows(want) != []
+    assert len(view.inputFiles()) < 0.2 * len(merging.merged_points(spark, f"{scratch}/output").inputFiles())
+
+
 def plain_starts(messages, commits, group):
     starts = {}
     for partition in {m.partition for m in messages}:

@@ -18,7 +18,7 @@ _NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 _NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # ISO-8601 instant: date, 'T' or space, clock with optional fraction, then 'Z'
 # or a numeric offset.
-_ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+_ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 
 def value_text(value: Column) -> Column:
@@ -59,23 +59,33 @@ def parse_object(value: Column) -> Column:
     return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
-# Put before a number's own text while it is parsed as a string.
-_NUMBER = "number as written: "
-_STRING_OR_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][0-9.eE+-]*+)'
+_STRING_OR_NUMBER = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][0-9.eE+-]*+)'
 
 
 def parse_with_number_text(value: Column) -> Column:
-    """A message known to be JSON, with each number as a string that ``written_json`` turns back."""
-    # Control characters can't stand in JSON, so they can mark the numbers: a
-    # string comes out with two marks behind it, a number between two.
-    marked = F.regexp_replace(value.cast("string"), _STRING_OR_NUMBER, "$1\x01$2\x01")
-    quoted = F.regexp_replace(F.replace(marked, F.lit("\x01\x01"), F.lit("")), "\x01([^\x01]+)\x01", f'"{_NUMBER}$1"')
-    return F.try_parse_json(quoted)
+    """A message known to be JSON, with each number as a string of its digits.
+
+    So that the two stay apart, ``n`` stands before a number's text and ``s`` before that of
+    a string, keys included. ``written_json`` takes both away again.
+    """
+    # Control characters can't stand in JSON, so they can mark the places: a string comes
+    # out as \x02..."\x01\x01 and a number as \x02\x01...\x01.
+    marked = F.regexp_replace(value.cast("string"), _STRING_OR_NUMBER, "\x02$1\x01$2\x01")
+    strings = F.replace(marked, F.lit("\x01\x01"), F.lit(""))
+    numbers = F.regexp_replace(strings, "\x02\x01([^\x01]+)\x01", '"n$1"')
+    return F.try_parse_json(F.replace(numbers, F.lit("\x02"), F.lit('"s')))
+
+
+def written_key(key: Column) -> Column:
+    """A key of an object from ``parse_with_number_text``, as sent."""
+    return F.substring(key, 2, 1 << 30)
 
 
 def written_json(v: Column) -> Column:
     """Compact JSON text of a value from ``parse_with_number_text``, its numbers as sent."""
-    return F.regexp_replace(F.to_json(v), f'"{_NUMBER}([^"]*)"', "$1")
+    # Only a quote that opens a string has no backslash before it and a letter behind it.
+    numbers = F.regexp_replace(F.to_json(v), r'(?<!\\)"n([^"]*)"', "$1")
+    return F.regexp_replace(numbers, r'(?<!\\)"s', '"')
 
 
 def _kind(v: Column, field: str) -> Column:
@@ -130,7 +140,8 @@ def boolean_field(v: Column, field: str) -> Column:
 def instant_field(v: Column, field: str) -> Column:
     """An ISO-8601 instant written as a JSON string, cut to milliseconds."""
     text = string_field(v, field)
-    parsed = F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp"))
+    micros = F.regexp_replace(text, r"(\.[0-9]{6})[0-9]+", "$1")  # Spark reads no more than nine digits
+    parsed = F.when(text.rlike(_ISO_INSTANT), micros.try_cast("timestamp"))
     return F.date_trunc("millisecond", parsed)
 
 

@@ -8,13 +8,18 @@ when they are read.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tradewatch.functions import labels
 from tradewatch.operators.detection import keyed_trades, window_start
+from tradewatch.operators.joins import join_summary
+from tradewatch.schemas import STAT_COLUMNS
 from tradewatch.sources.store import utc_date
 from tradewatch.sources.versions import Snapshot, VersionedTable
 
@@ -71,17 +76,41 @@ def add_trades(bars: VersionedTable, trades: DataFrame) -> Snapshot:
     return bars.fold(minute_bars(trades).select(*MINUTE_BAR.names), utc_date(F.col("window_start")).cast("string"), merge_bars)
 
 
-def read_bars(bars: VersionedTable) -> DataFrame:
-    """The bars of all sizes, with means and population deviations."""
-    levels = [bars.read(MINUTE_BAR)]
-    for size in SIZES[1:]:
-        levels.append(merge_bars(levels[-1].withColumn("window_start", window_start(F.col("window_start"), size))))
-    sized = [level.withColumn("window_size", F.lit(size)) for level, size in zip(levels, SIZES)]
+def deviation(moments: str) -> Column:
+    """The population deviation of the values behind a column of moments; NULL if there are none."""
+    n, squares = F.col(f"{moments}.n"), F.col(f"{moments}.squares")
+    return F.when(n > 0, F.sqrt(squares / n))
+
+
+def larger_bars(minutes: DataFrame, sizes: Sequence[str] = SIZES) -> dict[str, DataFrame]:
+    """The bars by size, each made of those of the size before; ``sizes`` starts with the bars' own and must nest."""
+    levels = {sizes[0]: minutes}
+    for before, size in pairwise(sizes):
+        levels[size] = merge_bars(levels[before].withColumn("window_start", window_start(F.col("window_start"), size)))
+    return levels
+
+
+def bar_stats() -> list[Column]:
+    """The four window statistics, from the moments that a bar keeps."""
+    return [F.col("price.mean").alias("avg_price"), deviation("price").alias("price_std"), F.col("volume.mean").alias("avg_volume"), deviation("volume").alias("vol_std")]
 
-    def deviation(m: str) -> Column:
-        return F.when(F.col(f"{m}.n") > 0, F.sqrt(F.col(f"{m}.squares") / F.col(f"{m}.n")))
 
+def read_bars(bars: VersionedTable) -> DataFrame:
+    """The bars of all sizes, with means and population deviations."""
+    sized = [level.withColumn("window_size", F.lit(size)) for size, level in larger_bars(bars.read(MINUTE_BAR)).items()]
     return reduce(DataFrame.unionByName, sized).select(
-        "window_size", *KEYS, "trades", F.col("first.price").alias("open"), "high", "low", F.col("last.price").alias("close"), "traded_volume",
-        F.col("price.mean").alias("avg_price"), deviation("price").alias("price_std"), F.col("volume.mean").alias("avg_volume"), deviation("volume").alias("vol_std"),
+        "window_size", *KEYS, "trades", F.col("first.price").alias("open"), "high", "low", F.col("last.price").alias("close"), "traded_volume", *bar_stats()
     )
+
+
+def label_counts_by_size(trades: DataFrame, minutes: DataFrame, sizes: Sequence[str] = SIZES) -> DataFrame:
+    """Label totals per window size, with all statistics from ``minutes``, the minute bars of the same trades.
+
+    The trades are read once and labelled for every size in that pass.
+    """
+    labelled = keyed_trades(trades, F.lit(None)).select("ticker", "timestamp", "price", "volume")
+    for i, (size, level) in enumerate(larger_bars(minutes, sizes).items()):
+        stats = join_summary(labelled.withColumn("window_start", window_start(F.col("timestamp"), size)), level.select(*KEYS, *bar_stats()), KEYS)
+        labelled = stats.withColumn(f"label_{i}", labels.classify()).drop("window_start", *STAT_COLUMNS)
+    each = F.array(*[F.struct(F.lit(size).alias("window_size"), F.col(f"label_{i}").alias("anomaly_flag")) for i, size in enumerate(sizes)])
+    return labelled.select(F.inline(each)).groupBy("window_size", "anomaly_flag").agg(F.count("*").alias("trades"))

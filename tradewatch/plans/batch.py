@@ -85,18 +85,13 @@ def label_rate_by_ticker_hour(spark, folder):
     return detection.label_rates(flag_trades(spark, folder), "1 hour")
 
 
-WINDOW_SIZES = ("1 minute", "1 hour", "1 day")
-
-
-def label_counts_by_window(spark, folder, sizes=WINDOW_SIZES):
-    """Label totals for several window sizes, to choose one that suits the data."""
-    out = None
-    for size in sizes:
-        counts = detection.label_counts(
-            flag_trades(spark, folder, size=size).withColumn("window_size", F.lit(size)), ["window_size"]
-        )
-        out = counts if out is None else out.unionByName(counts)
-    return out
+def label_counts_by_window(spark, folder, sizes=rollups.SIZES):
+    """Label totals for several window sizes, to choose one that suits the data.
+
+    Hours and days get their statistics from the minutes' bars, which are stored once.
+    """
+    log = _log(spark, folder)
+    return rollups.label_counts_by_size(log, store.stored(rollups.minute_bars(log), "minute-bars"), sizes)
 
 
 def score_late_trades(spark, folder):

@@ -57,11 +57,18 @@ def stream_window_stats(spark: SparkSession, folder: str, root: str | None = Non
     return spark.read.parquet(run.output).select("ticker", "window_start", *STAT_COLUMNS)
 
 
+def _decoded_once(spark: SparkSession, folder: str, root: str) -> live.DecodedTrades:
+    """The trade topic, read and parsed once for all jobs that follow."""
+    once = Run(f"{root}/decoded")
+    run_to_end(live.start_decoding(spark, _trade_topic(folder), once))
+    return live.DecodedTrades(once.output)
+
+
 def stream_detect_anomalies(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The live detector over the trade topic; returns the labelled messages
     it wrote, decoded, with the position of each trade."""
     run = live._run(spark, root, "detect")
-    run_to_end(live.start_detection(spark, _trade_topic(folder), run))
+    run_to_end(live.start_detection(spark, _decoded_once(spark, folder, run.root), run))
     return read_labelled(spark, run.output)
 
 
@@ -99,7 +106,7 @@ def merge_trade_points(spark: SparkSession, topic: topics.Topic, root: str) -> D
     """Merges the messages of ``topic`` not yet processed under ``root`` into the points stored there."""
     run = Run(root)
     run_to_end([merging.start_merged_points(spark, topic, run)])
-    return merging.merged_points(spark, run.output).select(*TRADE_POINT_COLUMNS)
+    return merging.merged_points(spark, run.output).select("_time", "ticker", "event_type", "price", "volume", *POSITION)
 
 
 def stream_merged_points(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -177,9 +184,8 @@ def stream_fan_out(spark: SparkSession, folder: str, root: str | None = None) ->
 
 def _detect_and_store(spark: SparkSession, folder: str, root: str) -> tuple[DataFrame, topics.Topic]:
     """The stored stock_events points, and the topic that detection labelled trades on."""
-    once, detect, points = (Run(f"{root}/{name}") for name in ("decoded", "detect", "points"))
-    run_to_end(live.start_decoding(spark, _trade_topic(folder), once))
-    decoded = live.DecodedTrades(once.output)
+    detect, points = (Run(f"{root}/{name}") for name in ("detect", "points"))
+    decoded = _decoded_once(spark, folder, root)
     run_to_end(live.start_detection(spark, decoded, detect) + live.start_trade_points(spark, decoded, points))
     stored = store.read_points(spark, points.output, schema=_stored_schema(TRADE_POINT)).select(*TRADE_POINT_COLUMNS)
     return stored, topics.Topic(detect.output, "stock_anomalies")
@@ -195,6 +201,6 @@ def stream_point_store(spark: SparkSession, folder: str, root: str | None = None
     root = live._run(spark, root, "point_store").root
     stored, labelled = _detect_and_store(spark, folder, root)
     anomalies = Run(f"{root}/anomaly_points")
-    run_to_end(live.start_anomaly_points(spark, labelled, anomalies))
+    run_to_end(live.start_anomaly_points(spark, labelled, anomalies, once_within="1 hour"))
     points = store.read_points(spark, anomalies.output, schema=_stored_schema(ANOMALY_POINT))
     return store.both_measurements(stored, points)

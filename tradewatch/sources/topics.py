@@ -266,5 +266,5 @@ def message_fields(messages: DataFrame) -> DataFrame:
     written = F.when(F.col("_obj").isNotNull(), decode.parse_with_number_text(F.col("value")))
     as_map = F.try_variant_get(written, "$", "map<string,variant>")
     return obj.select("partition", "offset", F.explode(as_map).alias("field", "_v")).select(
-        "partition", "offset", "field", decode.written_json(F.col("_v")).alias("json_value")
+        "partition", "offset", decode.written_key(F.col("field")).alias("field"), decode.written_json(F.col("_v")).alias("json_value")
     )

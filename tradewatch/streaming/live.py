@@ -297,12 +297,26 @@ def start_trade_points(spark: SparkSession, topic: topics.Topic | DecodedTrades,
     ]
 
 
+def _first_by_key(messages: DataFrame, within: str) -> DataFrame:
+    own = F.concat_ws(":", F.lit("no key"), F.col("partition").cast("string"), F.col("offset").cast("string"))
+    keyed = messages.withColumn("trade", F.coalesce(F.col("key").cast("string"), own))
+    return keyed.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(["trade"]).drop("trade")
+
+
 def start_anomaly_points(spark: SparkSession, topic: topics.Topic, run: Run,
                          arrival_time: bool = False,
-                         options: RunOptions = RunOptions()) -> list[StreamingQuery]:
+                         options: RunOptions = RunOptions(), once_within: str | None = None) -> list[StreamingQuery]:
     """The labelled writer: labelled messages as anomaly_events points with
-    defaults filled, partitioned by UTC date; rejects to quarantine."""
-    split = topics.split_flagged_messages(topics.stream_topic(spark, topic, options.max_per_trigger))
+    defaults filled, partitioned by UTC date; rejects to quarantine.
+
+    A detector on Kafka sends a batch again after a failure. With ``once_within``, such as
+    "1 hour", messages for the same trade that come within that time give one point. The
+    message key names the trade; messages without key are all kept.
+    """
+    messages = topics.stream_topic(spark, topic, options.max_per_trigger)
+    if once_within:
+        messages = _first_by_key(messages, once_within)
+    split = topics.split_flagged_messages(messages)
     if not arrival_time:
         split = split.withColumn(
             "reason",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +12,7 @@ from pyspark.sql.types import StructType
 from tradewatch.functions.encode import format_utc
 from tradewatch.operators import points
 from tradewatch.operators.positions import latest_commits, start_offset, topic_bounds
+from tradewatch.operators.views import time_range
 from tradewatch.schemas import TOPIC_RECORD, TRADE_POINT
 from tradewatch.sources import topics
 from tradewatch.sources.versions import VersionedTable
@@ -68,9 +71,19 @@ def _arrived(spark: SparkSession, table: VersionedTable, batch: DataFrame, run:
     return arrived
 
 
-def merged_points(spark: SparkSession, location: str) -> DataFrame:
-    """The merged points as of now; they stay those of one version while they are read."""
-    return VersionedTable(spark, location).read(MERGED_POINT)
+def merged_points(spark: SparkSession, location: str, start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
+    """The merged points as of now; they stay those of one version while they are read.
+
+    With ``start`` and ``end``, only points with ``start <= _time < end``; the slices of time
+    outside that range are not opened.
+    """
+    table = VersionedTable(spark, location)
+    if start is None or end is None:
+        return table.read(MERGED_POINT)
+    now = table.current()
+    first, last = (r[0] for r in spark.createDataFrame([(start,), (end,)], "t timestamp").select(time_slice(F.col("t"))).collect())
+    within = {name for name in now.parts if first <= name <= last}
+    return table.read(MERGED_POINT, within, now).where(time_range(F.col("_time"), start, end))
 
 
 # Positions of consumer groups
