@@ -135,6 +135,55 @@ def test_random_strings_are_secrets_and_allowed_forms_are_not(spark):
         assert sum(s.kind == "entropy" for s in r.secret_spans) == texts[r.text], r
 
 
+def test_allowed_parts_dont_hide_what_stands_beside_them(spark):
+    """The strings are made up for the test."""
+    random = "aB3dE5gH7jK9mN1pQ3sT5vW7"
+    texts = {f"EXAMPLE_KEY={random}": 1, f"2024-05-01_{random}": 1, "2024-05-01T10-20-30_2024-05-02": 0, "kQzRtWbXpLmNvCyJhGfDsAeU": 1, "documentGetElementsByClassName": 0,
+             "donaudampfschifffahrtsgesellschaft": 0, "record_550e8400-e29b-41d4-a716-446655440000": 0}
+    for r in secrets.find_secrets(spark.createDataFrame([(t,) for t in texts], "text string")).collect():
+        assert sum(s.kind == "entropy" for s in r.secret_spans) == texts[r.text], r
+
+
+def test_very_long_strings_and_texts_take_seconds(spark):
+    """An embedded image, and a text of made-up secrets, of a megabyte each."""
+    import base64
+    import random
+    import time
+
+    image = base64.b64encode(random.Random(1).randbytes(750_000)).decode()
+    many = "é password=abcdefgh1 " * 48_000
+    began = time.monotonic()
+    got = secrets.redact_documents(spark.createDataFrame([(1, image), (2, many)], "doc_id long, text string").repartition(2))
+    assert {r.doc_id: r.text for r in got.collect()} == {1: "[SECRET]", 2: "é [SECRET] " * 48_000}
+    assert time.monotonic() - began < 150
+
+
+def test_redaction_equals_cutting_by_place(spark):
+    draw = __import__("random").Random(2)
+    rows = []
+    for _ in range(200):
+        text = "".join(draw.choice("abé€😀 ") for _ in range(draw.randrange(1, 400)))
+        places = sorted(sorted(draw.sample(range(len(text) + 1), 2)) for _ in range(draw.choice([0, 1, 5, 150]))) if len(text) > 2 else []
+        rows.append((text, places))
+    got = spark.createDataFrame(rows, "text string, p array<array<long>>").select("text", "p", secrets.redact(
+        F.col("text"), F.transform("p", lambda x: F.struct(x[0].alias("start"), x[1].alias("end")))).alias("safe"))
+    for text, places, safe in got.collect():
+        at, want = 0, ""
+        for start, end in places:
+            if start >= at:
+                want += text[at:start] + secrets.PLACEHOLDER
+            at = max(at, end)
+        assert safe == want + text[at:]
+
+
+def test_columns_with_the_scans_own_names_stay(spark):
+    rows = [(1, "token=abcdefg1 under the mit license", "a", "b", "c", "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, safe_text string, secret_spans string, found string, row string")
+    got = secrets.redact_documents(docs)
+    assert got.columns == docs.columns and got.first() == (1, "[SECRET] under the mit license", "a", "b", "c", "d")
+    assert licenses.find_licenses(docs).first().found == "c"
+
+
 def test_redacted_documents(spark):
     rows = [(1, "a password=abcdefgh1 b", 22), (2, None, None), (3, "clean", 5), (4, f"{HEX} token={HEX}", 70)]
     got = secrets.redact_documents(spark.createDataFrame(rows, "doc_id long, text string, n_chars long"))

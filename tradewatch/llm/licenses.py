@@ -118,7 +118,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     words = docs.select(*columns, F.explode(F.array(joined_words(F.col("text")))).alias("joined_words"))
     joined = F.col("joined_words")
     found = F.struct(phrase_places(joined).alias("phrases"), detections(joined).alias("detections"))
-    return words.select("*", F.explode(F.array(found)).alias("found")).select("*", "found.*").drop("found")
+    return words.select("*", F.inline(F.array(found)))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,27 +15,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewatch.llm.common import whole_text
-from tradewatch.llm.spans import let, matches
+from tradewatch.llm.spans import let, matches, running_sums
 
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ASSIGN_NAMES = r"(?i)password|passwd|secret|token|api_?key"
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{24,}"
-#: Long unbroken strings that hold a digit.
+#: Long unbroken strings.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-HAS_CANDIDATE = r"[0-9][A-Za-z0-9+/_=-]{9}|[A-Za-z0-9+/_=-]{9}[0-9]"
 WINDOW = 20
 #: Characters of each class, and the entropy in bits from which a window of 20 counts as random.
 HEX_CHARACTERS, HEX_ENTROPY = "0123456789abcdef", 3.0
 CODE_CHARACTERS, CODE_ENTROPY = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_=-", 3.7
-#: Forms that are long and varied, yet no secret: record ids, dates with times, alphabets, placeholders.
+#: Letters alone must look more random, and change between small and capital ones as names in programs rarely do.
+LETTERS_ENTROPY, MIXED_CASE = 3.9, "([a-z]+[A-Z]+){5}"
+#: Parts that are long and varied, yet no secret: record ids, dates with times, alphabets, placeholders.
 ALLOWED = (
-    r"^[0-9A-Fa-f]{8}-([0-9A-Fa-f]{4}-){3}[0-9A-Fa-f]{12}$"
-    r"|^[0-9]{4}-[0-9]{2}-[0-9]{2}[T_-]"
-    r"|(?i:abcdefghijkl|0123456789ab|example|placeholder|changeme|your[_-]|x{6})"
-    r"|^[0-9+/_=-]+$|^[A-Za-z+/_=-]+$"
+    r"(?<![0-9A-Za-z])[0-9A-Fa-f]{8}-([0-9A-Fa-f]{4}-){3}[0-9A-Fa-f]{12}(?![0-9A-Za-z])"
+    r"|(?<![0-9])[0-9]{4}-[0-9]{2}-[0-9]{2}([T_-][0-9]{2}([-_]?[0-9]{2}){1,2}(?![0-9]))?"
+    r"|(?i:abcdefghijkl[a-z]*|0123456789(abcdef)?|example|placeholder|changeme|your[_-]|x{6,})"
 )
+#: A string of one of these kinds holds no secret.
+HARMLESS = r"^[0-9+/_=-]+$|^[a-z+/_=-]+$|^[A-Z+/_=-]+$"
 PLACEHOLDER = "[SECRET]"
+#: Spans for which a long text is cut at once.
+CUT = 64
 
 
 def _count_changed(counts: Column, at: Column, by: int) -> Column:
@@ -92,9 +96,7 @@ def window_entropy(value: Column, characters: str, window: int = WINDOW) -> Colu
         F.lit(0.0).alias("sum"),
         F.lit(math.inf).alias("least"),
     )
-    letters = F.transform(
-        F.sequence(F.lit(1), F.length(value)), lambda i: F.instr(F.lit(characters), F.substr(value, i, F.lit(1)))
-    )
+    letters = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(characters), c))
     return let(
         letters,
         lambda places: F.aggregate(F.sequence(F.lit(1), F.size(places)), start, step(places), lambda s: F.log2(width) - s["least"] / width),
@@ -102,10 +104,19 @@ def window_entropy(value: Column, characters: str, window: int = WINDOW) -> Colu
 
 
 def _random_looking(value: Column) -> Column:
-    entropy = F.when(value.rlike("^[0-9a-f]+$"), window_entropy(value, HEX_CHARACTERS) >= HEX_ENTROPY).otherwise(
-        window_entropy(value, CODE_CHARACTERS) >= CODE_ENTROPY
+    code = window_entropy(value, CODE_CHARACTERS)
+    return (
+        F.when(value.rlike(HARMLESS), F.lit(False))
+        .when(value.rlike("^[0-9a-f]+$"), window_entropy(value, HEX_CHARACTERS) >= HEX_ENTROPY)
+        .when(value.rlike("[0-9]"), code >= CODE_ENTROPY)
+        .otherwise(value.rlike(MIXED_CASE) & (code >= LETTERS_ENTROPY))
     )
-    return F.when(value.rlike(ALLOWED), F.lit(False)).otherwise(entropy)
+
+
+def _holds_random(value: Column) -> Column:
+    """Whether something random is left of a string once its allowed parts are taken out."""
+    rest = F.regexp_extract_all(F.regexp_replace(value, ALLOWED, " "), F.lit(CANDIDATE), F.lit(0))
+    return F.exists(rest, _random_looking)
 
 
 def _spans(found: Column, kind: str, order: int) -> Column:
@@ -132,13 +143,13 @@ def secret_spans(text: Column) -> Column:
     text = whole_text(text)
     assign = F.filter(matches(text, ASSIGN), lambda m: F.length(F.regexp_extract(m["value"], ASSIGN, 2)) >= 6)
     access = F.filter(matches(text, ACCESS), lambda m: F.length(m["value"]) >= 20)
-    random = F.filter(matches(text, CANDIDATE), lambda m: _random_looking(m["value"]))
+    random = F.filter(matches(text, CANDIDATE), lambda m: _holds_random(m["value"]))
     return F.array_sort(
         F.concat(
             F.when(text.rlike(ASSIGN_NAMES), _spans(assign, "assign", 0)).otherwise(_none()),
             F.when(text.contains("AKIA"), _spans(access, "access", 1)).otherwise(_none()),
             F.when(text.rlike(HEX), _spans(matches(text, HEX), "hex", 2)).otherwise(_none()),
-            F.when(text.rlike(HAS_CANDIDATE), _spans(random, "entropy", 3)).otherwise(_none()),
+            F.when(text.rlike(CANDIDATE), _spans(random, "entropy", 3)).otherwise(_none()),
         )
     )
 
@@ -161,37 +172,51 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by a placeholder; overlapping spans share one."""
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
-
-    def step(state: Column, s: Column) -> Column:
-        before = F.substr(text, (state["at"] + 1).cast("int"), (s["start"] - state["at"]).cast("int"))
-        marked = F.concat(state["text"], before, F.lit(PLACEHOLDER))
-        return F.struct(
-            F.greatest(state["at"], s["end"]).alias("at"),
-            F.when(s["start"] >= state["at"], marked).otherwise(state["text"]).alias("text"),
-        )
+    """The text with every span replaced by a placeholder; overlapping spans share one.
+
+    The text is first cut at every ``CUT`` spans, since finding a place means walking there
+    from the start of a string.
+    """
 
-    whole = F.aggregate(spans, start, step, lambda s: F.concat(s["text"], F.substr(text, (s["at"] + 1).cast("int"))))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    def pieces(block: Column) -> Column:
+        """The text before each span that doesn't overlap earlier ones, with the placeholder behind it."""
+        begin, end = F.element_at(block, 1)["after"], F.array_max(F.transform(block, lambda s: s["start"]))
+
+        def of(part: Column) -> Column:
+            return F.transform(
+                F.filter(block, lambda s: s["start"] >= s["after"]),
+                lambda s: F.concat(F.substr(part, (s["after"] - begin + 1).cast("int"), (s["start"] - s["after"]).cast("int")), F.lit(PLACEHOLDER)),
+            )
+
+        return let(F.substr(text, (begin + 1).cast("int"), F.greatest(end - begin, F.lit(0)).cast("int")), of)
+
+    ends = F.transform(spans, lambda s: s["end"])
+    placed = F.zip_with(spans, running_sums(ends, F.greatest), lambda s, after: F.struct(s["start"].alias("start"), after.alias("after")))
+    whole = let(
+        placed,
+        lambda all_spans: F.array_join(
+            F.flatten(F.transform(F.sequence(F.lit(0), F.floor((F.size(all_spans) - 1) / CUT).cast("int")), lambda b: pieces(F.slice(all_spans, b * CUT + 1, CUT)))), ""
+        ),
+    )
+    return F.when(F.size(spans) > 0, F.concat(whole, F.substr(text, (F.array_max(ends) + 1).cast("int")))).otherwise(text)
 
 
 def redact_documents(docs: DataFrame) -> DataFrame:
     """The documents with their secrets replaced; other texts, NULL included, stay as they are.
 
-    ``n_chars`` follows the text if the table has it.
+    All columns stay, whatever their names. ``n_chars`` follows the text if the table has it.
     """
-    found = find_secrets(docs)
+    numbered = docs.toDF(*[f"column_{i}" for i in range(len(docs.columns))])
+    found = find_secrets(numbered.withColumn("text", F.col(f"column_{docs.columns.index('text')}")))
     safe = found.select("*", F.explode(F.array(redact(F.col("text"), F.col("secret_spans")))).alias("safe_text"))
     columns = []
-    for name, kind in docs.dtypes:
+    for i, (name, kind) in enumerate(docs.dtypes):
+        column = F.col(f"column_{i}")
         if name == "text":
-            columns.append(F.col("safe_text").alias("text"))
+            column = F.col("safe_text")
         elif name == "n_chars":
-            length = F.length("safe_text").cast(kind)
-            columns.append(F.when(F.size("secret_spans") > 0, length).otherwise(F.col("n_chars")).alias("n_chars"))
-        elif name != "secret_spans":
-            columns.append(F.col(f"`{name}`"))
+            column = F.when(F.size("secret_spans") > 0, F.length("safe_text").cast(kind)).otherwise(column)
+        columns.append(column.alias(name))
     return safe.select(*columns)
 
 

@@ -15,31 +15,31 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def _running(values: Column) -> Column:
-    """Sums of the values before each place, and the total at the end."""
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """All values before each place joined, from 0, and at the end all of them."""
     start = F.array(F.lit(0).cast("long"))
     return F.aggregate(
-        values, start, lambda sums, v: F.concat(sums, F.array(F.element_at(sums, -1) + v))
+        values, start, lambda sofar, v: F.concat(sofar, F.array(join(F.element_at(sofar, -1), v)))
     )
 
 
-def running_sums(values: Column) -> Column:
-    """For each place of an array<long>, the sum of all values before it.
+def running_sums(values: Column, join: Callable[[Column, Column], Column] = lambda a, b: a + b) -> Column:
+    """For each place of an array<long>, the sum of all values before it, or what else ``join`` makes of them and 0.
 
     Sums are built in blocks, so that long arrays aren't copied for each value.
     """
     blocks = F.transform(
         F.sequence(F.lit(0), F.greatest(F.lit(0), F.floor((F.size(values) - 1) / BLOCK)).cast("int")),
-        lambda b: _running(F.slice(values, b * BLOCK + 1, BLOCK)),
+        lambda b: _running(F.slice(values, b * BLOCK + 1, BLOCK), join),
     )
     return let(
         blocks,
         lambda bs: let(
-            _running(F.transform(bs, lambda b: F.element_at(b, -1))),
+            _running(F.transform(bs, lambda b: F.element_at(b, -1)), join),
             lambda starts: F.flatten(
                 F.transform(
                     bs,
-                    lambda b, i: F.transform(F.slice(b, 1, F.size(b) - 1), lambda s: s + F.get(starts, i)),
+                    lambda b, i: F.transform(F.slice(b, 1, F.size(b) - 1), lambda s: join(s, F.get(starts, i))),
                 )
             ),
         ),
