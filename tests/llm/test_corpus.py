@@ -1,7 +1,9 @@
 """Passage search, archives, mixing, the quality classifier and the whole pipeline, on made-up rows."""
 
+import pickle
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,7 +48,6 @@ def with_short_item(docs):
 
 
 def test_edit_distance_within_matches_plain(spark):
-    import numpy as np
 
     rng = random.Random(1)
     for _ in range(50):
@@ -78,6 +79,50 @@ def test_exact_and_edited_passages_are_found():
     assert exact <= found and found <= want
 
 
+def test_passages_against_every_document_aligned_with_every_item(spark):
+    rng = random.Random(8)
+    items = [(i, " ".join(prose(rng, rng.randrange(5, 40)))) for i in range(40)]
+    docs = [(0, None), (1, ""), (2, " ".join(prose(rng, 30_000)))]
+    for i in range(300):
+        words = rng.choice(items)[1].split()
+        for _ in range(rng.randrange(0, 1 + len(words) // 3)):
+            at = rng.randrange(len(words))
+            words[at : at + 1] = rng.choice([["changed"], [], ["put", words[at]]])
+        docs.append((i + 3, " ".join(prose(rng, rng.randrange(40)) + words + prose(rng, rng.randrange(40)))))
+    want = {}
+    for i, item in items:
+        split = decontamination.words_of(item)
+        numbers = {w: n for n, w in enumerate(dict.fromkeys(split), 1)}
+        allowed = int(0.2 * len(split)) if len(split) >= decontamination.MIN_WORDS else 0
+        for d, text in docs:
+            region = np.array([numbers.get(w, 0) for w in decontamination.words_of(text)], np.int64)
+            if (edits := decontamination.edit_distance_within(np.array([numbers[w] for w in split]), region)) <= allowed:
+                want[d, i] = edits
+    found = decontamination.find_passages(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    got = {(r.doc_id, r.item_id): r.edits for r in found.collect()}
+    assert got.items() <= want.items() and len(got) >= decontamination.RECALL * len(want)
+    assert {p for p, edits in want.items() if edits == 0} <= got.keys()
+
+
+def test_parts_of_a_large_benchmark_find_the_same(spark, monkeypatch):
+    rng = random.Random(9)
+    items = [(i, " ".join(prose(rng, 20))) for i in range(30)]
+    docs = spark.createDataFrame([(i, f"before {text} after") for i, text in items] + [(99, "clean")], "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 300)
+    assert len(list(decontamination.indexes(benchmark))) > 1
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_passages(docs, benchmark).collect()} == {(i, i) for i, _ in items}
+    assert [r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()] == [99]
+
+
+def test_a_full_index_stays_small():
+    rng = np.random.default_rng(4)
+    items = [(i, " ".join(f"w{n}" for n in rng.zipf(1.3, 30) % 60_000)) for i in range(decontamination.BLOCK_WORDS // 30)]
+    assert len(pickle.dumps(decontamination.PassageIndex(items))) < 100_000_000
+
+
 def test_short_items_are_found_word_for_word():
     items = [(1, "Who wrote Hamlet?"), (2, "who wrote"), (3, "Hamlet"), (4, "?!"), (5, "who wrote hamlet")]
     index = decontamination.PassageIndex(items)
@@ -127,6 +172,21 @@ def test_archives_return_what_was_written(spark, tmp_path):
     assert "payload" not in revisits.columns and revisits.count() == 3
 
 
+def test_a_damaged_payload_shows(spark, tmp_path):
+    pages = [(1, "u", "<p>same</p>"), (2, "u", "<p>same</p>"), (3, "u", "<p>other</p>"), (4, "u", None)]
+    warc.write_warc(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{tmp_path}/a")
+    before = {r.page_id: r for r in warc.page_records(spark, f"{tmp_path}/a").collect()}
+    assert before.keys() == {1, 2, 3, 4} and before[1].refers_to == 2
+    assert warc.damaged_records(spark, f"{tmp_path}/a").count() == 0
+    # One letter of a stored page is changed on purpose.
+    for file in (tmp_path / "a").glob("part-*"):
+        file.write_bytes(file.read_bytes().replace(b"<p>other", b"<p>otter"))
+    after = {r.page_id: r for r in warc.page_records(spark, f"{tmp_path}/a").collect()}
+    assert {i for i in after if after[i] != before[i]} == {3} and after[3].payload_bytes == before[3].payload_bytes
+    found = warc.damaged_records(spark, f"{tmp_path}/a").collect()
+    assert [(r.record_id, r.stated_digest, r.payload_digest) for r in found] == [("urn:page:3", before[3].payload_digest, after[3].payload_digest)]
+
+
 def plain_targets(sizes, weights, most=3):
     """Shares by weight; what is over a source's limit goes to the others, again and again."""
     left, open_, target = sum(sizes), set(range(len(sizes))), [0.0] * len(sizes)

@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewatch.sources.store import stored
+
 #: Edits allowed, as a share of an item's words.
 MAX_EDITS = 0.2
 #: Share of items with that many edits that the sampling has to find.
@@ -32,7 +34,8 @@ RECALL = 0.95
 MIN_WORDS = 8
 #: Steps sampled beside the first.
 SAMPLES = 2
-MAX_REPETITIONS = 64
+#: More than any benchmark should need; beyond that, the wanted recall is out of reach.
+MAX_REPETITIONS = 256
 #: Benchmark words held by each task at once; a larger benchmark takes several passes.
 BLOCK_WORDS = 500_000
 WORDS_AT_ONCE = 1_000_000
@@ -97,22 +100,23 @@ class PassageIndex:
     added until ``recall`` of the items is found again in copies with as many
     random edits as are allowed.
 
-    Items of fewer than ``MIN_WORDS`` words come last in ``ids`` and ``sizes``.
+    Items of fewer than ``min_words`` words are found without edits only. They
+    come last in ``ids`` and ``sizes``.
     """
 
-    def __init__(self, items: list[tuple[int, str]], max_edits: float = MAX_EDITS, recall: float = RECALL, seed: int = 1):
+    def __init__(
+        self, items: list[tuple[int, str]], max_edits: float = MAX_EDITS, recall: float = RECALL, min_words: int = MIN_WORDS, seed: int = 1
+    ):
         split = [(i, w) for i, w in ((i, words_of(t)) for i, t in items) if w]
-        split.sort(key=lambda item: len(item[1]) < MIN_WORDS)
+        split.sort(key=lambda item: len(item[1]) < min_words)
         self.ids = [i for i, _ in split]
         self.sizes = [len(w) for _, w in split]
         self.numbers = {w: n for n, w in enumerate(dict.fromkeys(w for _, ws in split for w in ws), 1)}
         numbered = [np.array([self.numbers[w] for w in ws], np.int64) for _, ws in split]
-        self.texts = [t for t in numbered if len(t) >= MIN_WORDS]
+        self.texts = [t for t in numbered if len(t) >= min_words]
         self.phrases = self._phrases(numbered[len(self.texts) :])
         self.edits = [int(max_edits * len(t)) for t in self.texts]
-        self.has = np.zeros((len(self.texts), len(self.numbers) + 1), bool)
-        for row, text in zip(self.has, self.texts):
-            row[text] = True
+        self.vocabularies = [np.unique(t) for t in self.texts]
         self.bands = self._bands()
         self.repetitions: list[Repetition] = []
         self._repeat_until(recall, np.random.default_rng(seed))
@@ -135,7 +139,8 @@ class PassageIndex:
 
     def _bands(self) -> list[Band]:
         """Item windows from each anchor to the item's end, grouped by length."""
-        rare = self.has.sum(axis=0) <= max(2, len(self.texts) // 50)
+        items_with = np.bincount(np.concatenate([np.zeros(0, np.int64), *self.vocabularies]), minlength=len(self.numbers) + 1)
+        rare = items_with <= max(2, len(self.texts) // 50)
         windows = []
         for i, (text, edits) in enumerate(zip(self.texts, self.edits)):
             places = np.flatnonzero(rare[text])[: edits + 1]
@@ -188,7 +193,9 @@ class PassageIndex:
         owner = np.searchsorted(edited_begins, np.arange(len(edited)), "right") - 1
         most = max(_steps(b) for b in self.bands)
         found = np.zeros(len(self.texts), bool)
-        while found.mean() < recall and len(self.repetitions) < MAX_REPETITIONS:
+        while found.mean() < recall:
+            if len(self.repetitions) == MAX_REPETITIONS:
+                raise ValueError(f"{MAX_REPETITIONS} repetitions find {found.mean():.3f} of the edited items, not {recall}")
             tosses = rng.integers(0, 1 << 64, (len(self.numbers) + 1, most // 64 + 1), np.uint64)
             made = Repetition(tosses, [], [])
             for band in self.bands:
@@ -275,7 +282,8 @@ class PassageIndex:
             first = max(start - 2 * edits, int(ends[doc]) - len(held[doc]))
             end = min(start + len(text) + 2 * edits, int(ends[doc]))
             region = words[first:end]
-            if np.count_nonzero(self.has[item][region]) < len(text) - edits:
+            own = self.vocabularies[item]
+            if np.count_nonzero(own[np.minimum(np.searchsorted(own, region), len(own) - 1)] == region) < len(text) - edits:
                 continue
             aligned[doc, item] = start + edits
             if (distance := edit_distance_within(text, region)) <= edits:
@@ -297,26 +305,34 @@ def _edited(text: np.ndarray, edits: int, rng: np.random.Generator) -> np.ndarra
     return np.array(out, np.int64)
 
 
-def indexes(benchmark: DataFrame, max_edits: float = MAX_EDITS, recall: float = RECALL) -> Iterator[PassageIndex]:
+def indexes(
+    benchmark: DataFrame, max_edits: float = MAX_EDITS, recall: float = RECALL, min_words: int = MIN_WORDS
+) -> Iterator[PassageIndex]:
     """The benchmark in indexes of about ``BLOCK_WORDS`` words; NULL texts are left out."""
     items = benchmark.where("text is not null").select("item_id", "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = math.ceil(size / (5 * BLOCK_WORDS))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().collect()
-        yield PassageIndex(sorted(((r.item_id, r.text) for r in rows), key=str), max_edits, recall)
+        yield PassageIndex(sorted(((r.item_id, r.text) for r in rows), key=str), max_edits, recall, min_words)
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDITS, recall: float = RECALL) -> DataFrame:
+def find_passages(
+    docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDITS, recall: float = RECALL, min_words: int = MIN_WORDS
+) -> DataFrame:
     """``(doc_id, item_id, edits, item_words)`` of every benchmark item found in a document.
 
     ``edits`` is the fewest word edits between the item and any stretch of the
     document near a matching window. Case, punctuation and blanks don't count.
     Documents without text contain nothing; repeated rows are reported each.
+    Items of fewer than ``min_words`` words are found without edits only. A large
+    benchmark is searched for in one part after the other.
     """
     schema = "doc_id long, item_id long, edits int, item_words int"
-    found = []
-    for index in indexes(benchmark, max_edits, recall):
+    found: list[DataFrame] = []
+    for index in indexes(benchmark, max_edits, recall, min_words):
+        if found:
+            found[-1] = stored(found[-1], "benchmark-passages")
 
         def search(batches: Iterator[pa.RecordBatch], index: PassageIndex = index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -335,9 +351,18 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_
     return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], schema)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDITS, recall: float = RECALL) -> DataFrame:
-    """The documents that contain no benchmark item, with all their columns, where they lie."""
-    for index in indexes(benchmark, max_edits, recall):
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDITS, recall: float = RECALL, min_words: int = MIN_WORDS
+) -> DataFrame:
+    """The documents that contain no benchmark item, with all their columns.
+
+    Each row is judged by its own text, so repeated rows stay or go together. The
+    parameters are those of ``find_passages``. For each further part of a large
+    benchmark, the documents left are stored in between.
+    """
+    for part, index in enumerate(indexes(benchmark, max_edits, recall, min_words)):
+        if part:
+            docs = stored(docs, "searched-documents")
 
         def clean(batches: Iterator[pa.RecordBatch], index: PassageIndex = index) -> Iterator[pa.RecordBatch]:
             for batch in batches:

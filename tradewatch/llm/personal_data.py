@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewatch.sources.store import temporary_tables
+
 KINDS = ("email", "ip", "card", "phone")
 LABELS = ("none", *KINDS)
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -228,9 +230,14 @@ def learn_field(docs: DataFrame, sample_nodes: int = SAMPLE_NODES) -> SkipChainF
     nodes = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         sampled, "doc_id long, start long, node string, label int, before int"
     )
-    # With the place in the hash, copies of one string are drawn no more often than others.
-    chosen = nodes.orderBy(F.xxhash64("doc_id", "start", "node"), *nodes.columns).limit(sample_nodes)
-    return fit_field([(r.node, r.label, r.before) for r in chosen.collect()])
+    with temporary_tables(docs.sparkSession) as hold:
+        # With the place in the hash, copies of one string are drawn no more often than others.
+        nodes = hold(nodes.withColumn("draw", F.xxhash64("doc_id", "start", "node")), "candidate-strings")
+        # About a quarter more than needed pass the filter, however many tasks there are.
+        share = min(1.0, 1.25 * sample_nodes / max(nodes.count(), 1))
+        drawn = nodes.where(F.col("draw") / 2.0**64 + 0.5 <= share)
+        chosen = drawn.orderBy("draw", *nodes.columns[:-1]).limit(sample_nodes)
+        return fit_field([(r.node, r.label, r.before) for r in chosen.collect()])
 
 
 def find_personal_data(docs: DataFrame, field: SkipChainField | None = None) -> DataFrame:

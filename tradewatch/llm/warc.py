@@ -233,24 +233,47 @@ class WarcSource(DataSource):
 
 
 def read_warc(spark: SparkSession, path: str, payload: bool = True) -> DataFrame:
-    """The records of the archives under ``path``, with filters handed to the source."""
+    """The records of the archives under ``path``, with filters handed to the source.
+
+    Spark hands filters over when it plans the query, so the session setting for that stays on.
+    """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
     return spark.read.format("warc").option("payload", str(payload).lower()).load(path)
 
 
-def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes ``pages`` to web archives and returns what their records say of each page."""
-    path = run_folder(spark, "warc")
-    write_warc(spark.read.parquet(f"{folder}/pages.parquet"), path)
+def damaged_records(spark: SparkSession, path: str) -> DataFrame:
+    """``(record_id, stated_digest, payload_digest)`` of responses whose payload is not the one their header describes."""
+    responses = read_warc(spark, path).where("record_type = 'response'")
+    return responses.select(
+        "record_id", F.col("payload_digest").alias("stated_digest"), payload_digest(F.col("payload")).alias("payload_digest")
+    ).where(~F.col("stated_digest").eqNullSafe(F.col("payload_digest")))
+
+
+def page_records(spark: SparkSession, path: str) -> DataFrame:
+    """``(page_id, payload_bytes, payload_digest, record_type, refers_to)`` of the pages in archives that ``write_warc`` wrote.
+
+    Size and digest of a response are those of the bytes read back. A revisit has
+    no payload, so its headers tell them, and nothing else of it is read.
+    """
 
     def number(urn: str) -> Column:
         return F.regexp_extract(urn, f"{RECORD_ID}(-?[0-9]+)$", 1).try_cast("long")
 
-    return read_warc(spark, path, payload=False).select(
-        number("record_id").alias("page_id"),
-        "payload_bytes",
-        "payload_digest",
+    page, refers_to, payload = number("record_id").alias("page_id"), number("refers_to").alias("refers_to"), F.col("payload")
+    responses = read_warc(spark, path).where("record_type = 'response'").select(
+        page,
+        F.octet_length(payload).cast("long").alias("payload_bytes"),
+        payload_digest(payload).alias("payload_digest"),
         "record_type",
-        number("refers_to").alias("refers_to"),
+        refers_to,
     )
+    revisits = read_warc(spark, path, payload=False).where("record_type = 'revisit'")
+    return responses.union(revisits.select(page, "payload_bytes", "payload_digest", "record_type", refers_to))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes ``pages`` to web archives and returns what can be read back of each page."""
+    path = run_folder(spark, "warc")
+    write_warc(spark.read.parquet(f"{folder}/pages.parquet"), path)
+    return page_records(spark, path)
