@@ -270,7 +270,9 @@ def test_licence_phrases(spark, tables):
 
 
 def test_longer_detections_hide_those_inside(spark):
-    texts = {TEXTS[8]: ["gpl-3", "bsd-3-clause"], "the GNU Affero General Public License": ["agpl"], "no licence": [], "MIT License": ["mit"]}
+    texts = {TEXTS[8]: ["gpl-3", "bsd-3-clause"], "the GNU Affero General Public License": ["agpl"], "no licence": [], "MIT License": ["mit"],
+             "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or": ["gpl-2"],
+             "see the Microsoft Limited Public License and the Beer-Ware license": ["ms-lpl", "beerware"]}
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     for r in licenses.find_licenses(docs).collect():
         assert [d.label for d in r.detections] == texts[r.text]
@@ -302,8 +304,8 @@ def spelled_out(pattern, at=0):
 
 
 def test_every_wording_passes_both_filters():
-    for line in license_rules.LICENCES.strip().splitlines():
-        _, _, keyword, wording = line.split(" | ")
+    for line in (license_rules.LICENCES + license_rules.WORDINGS.lstrip()).strip().splitlines():
+        *_, keyword, wording = line.split(" | ")
         for text in spelled_out(wording)[0]:
             assert re.fullmatch(wording, text)
             assert keyword in f" {text} " and re.search(licenses.MENTION, f" {text} "), text

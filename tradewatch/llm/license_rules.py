@@ -118,6 +118,111 @@ openrail-m | openrail m | openrail | (bigscience )?openrail m?( licen[sc]e)?
 proprietary | all rights reserved | rights reserved | all rights reserved
 """
 
+#: Further wordings: label, keyword, expression. They rank after the lines above.
+WORDINGS = r"""
+gpl-3 | either version 3 | terms of the gnu general public licen[sc]e as published by the free software foundation either version 3( of the licen[sc]e)?
+gpl-2 | either version 2 | terms of the gnu general public licen[sc]e as published by the free software foundation either version 2( of the licen[sc]e)?
+lgpl-3 | either version 3 | terms of the gnu lesser general public licen[sc]e as published by the free software foundation either version 3( of the licen[sc]e)?
+lgpl-2.1 | either version 2 1 | terms of the gnu lesser general public licen[sc]e as published by the free software foundation either version 2 1( of the licen[sc]e)?
+agpl-3 | either version 3 | terms of the gnu affero general public licen[sc]e as published by the free software foundation either version 3( of the licen[sc]e)?
+gpl-3 | gpl | licen[sc]ed under (the )?(gnu )?gpl ?(v|version )?3
+gpl-2 | gpl | licen[sc]ed under (the )?(gnu )?gpl ?(v|version )?2
+lgpl-3 | lgpl | licen[sc]ed under (the )?(gnu )?lgpl ?(v|version )?3
+lgpl-2.1 | lgpl | licen[sc]ed under (the )?(gnu )?lgpl ?(v|version )?2 1
+agpl-3 | agpl | licen[sc]ed under (the )?(gnu )?agpl ?(v|version )?3
+apache-2 | apache | licen[sc]ed under (the )?apache (v|version )?2( 0)?|apache 2( 0)? licen[sc]e
+mit | mit | (dual )?licen[sc]ed under (the )?mit
+bsd-3-clause | bsd | licen[sc]ed under (the )?(bsd 3 clause|3 clause bsd|new bsd)
+bsd-2-clause | bsd | licen[sc]ed under (the )?(bsd 2 clause|2 clause bsd|simplified bsd)
+mpl-2 | mozilla public | subject to the terms of the mozilla public licen[sc]e (v|version )?2 0
+aal | attribution assurance | attribution assurance licen[sc]e
+amazon-software | amazon software | amazon software licen[sc]e
+arphic | arphic | arphic public licen[sc]e
+beerware | beer | (the )?beer ?ware licen[sc]e( revision 42)?
+bitstream-vera | bitstream | bitstream vera (fonts? )?licen[sc]e
+bittorrent | bittorrent | bittorrent open source licen[sc]e( (v|version )?1 [01])?
+bzip2 | bzip2 | bzip2 (and libbzip2 )?licen[sc]e
+catosl | computer associates | computer associates trusted open source licen[sc]e( (v|version )?1 1)?
+cdla-permissive | community data | community data licen[sc]e agreement permissive( (v|version )?[12] 0)?
+cdla-sharing | community data | community data licen[sc]e agreement sharing( (v|version )?1 0)?
+cern-ohl | cern | cern open hardware licen[sc]e( (v|version )?[12])?
+cnri-python | cnri | cnri (open source )?(python )?licen[sc]e( agreement)?
+cockroach | cockroachdb | cockroachdb community licen[sc]e
+commons-clause | commons clause | commons clause licen[sc]e( condition)?( (v|version )?1 0)?
+condor | condor | condor public licen[sc]e( (v|version )?1 [01])?
+confluent | confluent | confluent community licen[sc]e( agreement)?( (v|version )?1 0)?
+cpol | code project | (the )?code project open licen[sc]e( (v|version )?1 02)?
+creativeml-openrail-m | creativeml | creativeml open ?rail m( licen[sc]e)?
+cua-opl | cua office | cua office public licen[sc]e( (v|version )?1 0)?
+dl-de-by | data licen | data licen[sc]e germany attribution( (v|version )?2 0)?
+dsl | design science | design science licen[sc]e
+ecl-2 | educational community | educational community licen[sc]e( (v|version )?2 0)?
+efl-2 | eiffel | eiffel forum licen[sc]e( (v|version )?[12])?
+entessa | entessa | entessa public licen[sc]e
+erlpl | erlang | erlang public licen[sc]e( (v|version )?1 1)?
+etalab-2 | ouverte | licen[sc]e ouverte( (v|version )?2 0)?
+fair | fair | (the )?fair licen[sc]e
+frameworx | frameworx | (the )?frameworx (open )?licen[sc]e( 1 0)?
+free-art | art | (the )?free art licen[sc]e( (v|version )?1 [23])?|licence art libre( 1 [23])?
+ftl | freetype | (the )?freetype (project )?licen[sc]e
+giftware | giftware | giftware licen[sc]e
+gsoap | gsoap | gsoap public licen[sc]e( (v|version )?1 3b?)?
+gust-font | gust | gust font licen[sc]e
+hippocratic | hippocratic | hippocratic licen[sc]e( (v|version )?[123] [01])?
+icu | icu | icu licen[sc]e
+ijg | independent jpeg | independent jpeg group licen[sc]e
+imagemagick | imagemagick | imagemagick licen[sc]e
+info-zip | info zip | info zip licen[sc]e
+intel | intel | intel open source licen[sc]e
+interbase | interbase | interbase public licen[sc]e( (v|version )?1 0)?
+ipa | ipa font | ipa font licen[sc]e( agreement)?( (v|version )?1 0)?
+json | json | (the )?json licen[sc]e
+liliq | quebec | licence libre du quebec( permissive| reciprocite)?
+llama-2 | llama 2 | llama 2 community licen[sc]e( agreement)?
+llama-3 | llama 3 | llama 3( [123])? community licen[sc]e( agreement)?
+lpl-1.02 | lucent | lucent public licen[sc]e( (v|version )?1 0[02]?)?
+miros | miros | (the )?miros licen[sc]e
+motosoto | motosoto | motosoto open source licen[sc]e
+ms-lpl | microsoft limited | microsoft limited public licen[sc]e
+multics | multics | multics licen[sc]e
+naumen | naumen | naumen public licen[sc]e
+nethack | nethack | nethack general public licen[sc]e
+nokia | nokia | nokia open source licen[sc]e( (v|version )?1 0a?)?
+nposl-3 | non profit | non profit open software licen[sc]e( (v|version )?3 0)?
+ntp | ntp | (the )?ntp licen[sc]e
+oclc-2 | oclc | oclc research public licen[sc]e( (v|version )?2 0)?
+ogl-uk-3 | open government | open government licen[sc]e( (v|version )?3( 0)?)?
+ogtsl | open group | open group test suite licen[sc]e
+oldap-2.8 | openldap | openldap public licen[sc]e( (v|version )?2 8)?
+opl-1 | open publication | open publication licen[sc]e( (v|version )?1 0)?
+oset | oset | oset (foundation )?public licen[sc]e( (v|version )?2 1)?
+parity-7 | parity | parity public licen[sc]e( (v|version )?[67] 0 0)?
+polyform-noncommercial | polyform | polyform non ?commercial licen[sc]e( 1 0 0)?
+polyform-small-business | polyform | polyform small business licen[sc]e( 1 0 0)?
+prosperity-3 | prosperity | (the )?prosperity public licen[sc]e( 3 0 0)?
+rpl-1.5 | reciprocal public | reciprocal public licen[sc]e( (v|version )?1 [15])?
+rsal-2 | redis | redis source available licen[sc]e( (v|version )?2)?
+rscpl | ricoh | ricoh source code public licen[sc]e( (v|version )?1 0)?
+simpl-2 | simple public | simple public licen[sc]e( (v|version )?2 0)?
+sissl | sun industry | sun industry standards source licen[sc]e( (v|version )?1 [12])?
+sleepycat | sleepycat | (the )?sleepycat (public )?licen[sc]e
+smlnj | new jersey | standard ml of new jersey (copyright )?licen[sc]e
+spl-1 | sun public | sun public licen[sc]e( (v|version )?1 0)?
+sugarcrm | sugarcrm | sugarcrm public licen[sc]e( (v|version )?1 1 3)?
+timescale | timescale | timescale (community )?licen[sc]e( agreement)?
+ubuntu-font | ubuntu | ubuntu font licen[sc]e( (v|version )?1 0)?
+unicode | unicode | unicode (data files and software )?licen[sc]e( agreement)?
+vsl-1 | vovida | vovida software licen[sc]e( (v|version )?1 0)?
+watcom-1 | watcom | sybase open watcom public licen[sc]e( (v|version )?1 0)?
+wxwindows | wxwindows | wxwindows library licen[sc]e( (v|version )?3 1)?
+xfree86 | xfree86 | xfree86 licen[sc]e( (v|version )?1 1)?
+xnet | x net | x net licen[sc]e
+ypl-1.1 | yahoo | yahoo public licen[sc]e( (v|version )?1 [01])?
+zend-2 | zend | zend (engine )?licen[sc]e( (v|version )?2 0)?
+zimbra | zimbra | zimbra public licen[sc]e( (v|version )?1 [34])?
+zpl-2.1 | zope | zope public licen[sc]e( (v|version )?[12] [01])?
+"""
+
 #: Ways to name a licence by its identifier: the words before it, a keyword, and how sure a detection is.
 TAGS = (("spdx license identifier", "spdx", 1.0), ("license", "license", 0.9))
 
@@ -132,7 +237,7 @@ class Rule:
 
 
 def rules() -> list[Rule]:
-    """Three rules for each licence: its identifier in a header tag, after ``license``, and its wording."""
+    """Three rules for each licence: its identifier in a header tag, after ``license``, and its wording; then the further wordings."""
     found = []
     for line in LICENCES.strip().splitlines():
         label, identifier, keyword, wording = line.split(" | ")
@@ -140,4 +245,7 @@ def rules() -> list[Rule]:
         for words, tag_keyword, sureness in TAGS:
             found.append(Rule(len(found), label, tag_keyword, f" {words} {identifier}(?= )", sureness))
         found.append(Rule(len(found), label, keyword, f" (?:{wording})(?= )", 0.8))
+    for line in WORDINGS.strip().splitlines():
+        label, keyword, wording = line.split(" | ")
+        found.append(Rule(len(found), label, keyword, f" (?:{wording})(?= )", 0.8))
     return found

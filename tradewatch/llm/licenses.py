@@ -22,7 +22,7 @@ PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2
 #: Any licence statement has one of these.
 MENTION = (
     "licen|public domain|rights reserved|creative commons|spdx|permission (is|to) |redistribution and use"
-    "| cc0 | cc by |wtfpl|openrail|nasa open source|mit no attribution"
+    "| cc0 | cc by |wtfpl|open ?rail|nasa open source|mit no attribution"
 )
 
 
