@@ -3,8 +3,10 @@
 Trades and lines are made up for the tests.
 """
 
+import json
 import random
 import statistics
+import time
 
 from pyspark.sql import functions as F
 
@@ -107,3 +109,34 @@ def test_labels_sent_again_give_no_second_point(spark, data_dir, scratch):
     stored = spark.read.parquet(run.output)
     complete = topics.accepted(topics.split_flagged_messages(sent)).count()
     assert stored.count() == complete > 1000
+
+
+def test_decoded_batches_expire(spark, tmp_path):
+    run = live.Run(str(tmp_path / "run"))
+    topic = topics.Topic(str(tmp_path / "topic"))
+
+    def decode(ticker, keep_for=None):
+        value = json.dumps({"ticker": ticker, "price": 1.0, "volume": 1, "event_type": "buy", "timestamp": "2024-01-01T00:00:00"})
+        topics.write_topic(spark, spark.createDataFrame([(value,)], "value string"), topic, 1)
+        streams.run_to_end(live.start_decoding(spark, topic, run, keep_for=keep_for))
+        return {r.ticker for r in spark.read.parquet(run.output).select("ticker").collect()}
+
+    assert decode("OLD") == {"OLD"}
+    assert decode("NEW") == {"OLD", "NEW"}
+    time.sleep(6)
+    spark.conf.set("spark.sql.streaming.fileSink.log.compactInterval", "3")
+    try:
+        assert decode("NEWEST", keep_for="5s") == {"NEWEST"}
+    finally:
+        spark.conf.unset("spark.sql.streaming.fileSink.log.compactInterval")
+
+
+def test_published_messages_are_those_in_the_topic(spark, tmp_path):
+    rows = [(i, "A", 10.0 + i, 5, "buy", "t", at(i), at(i)) for i in range(20)]
+    schema = "seq long, ticker string, price double, volume int, event_type string, trader_id string, timestamp timestamp, received_at timestamp"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/trade_log.parquet")
+    for publish in (batch.publish_trades, batch.encode_flagged_json):
+        topic = topics.Topic(f"{tmp_path}/{publish.__name__}")
+        got = publish(spark, str(tmp_path), topic)
+        written = spark.read.parquet(topic.location).select(F.col("value").cast("string"))
+        assert sorted(r.value for r in got.collect()) == sorted(r.value for r in written.collect()) and got.count() == 20

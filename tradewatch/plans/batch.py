@@ -215,7 +215,7 @@ def publish_trades(spark, folder, topic: topics.Topic | None = None):
         ("trader_id", F.col("trader_id")),
         ("timestamp", encode.format_utc(F.col("timestamp"), encode.ISO_T_FORMAT)),
     ])
-    messages = log.select("seq", value.alias("value"))
+    messages = store.stored(log.select("seq", value.alias("value")), "trade-messages")
     topics.write_topic(spark, messages, topic or topics.Topic(run_folder(spark, "stock_events")), TOPIC_PARTITIONS)
     return messages
 
@@ -233,7 +233,7 @@ def flagged_json(flagged: DataFrame) -> DataFrame:
 def encode_flagged_json(spark, folder, topic: topics.Topic | None = None):
     """Publishes labelled archive trades to the labelled topic, spread evenly,
     and returns the messages by ``seq``. The default topic is a new one."""
-    messages = flagged_json(flag_trades(spark, folder))
+    messages = store.stored(flagged_json(flag_trades(spark, folder)), "labelled-messages")
     topic = topic or topics.Topic(run_folder(spark, "stock_anomalies"), "stock_anomalies")
     topics.write_topic(spark, messages, topic, TOPIC_PARTITIONS, round_robin=True)
     return messages

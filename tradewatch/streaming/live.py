@@ -204,15 +204,21 @@ def _decoded_log(messages: DataFrame) -> DataFrame:
 
 
 def start_decoding(spark: SparkSession, topic: topics.Topic, run: Run,
-                   options: RunOptions = RunOptions()) -> list[StreamingQuery]:
+                   options: RunOptions = RunOptions(), keep_for: str | None = None) -> list[StreamingQuery]:
     """Reads and parses a trade topic once for several jobs.
 
     The messages are stored typed at ``run.output``. Once the first batch lies
     there, the jobs can take ``DecodedTrades(run.output)`` in place of the topic,
     each with its own progress.
+
+    With ``keep_for``, such as "7d", files of older batches drop out of the
+    stored log: no job reads them any more, and the storage's own expiry rule may
+    delete them. Choose a time longer than any job may lag or stand still.
     """
     log = _decoded_log(topics.stream_topic(spark, topic, options.max_per_trigger))
     writer = log.writeStream.format("parquet").outputMode("append")
+    if keep_for:
+        writer = writer.option("retention", keep_for)
     return [_start(writer, options, run.checkpoint("decode"), run.output)]
 
 
