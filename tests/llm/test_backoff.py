@@ -4,9 +4,11 @@ import math
 import random
 from collections import Counter, defaultdict
 from functools import cache
+from pathlib import Path
 
 import pytest
 
+from tradewatch.config import work_root
 from tradewatch.llm import backoff
 
 
@@ -75,3 +77,31 @@ def test_empty_tables(spark):
     assert backoff.score(none, model).collect() == []
     one = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert backoff.score(one, model).first().n_known == 0
+
+
+def _made_up_texts(spark, count, words):
+    """Texts of made-up words, of which some are much more frequent than others."""
+    rng = random.Random(5)
+    texts = [" ".join(f"w{int(1.0007 ** (rng.random() * 12000))}" for _ in range(words)) for _ in range(count)]
+    return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+
+def test_scores_do_not_depend_on_how_sequences_are_dealt(spark, monkeypatch):
+    docs = _made_up_texts(spark, 60, 100)
+    train = docs.where("doc_id % 3 > 0")
+    whole = {r.doc_id: r for r in backoff.score(docs, backoff.train(train)).collect()}
+    for name, value in {"TOKENS_AT_ONCE": 500, "NUMBERED": 1000, "FREQUENT": 200}.items():
+        monkeypatch.setattr(backoff, name, value)
+    dealt = {r.doc_id: r for r in backoff.score(docs, backoff.train(train)).collect()}
+    assert dealt.keys() == whole.keys()
+    for doc_id, row in whole.items():
+        assert tuple(dealt[doc_id]) == pytest.approx(tuple(row))
+
+
+def test_the_model_takes_few_bytes_for_each_word_of_the_corpus(spark):
+    def stored_bytes():
+        return sum(f.stat().st_size for f in Path(work_root(spark).removeprefix("file:")).glob("backoff-model*/*.parquet"))
+
+    docs, before = _made_up_texts(spark, 500, 400), stored_bytes()
+    backoff.train(docs)
+    assert 0 < stored_bytes() - before < 16 * 500 * 400

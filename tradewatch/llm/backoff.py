@@ -6,99 +6,195 @@ words not seen there, in proportion to their chance after one word less, and so
 on down to single words. Backoff weights are the exact ratio of the two, so all
 chances after any words add up to 1. Every sequence counts, also one seen once.
 
-A sequence is known by a 64-bit hash of the two shorter ones that overlap in it:
-all but its last word, which is its context, and all but its first, to which it
-backs off. The logarithm of a chance is then a sum with a term for each sequence
-that ends at the word. So a document's score is the sum of the terms of all its
-words and sequences. Frequent ones are looked up where the texts are read; only
-the rare ones travel to the model's tables.
+The logarithm of a chance is a sum with a term for each sequence that ends at
+the word: what the sequence adds to the chance after one word less. So a
+document's score is the sum of the terms of all its words and sequences.
+
+There are about as many different sequences as words in the corpus. They travel
+and lie on disk packed, many in one row, dealt over parts by their words: once
+by all but the first word, where the shorter sequence is counted too, and once by
+all but the last, the context. Frequent sequences are known to all tasks, so no
+part grows with a common word.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewatch.sources.store import stored, temporary_tables
 
-START, END = 1, 2
+END = 2
+#: Stands before each text. Frequent words are numbered from 1, others have their hash with the bit ``RARE``.
+START, RARE = np.int64(0), np.int64(1 << 62)
 #: Counts above this are taken as they are.
 TRUSTED = 5
 #: Words in the longest sequences.
 ORDER = 3
-MIX = np.int64(0x1E3779B97F4A7C15)
-#: Words and sequences that make up at least one part in so many of all tokens are sent to every task.
-#: There can't be more of them, for each length, than that, whatever the size of the corpus.
-WORD_PARTS, SEQUENCE_PARTS = 1 << 20, 1 << 22
-#: Tokens held by a task at once; a longer text is held alone.
+MIX = np.uint64(0x9E3779B97F4A7C15)
+#: So many of the most frequent words have numbers, at most. Words and sequences that make up at least one part in ``FREQUENT``
+#: of all tokens are known to every task; there can't be more of them than that, whatever the size of the corpus.
+NUMBERED, FREQUENT = 1 << 20, 1 << 16
+#: Tokens held by a task at once; a longer text is held alone. Also the tokens of the corpus for each part of the model.
 TOKENS_AT_ONCE = 1 << 20
+#: Sequences are counted and looked up in so many steps, so that only a share of them travels, and lies on the disks, at a time.
+STEPS = 4
+#: Bytes of text cut into words at once; a longer text is cut alone.
+BYTES_AT_ONCE = 1 << 20
+#: Bytes of a word that are hashed along with those of other words.
+LONG = 64
+BLANKS = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+MASKS = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+PACKED = "part int, block long, size int, data binary, ids array<long>"
+
+
+def token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words between ASCII blanks, A-Z in lower case, each text's followed by that of its end; and the number of them in each text."""
+    data = b"\n" + b"\n".join(texts).lower() + b"\n" * 8
+    blank = BLANKS[np.frombuffer(data, np.uint8)]
+    edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    # Eight bytes from each place on; a word's hash takes in eight after eight of its own.
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    found = sizes.astype(np.uint64)
+    at, places, left = np.arange(len(starts)), starts, sizes
+    for _ in range(LONG // 8):
+        mixed = (found[at] ^ (eights[places] & MASKS[np.minimum(left, 8)])) * MIX
+        found[at] = mixed ^ (mixed >> np.uint64(32))
+        more = left > 8
+        at, places, left = at[more], places[more] + 8, left[more] - 8
+        if not len(at):
+            break
+    for n in np.flatnonzero(sizes > LONG):
+        found[n] = xxhash.xxh64_intdigest(data[starts[n] : starts[n] + sizes[n]])
+    ends = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]) + 1)
+    return np.insert(found.view(np.int64), ends, END), np.diff(ends, prepend=0) + 1
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
+    """Doc ids, token hashes and numbers of tokens of some texts at a time."""
+    ids, found, size = [], [], 0
+    for some, texts in _read_at_once(batches):
+        ids += some
+        found.append(token_hashes(texts))
+        size += len(found[-1][0])
+        if size >= TOKENS_AT_ONCE:
+            yield ids, *map(np.concatenate, zip(*found))
+            ids, found, size = [], [], 0
+    if ids:
+        yield ids, *map(np.concatenate, zip(*found))
+
+
+def _read_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[bytes]]]:
+    ids, texts, size = [], [], 0
+    for batch in batches:
+        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            ids.append(doc_id)
+            texts.append(text.as_py() or b"")
+            size += len(texts[-1])
+            if size >= BYTES_AT_ONCE:
+                yield ids, texts
+                ids, texts, size = [], [], 0
+    if ids:
+        yield ids, texts
+
+
+def _read(docs: DataFrame, read: Callable, columns: str) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary")).mapInArrow(read, columns)
+
+
+def _counted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, tokens, _ in _texts(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(a) for a in np.unique(tokens, return_counts=True)], ["word", "n"])
+
+
+def _pack(columns: np.ndarray) -> bytes:
+    """Columns of 64-bit numbers, with bytes of equal weight together, since those of small numbers are mostly zero."""
+    return pa.compress(np.ascontiguousarray(columns).view(np.uint8).reshape(*columns.shape, 8).swapaxes(1, 2).tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(data: bytes, size: int, width: int) -> np.ndarray:
+    flat = np.frombuffer(pa.decompress(data, 8 * size * width, "zstd"), np.uint8)
+    return np.ascontiguousarray(flat.reshape(width, 8, size).swapaxes(1, 2)).view(np.int64)[:, :, 0]
+
+
+def _rows(found: list[tuple]) -> pa.RecordBatch:
+    """``(part, block, size, data, ids)`` each."""
+    types = [pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int64())]
+    columns = list(zip(*found)) or [()] * len(types)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["part", "block", "size", "data", "ids"])
+
+
+def _dealt(part: np.ndarray, columns: np.ndarray, block: int | None = None, by: int | None = None) -> list[tuple]:
+    """A packed row for each part; in order of column ``by``, so that it and what depends on it take little space."""
+    order = np.arange(len(part)) if by is None else np.argsort(columns[by])
+    order = order[np.argsort(part[order], kind="stable")]
+    parts, starts = np.unique(part[order], return_index=True)
+    return [(int(p), block, len(own), _pack(columns[:, own]), None) for p, own in zip(parts, np.split(order, starts[1:]))]
+
+
+def _joined(rows: list[tuple[bytes, int]], width: int) -> np.ndarray:
+    return np.concatenate([np.zeros((width, 0), np.int64), *(_unpack(data, size, width) for data, size in rows)], axis=1)
+
+
+def _hashes(words: np.ndarray) -> np.ndarray:
+    """One hash for each sequence, whose words stand one below the other."""
+    found = np.zeros(words.shape[1], np.uint64)
+    for row in words:
+        found = (found ^ row.view(np.uint64)) * MIX
+        found ^= found >> np.uint64(32)
+    return found
 
 
-def token_hashes(text: str | None) -> np.ndarray:
-    """Hashes of the words between ASCII blanks, A-Z in lower case, then that of the text's end."""
-    words = (text or "").encode("utf-8", "replace").lower().split()
-    found = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
-    return np.r_[found, np.int64(END)]
-
-
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """One hash for each two words or sequences in a row, always even."""
-    mixed = first * MIX
-    return ((mixed ^ (mixed >> np.int64(29))) * np.int64(3) + second) & np.int64(-2)
-
-
-def _rows(docs: DataFrame, of_batch, columns: str) -> DataFrame:
-    """Runs ``of_batch(doc ids, list of token hashes)``, which returns one array for each of the columns."""
-    names = [c.split()[0] for c in columns.split(", ")]
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens, size = [], 0
-            for n, text in enumerate(batch.column("text"), 1):
-                tokens.append(token_hashes(text.as_py()))
-                size += len(tokens[-1])
-                if size >= TOKENS_AT_ONCE or n == batch.num_rows:
-                    ids = batch.column("doc_id").slice(n - len(tokens), len(tokens))
-                    yield pa.RecordBatch.from_arrays([pa.array(a) for a in of_batch(ids, tokens)], names)
-                    tokens, size = [], 0
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(read, columns)
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``wanted`` are among the sorted keys, and the places of those."""
+    if not len(keys):
+        return np.zeros(len(wanted), bool), np.zeros(0, np.int64)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    there = keys[at] == wanted
+    return there, at[there]
 
 
-def _counted_words(_, tokens: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-    return np.unique(np.concatenate(tokens), return_counts=True)
+def _parts(words: np.ndarray, near: np.ndarray, frequent: np.ndarray, parts: int) -> np.ndarray:
+    """The part of each sequence: that of its words ``near``, or its own where those are frequent."""
+    keys = _hashes(near)
+    spread = _find(frequent, keys)[0]
+    keys[spread] = _hashes(words[:, spread])
+    return (keys % np.uint64(parts)).astype(np.min_scalar_type(parts))
 
 
-def _overlaps(tokens: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For all ``length`` words in a row: their text, and the hashes without the last and without the first word."""
-    text = np.repeat(np.arange(len(tokens)), [len(t) + 1 for t in tokens])
-    grams = np.concatenate([x for t in tokens for x in ([np.int64(START)], t)])
-    while True:
-        inside = text[1:] == text[:-1]
-        text, first, second = text[1:][inside], grams[:-1][inside], grams[1:][inside]
-        if length == 2:
-            return text, first, second
-        grams, length = pair_keys(first, second), length - 1
+def _encoded(docs: DataFrame, numbered) -> DataFrame:
+    """Blocks of texts: their ids and the numbers of their words, each text after a ``START``."""
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, numbers = numbered.value
+        for n, (ids, words, sizes) in enumerate(_texts(batches)):
+            there, at = _find(hashes, words)
+            words |= RARE
+            words[there] = numbers[at]
+            words = np.insert(words, np.cumsum(sizes) - sizes, START)
+            yield _rows([(0, TaskContext.get().partitionId() << 32 | n, len(words), _pack(words[None]), ids)])
 
-def _counted_sequences(length: int):
-    """Counts sequences in order of their context, so that equal values lie together and compress well."""
+    return _read(docs, encode, PACKED)
 
-    def counted(_, tokens: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-        _, first, second = _overlaps(tokens, length)
-        order = np.lexsort((second, first))
-        first, second = first[order], second[order]
-        at = np.flatnonzero(np.r_[True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])][: len(first)])
-        return first[at], second[at], np.diff(np.r_[at, len(first)])
 
-    return counted
+def _sequences(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """All sequences of that length: their text's place in the block, and their words one below the other."""
+    text = np.cumsum(words == START) - 1
+    n = max(len(words) - length + 1, 0)
+    inside = text[:n] == text[length - 1 :]
+    if length == 1:
+        inside = words != START
+    return text[:n][inside], np.stack([words[i : i + n][inside] for i in range(length)])
 
 
 def discounts(seen: dict[int, int]) -> list[float]:
@@ -117,110 +213,263 @@ def discounts(seen: dict[int, int]) -> list[float]:
     return found
 
 
-def _discounted(count: Column, factors: list[float]) -> Column:
-    factor = F.element_at(F.array(*map(F.lit, factors)), F.least(count, F.lit(TRUSTED)).cast("int"))
-    return F.when(count > TRUSTED, count.cast("double")).otherwise(count * factor)
+def _discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    return np.where(counts > TRUSTED, counts, counts * factors[np.clip(counts, 1, TRUSTED) - 1])
+
+
+@dataclass(frozen=True)
+class Level:
+    """What all tasks know of the words, or of the sequences of one length.
+
+    ``keys`` are the hashes of the frequent ones, sorted, with count, total of the context, and gain: the term
+    (base 10) they add to a score. ``contexts`` are the hashes of frequent contexts, with total and backoff weight.
+    """
 
+    length: int
+    factors: np.ndarray
+    scale: float
+    keys: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+    gains: np.ndarray
+    contexts: np.ndarray
+    context_totals: np.ndarray
+    log_backoffs: np.ndarray
 
-def _seen(table: DataFrame) -> dict[int, int]:
-    rows = table.where(F.col("count") <= TRUSTED + 1).groupBy("count").agg(F.count("*").alias("n")).collect()
-    return {r["count"]: r["n"] for r in rows}
+    def chances(self, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        return _discounted(counts, self.factors) * self.scale / totals
 
 
 @dataclass(frozen=True)
 class BackoffModel:
-    """For words, and for sequences of each length from 2: key, count, and value, the term (base 10) that each one adds to a score."""
+    """Levels from single words up, and a packed table for each. The tables have counts; longer sequences
+    also count and total of the sequence without the first word."""
 
-    words: DataFrame
-    sequences: list[DataFrame]
+    levels: list[Level]
+    tables: list[DataFrame]
+    numbered: object
     tokens: int
     vocabulary: int
     log_unknown: float
-    at_start: float
+    parts: int
+
+
+def _grouped(rows: DataFrame, by: str, groups: int, of_group: Callable, columns: str = PACKED) -> DataFrame:
+    """Runs ``of_group`` on all rows of a part or block. Packed rows are small but take time, so tasks aren't merged."""
+    return rows.repartition(groups, by).groupBy(by).applyInArrow(of_group, columns)
+
+
+def _table(found: list[tuple]) -> pa.Table:
+    return pa.Table.from_batches([_rows(found)])
+
+
+def _packed_rows(table: pa.Table) -> list[tuple]:
+    return list(zip(*(table.column(c).to_pylist() for c in ("block", "size", "data", "ids"))))
+
+
+def _weights(n: np.ndarray, mass: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Total and backoff weight (base 10) of contexts, from sums over the words seen there: counts, discounted counts, and chances after one word less."""
+    # Where no count was discounted, one more is assumed, so that unseen words keep a chance.
+    total = n + (n - mass < 1e-9)
+    return total, np.log10((1 - mass / total) / (1 - shorter))
+
+
+def _with_contexts(found: np.ndarray, level: Level, below: Level) -> tuple[np.ndarray, ...]:
+    """For rows of a part: total of their context and chance after one word less; then all contexts, and their backoff weights."""
+    counts, mass, shorter = found[level.length], _discounted(found[level.length], level.factors), below.chances(*found[-2:])
+    contexts, own = np.unique(_hashes(found[: level.length - 1]), return_inverse=True)
+    total, log_backoff = _weights(*(np.bincount(own, x, len(contexts)) for x in (counts, mass, np.minimum(shorter, 1))))
+    # Sequences after frequent contexts are spread over the parts, so their sums are not whole here.
+    there, at = _find(level.contexts, contexts)
+    total[there], log_backoff[there] = level.context_totals[at], level.log_backoffs[at]
+    return total[own], shorter, contexts, log_backoff
 
 
 def train(docs: DataFrame, order: int = ORDER) -> BackoffModel:
     """Counts all sequences of up to ``order`` words (2 at least) of ``docs`` and stores the model's tables in the shared work folder."""
-    with temporary_tables(docs.sparkSession) as hold:
-        counted = _rows(docs, _counted_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("count"))
-        words = hold(counted, "word-counts")
+    spark = docs.sparkSession
+    with temporary_tables(spark) as hold:
+        words = hold(_read(docs, _counted_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("count")), "word-counts")
         tokens, vocabulary = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        mass = _discounted(F.col("count"), discounts(_seen(words)))
-        kept = words.agg(F.sum(mass)).first()[0] or 0.0
+        parts = tokens // TOKENS_AT_ONCE + 1
+        rows = words.where(F.col("count") <= TRUSTED + 1).groupBy("count").agg(F.count("*").alias("n")).collect()
+        factors = np.array(discounts({r["count"]: r["n"] for r in rows}))
+        often = words.where(F.col("count") >= _least_numbered(words)).toArrow()
+        hashes, counts = (often.column(c).to_numpy() for c in ("word", "count"))
+        order_of = np.lexsort((hashes, -counts))
+        numbers = np.empty(len(hashes), np.int64)
+        numbers[order_of] = np.arange(1, len(hashes) + 1)
+        by_hash = np.argsort(hashes)
+        numbered = spark.sparkContext.broadcast((hashes[by_hash], numbers[by_hash]))
+
+        trusted = words.agg(F.sum(F.when(F.col("count") > TRUSTED, F.col("count")))).first()[0] or 0
+        kept = trusted + sum(r["count"] * r["n"] * factors[r["count"] - 1] for r in rows if r["count"] <= TRUSTED)
         unknown = max(1 - kept / tokens, 1 / (tokens + 1)) if tokens else 1.0
         scale = (1 - unknown) / kept if kept else 0.0
-        shorter = words.select(F.col("word").alias("key"), "count", (mass * scale).alias("p"), F.log10(mass * scale).alias("gain"))
-
-        tables, at_start = [], 0.0
+        level = _word_level(numbers, counts, tokens, factors, scale)
+        table = stored(_word_table(words, numbered, level, parts), "backoff-model")
+        levels, tables, shorter = [level], [table], table
+        texts = hold(_encoded(docs, numbered), "encoded-texts")
         for length in range(2, order + 1):
-            longer, backoffs = _lengthened(docs, shorter, length, hold)
-            if length == 2:
-                start = backoffs.where(F.col("key") == START).first()
-                at_start = start["log_backoff"] if start else 0.0
-            value = F.col("gain") + F.coalesce("log_backoff", F.lit(0.0))
-            # Keys of words are odd, those of sequences even.
-            key = F.col("key").bitwiseOR(F.lit(1)) if length == 2 else F.col("key")
-            tables.append(stored(shorter.join(backoffs, "key", "left").select(key.alias("key"), "count", value.alias("value")), "backoff-model"))
-            shorter = longer
-        tables.append(stored(shorter.select("key", "count", F.col("gain").alias("value")), "backoff-model"))
-        return BackoffModel(tables[0], tables[1:], tokens, vocabulary, math.log10(unknown), at_start)
-
-
-def _lengthened(docs: DataFrame, shorter: DataFrame, length: int, hold) -> tuple[DataFrame, DataFrame]:
-    """Sequences of ``length`` words: key, count, chance and its gain over backing off; and the backoff weights of their contexts."""
-    with temporary_tables(docs.sparkSession) as brief:
-        counts = _rows(docs, _counted_sequences(length), "first long, second long, n long").groupBy("first", "second").agg(F.sum("n").alias("count"))
-        counts = brief(counts, "sequence-counts")
-        mass = _discounted(F.col("count"), discounts(_seen(counts)))
-        # What a sequence backs off to was seen wherever the sequence was.
-        follows = shorter.select(F.col("key").alias("second"), F.col("p").alias("second_p"))
-        seen = brief(counts.withColumn("mass", mass).join(follows, "second"), "sequence-chances")
-        sums = seen.groupBy("first").agg(F.sum("count").alias("n"), F.sum("mass").alias("mass_seen"), F.sum("second_p").alias("p_seen"))
-        # Where no count was discounted, one more is assumed, so that unseen words keep a chance.
-        total = F.col("n") + F.when(F.col("n") - F.col("mass_seen") < 1e-9, 1.0).otherwise(0.0)
-        backoffs = hold(
-            sums.select(
-                F.col("first").alias("key"), total.alias("total"), F.log10((1 - F.col("mass_seen") / total) / (1 - F.col("p_seen"))).alias("log_backoff")
-            ),
-            "backoff-weights",
-        )
-        p = F.col("mass") / F.col("total")
-        gains = seen.join(backoffs.withColumnRenamed("key", "first"), "first").select(
-            "first", "second", "count", p.alias("p"), (F.log10(p) - F.col("log_backoff") - F.log10("second_p")).alias("gain")
-        )
-        return hold(_keyed(gains), "sequences"), backoffs.drop("total")
-
-
-def _keyed(gains: DataFrame) -> DataFrame:
-    """The sequences' hashes, as ``pair_keys`` makes them."""
-
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            steps = min(STEPS, parts)
+            found = [stored(_counted(texts, shorter, level, length, parts, step, steps), "backoff-model") for step in range(steps)]
+            counted = reduce(DataFrame.union, found)
+            below, level = level, _level(counted, level, tokens)
+            levels.append(level)
+            tables.append(counted)
+            if length < order:
+                shorter = hold(_with_totals(counted, level, below, parts), "shorter-sequences")
+        return BackoffModel(levels, tables, numbered, tokens, vocabulary, math.log10(unknown), parts)
+
+
+def _least_numbered(words: DataFrame) -> int:
+    """The least count of words that get numbers."""
+    sizes = words.groupBy("count").agg(F.count("*").alias("n")).toArrow()
+    counts, n = (sizes.column(c).to_numpy() for c in ("count", "n"))
+    order = np.argsort(-counts)
+    fit = np.cumsum(n[order]) <= NUMBERED
+    return int(counts[order][fit][-1]) if fit.any() else np.iinfo(np.int64).max
+
+
+def _word_level(numbers: np.ndarray, counts: np.ndarray, tokens: int, factors: np.ndarray, scale: float) -> Level:
+    frequent = counts * FREQUENT >= tokens
+    # Sequences that start a text are as frequent as texts, so their context is spread too.
+    words, counts = np.r_[START, numbers[frequent]], np.r_[0, counts[frequent]]
+    keys = _hashes(words[None])
+    at = np.argsort(keys)
+    with np.errstate(divide="ignore"):
+        gains = np.log10(_discounted(counts, factors) * scale)
+    none = np.zeros(0)
+    return Level(1, factors, scale, keys[at], counts[at], np.ones(len(at), np.int64), gains[at], none.astype(np.uint64), none, none)
+
+
+def _word_table(words: DataFrame, numbered, level: Level, parts: int) -> DataFrame:
+    """Words that aren't frequent: number, count, and 1 as total."""
+    known = words.sparkSession.sparkContext.broadcast(level.keys)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed() -> pa.RecordBatch:
+            hashes, counts = (np.concatenate([b.column(c).to_numpy() for b in held]) for c in ("word", "count"))
+            there, at = _find(numbered.value[0], hashes)
+            codes = hashes | RARE
+            codes[there] = numbered.value[1][at]
+            keys = _hashes(codes[None])
+            rare = ~_find(known.value, keys)[0]
+            return _rows(_dealt((keys[rare] % np.uint64(parts)).astype(np.min_scalar_type(parts)), np.stack([codes, counts, np.ones_like(counts)])[:, rare]))
+
+        held = []
         for batch in batches:
-            keys = pa.array(pair_keys(*(batch.column(c).to_numpy() for c in ("first", "second"))))
-            yield pa.RecordBatch.from_arrays([keys, *batch.columns[2:]], ["key", "count", "p", "gain"])
+            held.append(batch)
+            if sum(b.num_rows for b in held) >= TOKENS_AT_ONCE:
+                yield packed()
+                held = []
+        if held:
+            yield packed()
 
-    return gains.mapInArrow(keyed, "key long, count long, p double, gain double")
+    return words.mapInArrow(deal, PACKED)
 
 
-def _is_frequent(tokens: int, parts: int) -> Column:
-    """Whether a word or pair makes up at least one part of the tokens."""
-    return (F.col("count") > 0) & (F.col("count") * parts >= tokens)
+def _counted(texts: DataFrame, shorter: DataFrame, below: Level, length: int, parts: int, step: int, steps: int) -> DataFrame:
+    """Sequences of ``length`` words with their count, and count and total of the sequence without the first word; by context.
+    Each step counts those of other parts."""
+    known = texts.sparkSession.sparkContext.broadcast(below)
 
+    def distinct(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the different sequences, and their counts."""
+        keys = _hashes(words)
+        order = np.argsort(keys)
+        keys = keys[order]
+        at = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+        return order[at], np.add.reduceat(counts[order], at) if len(at) else counts
 
-def _frequent(table: DataFrame, tokens: int, parts: int) -> list[np.ndarray]:
-    """``key``, ``count`` and ``value`` of the frequent rows, by key."""
-    rows = table.where(_is_frequent(tokens, parts)).select("key", "count", "value").toArrow()
-    order = np.argsort(rows.column("key").to_numpy())
-    return [rows.column(c).to_numpy()[order] for c in rows.column_names]
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, size, data, _ in _packed_rows(batch):
+                _, words = _sequences(_unpack(data, size, 1)[0], length)
+                part = _parts(words, words[1:], known.value.keys, parts)
+                here = part % steps == step
+                part, words = part[here], words[:, here]
+                order, counts = distinct(words, np.ones(words.shape[1], np.int64))
+                yield _rows(_dealt(part[order], np.r_[words[:, order], counts[None]], 0, length - 2))
+
+    def count(table: pa.Table) -> pa.Table:
+        rows, level = _packed_rows(table), known.value
+        found = _joined([(data, size) for block, size, data, _ in rows if block is not None], length + 1)
+        order, counts = distinct(found[:-1], found[-1])
+        words = found[:-1, order]
+        less = _joined([(data, size) for block, size, data, _ in rows if block is None], length + 1)
+        keys = _hashes(less[:-2])
+        order = np.argsort(keys)
+        ends = np.ones((2, len(counts)), np.int64)
+        wanted = _hashes(words[1:])
+        there, at = _find(keys[order], wanted)
+        ends[:, there] = less[-2:, order[at]]
+        there, at = _find(level.keys, wanted)
+        ends[:, there] = level.counts[at], level.totals[at]
+        found = _dealt(_parts(words, words[:-1], level.keys, parts), np.r_[words, counts[None], ends], None, length - 2)
+        seen = np.bincount(np.minimum(counts, TRUSTED + 2), minlength=TRUSTED + 3)[1 : TRUSTED + 2]
+        return _table([(*row[:4], None if n else seen.tolist()) for n, row in enumerate(found)])
+
+    return _grouped(texts.mapInArrow(read, PACKED).union(shorter.where(F.col("part") % steps == step)), "part", parts, count)
+
+
+def _level(counted: DataFrame, below: Level, tokens: int) -> Level:
+    """Discounts, frequent contexts and frequent sequences of a table of sequences."""
+    length = below.length + 1
+    rows = counted.where("ids IS NOT NULL").select(F.posexplode("ids").alias("r", "n")).groupBy("r").agg(F.sum("n").alias("n")).collect()
+    factors = np.array(discounts({r["r"] + 1: r["n"] for r in rows}))
+    known = counted.sparkSession.sparkContext.broadcast(below)
+
+    def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((3, len(known.value.keys)))
+        names = ["key", "context", "n", "mass", "shorter", "total"]
+        for batch in batches:
+            for _, size, data, _ in _packed_rows(batch):
+                found = _unpack(data, size, length + 3)
+                there, at = _find(known.value.keys, _hashes(found[: length - 1]))
+                found = found[:, there]
+                counts = found[length]
+                values = [counts.astype(float), _discounted(counts, factors).astype(float), known.value.chances(*found[-2:])]
+                for n, value in enumerate(values):
+                    sums[n] += np.bincount(at, value, sums.shape[1])
+                frequent = counts * FREQUENT >= tokens
+                if frequent.any():
+                    keys = _hashes(found[:length, frequent]).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(a) for a in (keys, at[frequent], *(v[frequent] for v in values))], names[:5])
+        there = np.flatnonzero(sums[0])
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(there), pa.int64()), pa.array(there), *map(pa.array, sums[:, there])], names[:5])
+
+    sums = [F.sum(c).alias(c) for c in ("n", "mass", "shorter")]
+    found = counted.mapInArrow(often, "key long, context long, n double, mass double, shorter double").groupBy("key", "context").agg(*sums).toArrow()
+    is_context = found.column("key").is_null().to_numpy()
+    context, n, mass, shorter = (found.column(c).to_numpy() for c in ("context", "n", "mass", "shorter"))
+    places = np.argsort(context[is_context])
+    total, log_backoff = _weights(*(x[is_context][places] for x in (n, mass, shorter)))
+    totals = np.ones(len(below.keys))
+    totals[context[is_context][places]] = total
+    keys = found.column("key").fill_null(0).to_numpy().view(np.uint64)[~is_context]
+    at = np.argsort(keys)
+    context, n, mass, shorter = (x[~is_context][at] for x in (context, n, mass, shorter))
+    gains = np.log10(mass / totals[context] / shorter)
+    return Level(
+        length, factors, 1.0, keys[at], n.astype(np.int64), totals[context].astype(np.int64), gains,
+        below.keys[np.sort(found.column("context").to_numpy()[is_context])], total, log_backoff,
+    )
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of ``wanted`` are among the sorted keys, and the places of those."""
-    if not len(keys):
-        return np.zeros(len(wanted), bool), np.zeros(0, np.int64)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    there = keys[at] == wanted
-    return there, at[there]
+def _with_totals(counted: DataFrame, level: Level, below: Level, parts: int) -> DataFrame:
+    """Sequences that aren't frequent, with count and total of their context; by all their words."""
+    known = counted.sparkSession.sparkContext.broadcast((level, below))
+
+    def complete(table: pa.Table) -> pa.Table:
+        level, below = known.value
+        found = _joined([(data, size) for _, size, data, _ in _packed_rows(table)], level.length + 3)
+        total = _with_contexts(found, level, below)[0].astype(np.int64)
+        keys = _hashes(found[: level.length])
+        rare = ~_find(level.keys, keys)[0]
+        return _table(_dealt((keys[rare] % np.uint64(parts)).astype(np.min_scalar_type(parts)), np.r_[found[: level.length + 1], total[None]][:, rare], None, 0))
+
+    return _grouped(counted, "part", parts, complete)
 
 
 def score(docs: DataFrame, model: BackoffModel) -> DataFrame:
@@ -230,52 +479,92 @@ def score(docs: DataFrame, model: BackoffModel) -> DataFrame:
     is that of single words with 0.1 added to each count. An empty or NULL text
     has its end only. Rows with equal ids are scored as one document.
     """
-    weight, at_start = model.tokens + 0.1 * (model.vocabulary + 1), model.at_start
-    tables = [(model.words, WORD_PARTS), *((table, SEQUENCE_PARTS) for table in model.sequences)]
-    frequent = docs.sparkSession.sparkContext.broadcast([_frequent(table, model.tokens, parts) for table, parts in tables])
-
-    def keys_of(tokens: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Text and key of all words or sequences of that length."""
-        text, first, second = _overlaps(tokens, max(length, 2))
-        return text, second | np.int64(1) if length == 1 else pair_keys(first, second)
-
-    def looked_up(ids: pa.Array, tokens: list[np.ndarray]) -> tuple:
-        """Each text's number of tokens, and its sums over frequent words and sequences."""
-        known, base, own = np.zeros(len(tokens), np.int64), np.zeros(len(tokens)), np.full(len(tokens), at_start)
-        for length, (keys, counts, values) in enumerate(frequent.value, 1):
-            text, wanted = keys_of(tokens, length)
-            there, at = _find(keys, wanted)
-            own += np.bincount(text[there], values[at], len(tokens))
-            if length == 1:
-                known += np.bincount(text[there], minlength=len(tokens))
-                base += np.bincount(text[there], np.log10((counts[at] + 0.1) / weight), len(tokens))
-        return ids, np.array([len(t) for t in tokens]), known, base, own
-
-    def left_over(length: int):
-        def rare(ids: pa.Array, tokens: list[np.ndarray]) -> tuple:
-            """Texts and keys of all other words or sequences of that length."""
-            text, keys = keys_of(tokens, length)
-            others = ~_find(frequent.value[length - 1][0], keys)[0]
-            return ids.take(pa.array(text[others])), keys[others]
-
-        return rare
-
-    sums = "n_tokens long, n_known long, base_score double, score double"
-    added = [F.sum(c.split()[0]).alias(c.split()[0]) for c in sums.split(", ")]
-    every, count = _rows(docs, looked_up, f"doc_id long, {sums}"), F.coalesce("count", F.lit(0))
-    for length, (table, parts) in enumerate(tables, 1):
-        others = table.where(~_is_frequent(model.tokens, parts))
-        is_word, how = F.lit(length == 1), "left" if length == 1 else "inner"
-        rest = _rows(docs, left_over(length), "doc_id long, key long").join(others, "key", how).select(
-            "doc_id",
-            F.lit(0).cast("long").alias("n_tokens"),
-            (is_word & (count > 0)).cast("long").alias("n_known"),
-            F.when(is_word, F.log10((count + 0.1) / F.lit(weight))).otherwise(0.0).alias("base_score"),
-            F.coalesce("value", F.lit(model.log_unknown)).alias("score"),
-        )
-        # One length after the other, so that only one shuffle lies on the disks at a time.
-        every = every.union(stored(rest.groupBy("doc_id").agg(*added), "rare-sums"))
-    return every.groupBy("doc_id").agg(*added)
+    sums = ["n_tokens", "n_known", "base_score", "score"]
+    with temporary_tables(docs.sparkSession) as hold:
+        texts = hold(_encoded(docs, model.numbered), "encoded-texts")
+        every = [
+            stored(_looked_up(texts, model, n, step), "text-sums")
+            for n in range(len(model.levels)) for step in range(min(STEPS, model.parts) if n else 1)
+        ]
+    return reduce(DataFrame.union, every).groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in sums))
+
+
+def _looked_up(texts: DataFrame, model: BackoffModel, n: int, step: int) -> DataFrame:
+    """Sums over the words, or sequences of one length, of each text; in each step over those of other parts."""
+    parts, length, steps = model.parts, n + 1, min(STEPS, model.parts) if n else 1
+    known = texts.sparkSession.sparkContext.broadcast((model.levels[n], model.levels[n - 1] if n else None))
+    weight, log_unknown = model.tokens + 0.1 * (model.vocabulary + 1), model.log_unknown
+    # Sums for each text: for words the known ones, base score and score, for sequences the score.
+    width = 1 if n else 3
+
+    def values(counts: np.ndarray, gains: np.ndarray) -> np.ndarray:
+        return gains[None] if n else np.stack([counts > 0, np.log10((counts + 0.1) / weight), gains])
+
+    def summed(text: np.ndarray, found: np.ndarray, size: int) -> np.ndarray:
+        return np.stack([np.bincount(text, row, size) for row in found])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        level, below = known.value
+        for batch in batches:
+            for block, size, data, ids in _packed_rows(batch):
+                text, words = _sequences(_unpack(data, size, 1)[0], length)
+                there, at = _find(level.keys, _hashes(words))
+                own = summed(text[there], values(level.counts[at], level.gains[at]), len(ids)) * (step == 0)
+                tokens = np.bincount(text, minlength=len(ids)) * (n == 0)
+                text, words = text[~there], words[:, ~there]
+                part = _parts(words, words[:-1] if n else words, below.keys if n else level.keys, parts)
+                here = part % steps == step
+                rows = _dealt(part[here], np.r_[words, text[None]][:, here], block)
+                yield _rows([*rows, (block % parts, block, len(ids), _pack(np.r_[own.view(np.int64), tokens[None]]), ids)])
+
+    def look_up(table: pa.Table) -> pa.Table:
+        level, below = known.value
+        rows = _packed_rows(table)
+        done = [(0, *row) for row in rows if row[3] is not None and row[0] is not None]
+        rows = [row for row in rows if row[0] is None or row[3] is None]
+        found = _joined([(data, size) for block, size, data, _ in rows if block is None], length + 3 if n else 3)
+        keys = _hashes(found[:length])
+        order = np.argsort(keys)
+        keys, counts = keys[order], found[length][order]
+        if n:
+            total, shorter, contexts, log_backoff = _with_contexts(found, level, below)
+            gains = np.log10(_discounted(found[length], level.factors) / total / shorter)[order]
+        else:
+            gains = np.log10(level.chances(counts, 1))
+        for block, size, data, _ in rows:
+            if block is None:
+                continue
+            wanted = _unpack(data, size, length + 1)
+            there, at = _find(keys, _hashes(wanted[:length]))
+            seen, gain = np.zeros(size, np.int64), np.full(size, 0.0 if n else log_unknown)
+            seen[there], gain[there] = counts[at], gains[at]
+            if n and not there.all():
+                before = _hashes(wanted[: length - 1, ~there])
+                backed = np.zeros(len(before))
+                for where, weights in ((contexts, log_backoff), (level.contexts, level.log_backoffs)):
+                    inside, at = _find(where, before)
+                    backed[inside] = weights[at]
+                gain[~there] = backed
+            text, own = np.unique(wanted[length], return_inverse=True)
+            found = summed(own, values(seen, gain), len(text))
+            done.append((0, block, len(text), _pack(np.r_[found.view(np.int64), text[None]]), None))
+        return _table(done)
+
+    def gather(table: pa.Table) -> pa.Table:
+        rows = _packed_rows(table)
+        ids, total = next((ids, _unpack(data, size, width + 1)) for _, size, data, ids in rows if ids is not None)
+        tokens, total = total[-1], total[:-1].view(float).copy()
+        for _, size, data, others in rows:
+            if others is None:
+                found = _unpack(data, size, width + 1)
+                total[:, found[-1]] += found[:-1].view(float)
+        known_words, base = (total[0].astype(np.int64), total[1]) if n == 0 else (np.zeros(len(ids), np.int64), np.zeros(len(ids)))
+        columns = [pa.array(ids, pa.int64()), *map(pa.array, (tokens, known_words, base, total[-1]))]
+        return pa.Table.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    table = model.tables[n].where(F.col("part") % steps == step)
+    found = _grouped(texts.mapInArrow(read, PACKED).union(table), "part", parts, look_up)
+    return _grouped(found, "block", parts, gather, "doc_id long, n_tokens long, n_known long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
