@@ -63,6 +63,21 @@ def test_arrival_sequence(spark, scratch):
         q.stop()
 
 
+def test_detection_goes_on_after_each_stop_and_holds_no_trades_in_memory(spark, scratch):
+    topic, run = topics.Topic(os.path.join(scratch, "topic")), live.Run(os.path.join(scratch, "run"))
+    seen = set()
+    for n, (trades_in, expected) in enumerate(STEPS):
+        _deliver(spark, topic.location, n, trades_in)
+        queries = live.start_detection(spark, topic, run)
+        streams.run_to_end(queries)
+        assert not any(p["stateOperators"] for q in queries for p in q.recentProgress)
+        rows = streams.read_labelled(spark, run.output).collect()
+        labels = {r.offset: r.anomaly_flag for r in rows}
+        assert len(rows) == len(labels) and labels.keys() - seen == expected, n
+        seen = set(labels)
+    assert {k for k, v in labels.items() if v != "normal"} == {7}
+
+
 @pytest.fixture(scope="module")
 def small(data_dir):
     return os.path.join(data_dir, "sf0.001")
