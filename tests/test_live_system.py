@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.helpers import at
 from tradewatch.operators import detection, points
 from tradewatch.plans import batch, streams, tables
+from tradewatch.schemas import TOPIC_RECORD
 from tradewatch.sources import topics
 from tradewatch.streaming import live
 
@@ -111,6 +112,23 @@ def test_labels_sent_again_give_no_second_point(spark, data_dir, scratch):
     assert stored.count() == complete > 1000
 
 
+def test_repeats_are_told_without_keys_in_memory(spark, scratch):
+    value = json.dumps({"ticker": "A", "price": 1.0, "volume": 1, "event_type": "buy", "timestamp": "2025-01-06 10:00:00.000Z"}).encode()
+    topic, run = topics.Topic(f"{scratch}/t"), live.Run(f"{scratch}/points")
+    # Key and minute of arrival; the offset is the place in the list.
+    sent = [[("a", 0), ("a", 1), (None, 1), (None, 1), ("b", 2)], [("a", 30), ("c", 31)], [("a", 200)]]
+    want = [{0, 2, 3, 4}, {0, 2, 3, 4, 6}, {0, 2, 3, 4, 6, 7}]
+    offset = 0
+    for messages, kept in zip(sent, want):
+        rows = [(k and k.encode(), value, "t", 0, offset + i, at(60 * m), 0) for i, (k, m) in enumerate(messages)]
+        offset += len(rows)
+        spark.createDataFrame(rows, TOPIC_RECORD).write.mode("append").parquet(topic.location)
+        queries = live.start_anomaly_points(spark, topic, run, once_within="1 hour")
+        streams.run_to_end(queries)
+        assert not any(p["stateOperators"] for q in queries for p in q.recentProgress)
+        assert sorted(r.offset for r in spark.read.parquet(run.output).collect()) == sorted(kept)
+
+
 def test_decoded_batches_expire(spark, tmp_path):
     run = live.Run(str(tmp_path / "run"))
     topic = topics.Topic(str(tmp_path / "topic"))
