@@ -257,3 +257,10 @@ def test_times_may_have_any_number_of_digits(spark):
     text = '{"timestamp": "2026-03-02T10:00:00.123999999999999999Z"}'
     rows = spark.createDataFrame([(None, text.encode(), "t", 0, 0, None, 0)], TOPIC_RECORD)
     assert topics.decode_trade_messages(rows).selectExpr("unix_micros(timestamp) % 1000000").first()[0] == 123000
+
+
+def test_fields_are_not_read_inside_the_generator(spark):
+    """There, each field would look up its value and kind again wherever it needs them."""
+    plan = topics.split_trade_messages(topic_df(spark, [GOOD]))._jdf.queryExecution().executedPlan().toString()
+    generators = [line for line in plan.splitlines() if "Generate inline" in line]
+    assert generators and not any("try_variant_get" in line for line in generators)
