@@ -6,6 +6,7 @@ import random
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -91,3 +92,12 @@ def test_other_kinds_of_vocabulary_are_refused():
 def test_null_tokens_decode_to_an_empty_text(spark):
     row = spark.range(1).select(byte_pairs.decode(F.lit(None).cast("binary"), byte_pairs.read_definition(VOCABULARY)))
     assert row.first()[0] == ""
+
+
+def test_results_are_handed_back_before_a_whole_batch_is_converted():
+    converted = []
+    texts = pa.array(["a", None, "b"] * byte_pairs.ROWS_AT_ONCE)
+    found = byte_pairs._converted(iter([texts, texts]), lambda text: converted.append(text) or text, pa.string())
+    first = next(found)
+    assert len(converted) == len(first) == byte_pairs.ROWS_AT_ONCE
+    assert pa.concat_arrays([first, *found]) == pa.concat_arrays([texts, texts])

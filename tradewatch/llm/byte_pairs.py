@@ -40,7 +40,8 @@ SHORT_WORD = 128
 REMEMBERED_WORDS = 1 << 19
 #: No pair of this rank or a higher one is listed.
 NO_RANK = 1 << 40
-
+#: Values that a task converts and hands back at once; Spark sends it thousands in one batch.
+ROWS_AT_ONCE = 128
 
 
 def _word_pattern(letters: str, digits: str, spaces: str) -> str:
@@ -182,14 +183,19 @@ def read_definition(path: str) -> str:
         return file.read()
 
 
+def _converted(batches: Iterator[pa.Array], convert: Callable, kind: pa.DataType) -> Iterator[pa.Array]:
+    """The converted values of all batches, in smaller ones, so that a task never holds the results of a whole batch."""
+    for values in batches:
+        for at in range(0, len(values), ROWS_AT_ONCE):
+            yield pa.array([convert(x.as_py()) for x in values.slice(at, ROWS_AT_ONCE)], kind)
+
+
 def encode(text: Column, definition: str) -> Column:
     """The packed tokens of a text column; NULL and empty texts have none."""
 
     @F.arrow_udf("binary")
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode_text = BytePairs(definition).encoder()
-        for texts in batches:
-            yield pa.array(map(encode_text, texts.to_pylist()), pa.binary())
+        yield from _converted(batches, BytePairs(definition).encoder(), pa.binary())
 
     return tokens(F.make_valid_utf8(whole_text(text)))
 
@@ -199,9 +205,7 @@ def decode(tokens: Column, definition: str) -> Column:
 
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pairs = BytePairs(definition)
-        for packed in batches:
-            yield pa.array(map(pairs.decode, packed.to_pylist()), pa.string())
+        yield from _converted(batches, BytePairs(definition).decode, pa.string())
 
     return texts(F.coalesce(tokens, F.lit(b"")))
 
