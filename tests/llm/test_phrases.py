@@ -3,7 +3,9 @@
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -92,3 +94,13 @@ def test_scores_stay_exact_past_64_bits(spark):
     a = 10**13 + 7
     counts = spark.createDataFrame([("en", "", 1, 4 * a), ("en", "x", 1, a), ("en", "y", 1, a + 1), ("en", "x y", 2, a)], "lang string, phrase string, words int, count long")
     assert phrases.rank_collocations(counts).first().score == 2_000_000 * a // (2 * a + 1)
+
+
+def test_phrases_take_few_bytes_on_their_way_to_other_tasks():
+    words = [f"w{i}" for i in range(300)]
+    draw = random.Random(3)
+    texts = pa.RecordBatch.from_pydict({"lang": ["en"] * 500, "text": [" ".join(draw.choices(words, k=400)) for _ in range(500)]})
+    every = np.full((1 << phrases.COUNTER_BITS) // 8, 255, np.uint8), np.zeros((1 << phrases.COUNTER_BITS) // 8 // phrases.MARK, np.uint8)
+    sent = list(phrases._phrases(SimpleNamespace(value=every), phrases.PART_BITS)(iter([texts])))
+    number = sum(sum(rows["size"].to_pylist()) for rows in sent)
+    assert number > 190_000 and sum(rows.nbytes for rows in sent) < 16 * number

@@ -10,9 +10,10 @@ phrase occurs. A part with fewer places than a phrase needs is abandoned at once
 Two things keep the exchange between tasks small. A first pass counts words and pairs
 in a fixed number of counters by their hash. A counter may add up several pairs, so
 it never hides a frequent one, but phrases end where even their counter is too low.
-And tasks send equal phrases once, with their number. Pairs so frequent that their
-places would fill one task are spread by their third word; the pair itself is then
-counted apart.
+And tasks send equal phrases once, with their number, and pack those that go to the same
+place into one compressed row, where neighbours share most of their letters. Pairs so
+frequent that their places would fill one task are spread by their third word; the pair
+itself is then counted apart.
 """
 
 from __future__ import annotations
@@ -43,14 +44,18 @@ SPREAD_OVER = 1 << 17
 #: Counters by hash, as a power of two, and those counted together. The driver and each task hold a bit for each.
 COUNTER_BITS = 28
 SLICE_BITS = 16
-ROUTE_BITS = 24
+#: Phrases are dealt over at least so many parts, as a power of two, and one for so many words and pairs of the corpus.
+PART_BITS = 12
+PLACES_PER_PART = 1 << 21
 #: Neighbouring counters that share one mark for pairs to spread.
 MARK = 64
 #: Bytes of text that a task works on at once: to count by hash, and to find equal phrases, where more text finds more of them.
 COUNTED_BYTES = 4 << 20
 CHUNK_BYTES = 8 << 20
-#: Rows that a task sorts or sends at once.
+#: Phrases that a task sorts at once, unless a single part has more, and those that it packs at once.
 CHUNK_ROWS = 300_000
+PACKED_ROWS = 600_000
+PACKED = "part int, size int, length long, data binary"
 
 # What a byte is in a text: part of a word, a blank between words, or the end of a piece.
 _WORD, _BLANK, _END = 0, 1, 2
@@ -90,11 +95,6 @@ def _counter(hashed: np.ndarray) -> np.ndarray:
     return (hashed >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
 
-def _route(hashed: np.ndarray) -> np.ndarray:
-    """Some phrases share a route, and the sort tells them apart. Short numbers make the exchange smaller."""
-    return (hashed >> np.uint64(64 - ROUTE_BITS)).astype(np.int32)
-
-
 def _hashes(values: list[bytes | str]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
 
@@ -157,7 +157,7 @@ def _marks(least: int, spread_over: int) -> Callable[[Iterator[pa.RecordBatch]],
 
     def marked(which: int, total: np.ndarray) -> pa.RecordBatch:
         high = total.reshape(-1, MARK).max(1) > spread_over
-        bits = {"slice": pa.array([which], pa.int32()), "frequent": [np.packbits(total >= least).tobytes()], "spread": [np.packbits(high).tobytes()]}
+        bits = {"slice": pa.array([which], pa.int32()), "frequent": [np.packbits(total >= least).tobytes()], "spread": [np.packbits(high).tobytes()], "places": [int(total.sum())]}
         return pa.RecordBatch.from_pydict(bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,18 +175,20 @@ def _marks(least: int, spread_over: int) -> Callable[[Iterator[pa.RecordBatch]],
     return run
 
 
-def _frequent_counters(texts: DataFrame, least: int, spread_over: int) -> tuple[np.ndarray, np.ndarray]:
-    """The marks of all counters, packed: 32 MB and 0.5 MB, whatever the input."""
+def _frequent_counters(texts: DataFrame, least: int, spread_over: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """The marks of all counters, packed: 32 MB and 0.5 MB, whatever the input. Also the number of all words and pairs."""
     counted = texts.mapInArrow(_count_by_hash, "slice int, places binary, counts binary")
     marks = counted.repartition("slice").sortWithinPartitions("slice").mapInArrow(
-        _marks(least, spread_over), "slice int, frequent binary, spread binary"
+        _marks(least, spread_over), "slice int, frequent binary, spread binary, places long"
     )
     frequent = np.zeros((1 << (COUNTER_BITS - SLICE_BITS), (1 << SLICE_BITS) // 8), np.uint8)
     spread = np.zeros((len(frequent), frequent.shape[1] // MARK), np.uint8)
+    places = 0
     with temporary_tables(texts.sparkSession) as hold:
-        for which, some, high in zip(*(c.to_pylist() for c in hold(marks, "phrase-marks").toArrow().columns)):
+        for which, some, high, n in zip(*(c.to_pylist() for c in hold(marks, "phrase-marks").toArrow().columns)):
             frequent[which], spread[which] = np.frombuffer(some, np.uint8), np.frombuffer(high, np.uint8)
-    return frequent.ravel(), spread.ravel()
+            places += n
+    return frequent.ravel(), spread.ravel(), places
 
 
 def _is_marked(bits: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -195,9 +197,10 @@ def _is_marked(bits: np.ndarray, place: np.ndarray) -> np.ndarray:
 
 def _phrase_text(words: _Words, at: np.ndarray, length: np.ndarray) -> pa.Array:
     begin = words.start[at]
-    size = words.start[at + length] - 1 - begin
+    size = np.maximum(words.start[at + length] - 1 - begin, 0)
     ends = np.concatenate([[0], np.cumsum(size)])
-    picked = np.repeat(begin - ends[:-1], size) + np.arange(ends[-1])
+    picked = np.arange(ends[-1], dtype=np.int32)  # half the memory of longer numbers
+    picked += np.repeat((begin - ends[:-1]).astype(np.int32), size)
     return pa.Array.from_buffers(pa.string(), len(at), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(words.text[picked])])
 
 
@@ -213,62 +216,94 @@ def _distinct(keys: list[np.ndarray], weight: np.ndarray | None = None) -> tuple
     return order[cuts], np.add.reduceat(weight[order], cuts) if len(cuts) else weight
 
 
-def _phrases(marks: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _pack(part: np.ndarray, numbers: np.ndarray, texts: list[pa.Array]) -> pa.RecordBatch:
+    """A compressed row for each part: its columns of ``numbers``, then the lengths and the bytes of its ``texts``."""
+    order = np.argsort(part, kind="stable")
+    parts, starts = np.unique(part[order], return_index=True)
+    texts = [text.take(pa.array(order)) for text in texts]
+    ends = [np.frombuffer(text.buffers()[1], np.int32)[: len(order) + 1] for text in texts]
+    numbers = np.stack([*numbers[:, order], *map(np.diff, ends)]).astype(np.int32)
+    letters = [memoryview(text.buffers()[2] or b"") for text in texts]
+    codec, rows = pa.Codec("zstd"), []
+    for which, begin, end in zip(parts.tolist(), starts.tolist(), [*starts[1:].tolist(), len(order)]):
+        # Bytes of equal weight stand together, since those of small numbers are mostly zero.
+        own = np.ascontiguousarray(numbers[:, begin:end]).view(np.uint8).reshape(len(numbers), -1, 4).swapaxes(1, 2).tobytes()
+        data = b"".join([own, *(text[to[begin] : to[end]] for text, to in zip(letters, ends))])
+        rows.append((which, end - begin, len(data), codec.compress(data, asbytes=True)))
+    kinds = [pa.int32(), pa.int32(), pa.int64(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["part", "size", "length", "data"])
+
+
+def _unpack(rows: list[tuple[int, int, bytes]], width: int, texts: int) -> tuple[np.ndarray, list[pa.Array]]:
+    """The ``width`` columns of numbers and the texts of packed rows, one after the other."""
+    codec, numbers, letters = pa.Codec("zstd"), [], [[] for _ in range(texts)]
+    for size, length, data in rows:
+        data = codec.decompress(data, length, asbytes=True)
+        at = 4 * size * (width + texts)
+        own = np.ascontiguousarray(np.frombuffer(data, np.uint8, at).reshape(-1, 4, size).swapaxes(1, 2)).view(np.int32)[:, :, 0]
+        numbers.append(own)
+        for found, n in zip(letters, own[width:].sum(1, dtype=np.int64).tolist()):
+            found.append(data[at : at + n])
+            at += n
+    joined = np.concatenate(numbers, 1)
+    ends = np.concatenate([np.zeros((texts, 1), np.int64), np.cumsum(joined[width:], 1, dtype=np.int64)], 1)
+    return joined[:width], [
+        pa.Array.from_buffers(pa.large_string(), joined.shape[1], [None, pa.py_buffer(to), pa.py_buffer(b"".join(found))]) for to, found in zip(ends, letters)
+    ]
+
+
+def _phrases(marks: Broadcast, part_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Phrases as long as their counters allow, each once with its number in these texts.
 
-    ``route`` is equal for phrases that must meet, and ``counts_from`` the number of words
-    from which a row counts for the phrases that it starts with.
+    Phrases that must meet go to the same part. Each has the number of words from which it
+    counts for the phrases that it starts with.
     """
 
-    def rows(words: _Words, at: np.ndarray, length: np.ndarray, count: np.ndarray, route: np.ndarray, counts_from: int) -> Iterator[pa.RecordBatch]:
-        languages = pa.array(words.languages)
-        for i in range(0, len(at), CHUNK_ROWS):
-            part = slice(i, i + CHUNK_ROWS)
-            yield pa.RecordBatch.from_pydict({
-                "route": pa.array(_route(route[part])),
-                "lang": languages.take(pa.array(words.language[at[part]])),
-                "phrase": _phrase_text(words, at[part], length[part]),
-                "counts_from": pa.array(np.full(len(at[part]), counts_from, np.int32)),
-                "count": pa.array(count[part].astype(np.int64)),
-            })
+    def found(words: _Words, frequent: np.ndarray, spread: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]]:
+        """Places, numbers of words, counts, hashes to deal by, and from where they count."""
+        which, count = _distinct([words.language])  # all words of a language, as the phrase of none
+        yield which, np.zeros(len(which), np.int64), count, _hashes(words.languages)[words.language[which]], 1
+        single = np.flatnonzero(_is_marked(frequent, _counter(words.hashed)))
+        which, count = _distinct([words.number[single]])
+        at = single[which]
+        yield at, np.ones(len(at), np.int64), count, words.hashed[at], 1
+
+        pairs, follows = words.pairs()
+        goes_on = follows & _is_marked(frequent, _counter(pairs))
+        at = np.flatnonzero(goes_on)
+        ahead = np.concatenate([goes_on, np.zeros(LONGEST, bool)])
+        number = np.concatenate([words.number + 1, np.zeros(LONGEST, words.number.dtype)])
+        length, longer = np.full(len(at), 2), np.ones(len(at), bool)
+        keys = [number[at], number[at + 1]]
+        for k in range(2, LONGEST):
+            longer = longer & ahead[at + k - 1]
+            length += longer
+            keys.append(np.where(longer, number[at + k], 0))
+        which, count = _distinct(keys)
+        at, length, two = at[which], length[which], [k[which] for k in keys[:2]]
+        high = _is_marked(spread, _counter(pairs[at]) // MARK)
+        yield at[~high], length[~high], count[~high], pairs[at[~high]], 2
+        if high.any():
+            at, length, count, two = at[high], length[high], count[high], [k[high] for k in two]
+            which, total = _distinct(two, count)
+            yield at[which], np.full(len(which), 2), total, pairs[at[which]], 2
+            more = length > 2
+            at = at[more]
+            yield at, length[more], count[more], _mixed(pairs[at] + words.hashed[at + 2] * _ODD), 3
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, spread = marks.value
         for batch in _chunks(batches, CHUNK_BYTES):
             words = _read(batch)
             if not len(words.piece):
                 continue
-            which, count = _distinct([words.language])
-            for language, n in zip(words.language[which], count):  # all words of a language, as the phrase of none
-                name = words.languages[language]
-                yield pa.RecordBatch.from_pydict({"route": _route(_hashes([name])), "lang": [name], "phrase": [""], "counts_from": pa.array([1], pa.int32()), "count": [n]})
-            single = np.flatnonzero(_is_marked(frequent, _counter(words.hashed)))
-            which, count = _distinct([words.number[single]])
-            at = single[which]
-            yield from rows(words, at, np.ones(len(at), np.int64), count, words.hashed[at], 1)
-
-            pairs, follows = words.pairs()
-            goes_on = follows & _is_marked(frequent, _counter(pairs))
-            at = np.flatnonzero(goes_on)
-            ahead = np.concatenate([goes_on, np.zeros(LONGEST, bool)])
-            number = np.concatenate([words.number + 1, np.zeros(LONGEST, words.number.dtype)])
-            length, longer = np.full(len(at), 2), np.ones(len(at), bool)
-            keys = [number[at], number[at + 1]]
-            for k in range(2, LONGEST):
-                longer = longer & ahead[at + k - 1]
-                length += longer
-                keys.append(np.where(longer, number[at + k], 0))
-            which, count = _distinct(keys)
-            at, length, two = at[which], length[which], [k[which] for k in keys[:2]]
-            high = _is_marked(spread, _counter(pairs[at]) // MARK)
-            yield from rows(words, at[~high], length[~high], count[~high], pairs[at[~high]], 2)
-            if high.any():
-                at, length, count, two = at[high], length[high], count[high], [k[high] for k in two]
-                which, total = _distinct(two, count)
-                yield from rows(words, at[which], np.full(len(which), 2), total, pairs[at[which]], 2)
-                more = length > 2
-                at = at[more]
-                yield from rows(words, at, length[more], count[more], _mixed(pairs[at] + words.hashed[at + 2] * _ODD), 3)
+            rows = list(found(words, *marks.value))
+            counts_from = np.repeat([r[4] for r in rows], [len(r[0]) for r in rows])
+            at, length, count, hashed = (np.concatenate(c) for c in list(zip(*rows))[:4])
+            del rows
+            part, numbers, languages = (hashed >> np.uint64(64 - part_bits)).astype(np.int32), np.stack([counts_from, count]), pa.array(words.languages)
+            for i in range(0, len(at), PACKED_ROWS):
+                some = slice(i, i + PACKED_ROWS)
+                yield _pack(part[some], numbers[:, some], [languages.take(pa.array(words.language[at[some]])), _phrase_text(words, at[some], length[some])])
 
     return run
 
@@ -299,41 +334,38 @@ def frequent_starts(levels: list[np.ndarray], counts_from: np.ndarray, weight: n
 
 
 def _sorted_counts(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts phrases in rows ordered by route, some whole routes at a time."""
+    """Counts phrases in packed rows ordered by part, some whole parts at a time."""
 
-    def counted(rows: pa.Table) -> pa.RecordBatch:
-        rows = rows.combine_chunks()
-        phrase = rows["phrase"].combine_chunks()
+    def counted(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+        (counts_from, weight), (lang, phrase) = _unpack(rows, 2, 2)
         words = pc.split_pattern(phrase, " ")
         size = pc.list_value_length(words).to_numpy(zero_copy_only=False)
         number = words.flatten().dictionary_encode().indices.to_numpy(zero_copy_only=False)
         begin = np.cumsum(size) - size
-        levels = [rows["lang"].combine_chunks().dictionary_encode().indices.to_numpy(zero_copy_only=False)]
+        levels = [lang.dictionary_encode().indices.to_numpy(zero_copy_only=False)]
         for k in range(LONGEST):
             levels.append(np.where(size > k, number[np.minimum(begin + k, len(number) - 1)], -1))
-        columns = [rows[c].to_numpy() for c in ("counts_from", "count")]
-        found = list(frequent_starts(levels, *columns, least))
+        found = list(frequent_starts(levels, counts_from, weight.astype(np.int64), least))
         row, depth, count = np.array(found, np.int64).reshape(-1, 3).T
         return pa.RecordBatch.from_pydict({
-            "lang": rows["lang"].combine_chunks().take(pa.array(row)),
+            "lang": lang.take(pa.array(row)).cast(pa.string()),
             "phrase": pa.array([" ".join(x.split(" ")[:d]) for x, d in zip(phrase.take(pa.array(row)).to_pylist(), depth)], pa.string()),
             "words": pa.array(depth.astype(np.int32)),
             "count": pa.array(count),
         })
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
+        held, phrases, last = [], 0, None
         for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= CHUNK_ROWS:
-                rows = pa.Table.from_batches(held)
-                route = rows["route"].to_numpy()
-                cut = int(np.searchsorted(route, route[-1]))  # the last route may go on
-                if cut:
-                    yield counted(rows.slice(0, cut))
-                held = rows.slice(cut).to_batches()
+            for part, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                if part != last and phrases >= CHUNK_ROWS:
+                    yield counted(held)
+                    held, phrases = [], 0
+                held.append(row)
+                phrases += row[0]
+                last = part
         if held:
-            yield counted(pa.Table.from_batches(held))
+            yield counted(held)
 
     return run
 
@@ -348,9 +380,10 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, spread_over: int = SPREAD
     spark = docs.sparkSession
     lang = F.make_valid_utf8(F.coalesce(F.col("lang").cast("string"), F.lit("und")))
     texts = docs.select(lang.alias("lang"), F.make_valid_utf8(whole_text(F.col("text"))).alias("text"))
-    marks = spark.sparkContext.broadcast(_frequent_counters(texts, least, spread_over))
-    rows = texts.mapInArrow(_phrases(marks), "route int, lang string, phrase string, counts_from int, count long")
-    counts = rows.repartition("route").sortWithinPartitions("route").mapInArrow(_sorted_counts(least), "lang string, phrase string, words int, count long")
+    *marks, places = _frequent_counters(texts, least, spread_over)
+    part_bits = max(PART_BITS, (places // PLACES_PER_PART).bit_length())
+    rows = texts.mapInArrow(_phrases(spark.sparkContext.broadcast(marks), part_bits), PACKED)
+    counts = rows.repartition("part").sortWithinPartitions("part").mapInArrow(_sorted_counts(least), "lang string, phrase string, words int, count long")
     return stored(counts, "phrase-counts")
 
 
