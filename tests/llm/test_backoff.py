@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from functools import cache
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from tradewatch.config import work_root
@@ -105,3 +106,24 @@ def test_the_model_takes_few_bytes_for_each_word_of_the_corpus(spark):
     docs, before = _made_up_texts(spark, 500, 400), stored_bytes()
     backoff.train(docs)
     assert 0 < stored_bytes() - before < 16 * 500 * 400
+
+
+def test_words_after_known_sequences_are_looked_up_once(spark):
+    docs = _made_up_texts(spark, 40, 50)
+    model = backoff.train(docs)
+    texts = backoff._encoded(docs, model.numbered)
+    left = backoff._looked_up(texts, model, 2, 0, 1, True).where(f"part = {backoff.LEFT}")
+    assert left.agg({"size": "sum"}).first()[0] == 40  # the first word of each text, which has no two words before it
+
+
+def test_hashes_are_sorted_and_found_as_by_numpy():
+    rng = np.random.default_rng(3)
+    hashes = rng.integers(0, 1 << 64, 5000, np.uint64)
+    hashes[:1000] = hashes[1000:2000]
+    hashes[2000:3000] >>= np.uint64(52)  # close together, so that leading bits do not tell them apart
+    hashes[3000] = ~np.uint64(0)
+    order, found = backoff._order(hashes)
+    assert (found == np.sort(hashes)).all() and (hashes[order] == found).all() and len(set(order)) == len(hashes)
+    for keys in (np.unique(hashes[::2]), hashes[:0]):
+        there, at = backoff._find(keys, hashes)
+        assert (there == np.isin(hashes, keys)).all() and (keys[at] == hashes[there]).all()
